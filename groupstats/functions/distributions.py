@@ -298,31 +298,12 @@ def _series(values) -> pd.Series:
     return pd.Series(np.asarray(values, dtype=float))
 
 
-@F.pandas_udf(DoubleType())
-def _t_sf2_udf(t: pd.Series, df: pd.Series) -> pd.Series:
-    return _series(t_sf2(t.to_numpy(float, na_value=np.nan),
-                         df.to_numpy(float, na_value=np.nan)))
-
-
 @F.pandas_udf(DoubleType())
 def _t_ppf_udf(p: pd.Series, df: pd.Series) -> pd.Series:
     return _series(t_ppf(p.to_numpy(float, na_value=np.nan),
                          df.to_numpy(float, na_value=np.nan)))
 
 
-@F.pandas_udf(DoubleType())
-def _chi2_sf_udf(x: pd.Series, dof: pd.Series) -> pd.Series:
-    return _series(chi2_sf(x.to_numpy(float, na_value=np.nan),
-                           dof.to_numpy(float, na_value=np.nan)))
-
-
-@F.pandas_udf(DoubleType())
-def _f_sf_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
-    return _series(f_sf(f.to_numpy(float, na_value=np.nan),
-                        d1.to_numpy(float, na_value=np.nan),
-                        d2.to_numpy(float, na_value=np.nan)))
-
-
 @F.pandas_udf(DoubleType())
 def _srange_sf_udf(q: pd.Series, k: pd.Series, nu: pd.Series) -> pd.Series:
     qv = q.to_numpy(float, na_value=np.nan)
@@ -368,10 +349,25 @@ def _guard(value: Column, *inputs: Column) -> Column:
     return F.when(cond, value)
 
 
+_BETA = "org.apache.commons.math3.special.Beta"
+_GAMMA = "org.apache.commons.math3.special.Gamma"
+
+
+def _jvm(cls: str, method: str, *args: Column) -> Column:
+    """Call a static special function of commons-math3 (shipped with Spark).
+
+    It runs in the JVM next to the data, so p-value columns need no Python
+    worker; the result comes back as text and is cast to double.
+    """
+    return F.java_method(F.lit(cls), F.lit(method), *args).cast("double")
+
+
 def t_two_sided_p(t, df) -> Column:
-    """Column: two-sided Student t p-value."""
+    """Column: two-sided Student t p-value, I_{df/(df+t^2)}(df/2, 1/2)."""
     t, df = _c(t).cast("double"), _c(df).cast("double")
-    return _guard(_t_sf2_udf(t, df), t, df)
+    x = df / (df + t * t)
+    value = _jvm(_BETA, "regularizedBeta", x, df / 2.0, F.lit(0.5))
+    return _guard(F.when(df > 0, value), t, df)
 
 
 def t_quantile(p, df) -> Column:
@@ -381,24 +377,26 @@ def t_quantile(p, df) -> Column:
 
 
 def chi2_upper(x, dof) -> Column:
-    """Column: chi-square upper tail."""
+    """Column: chi-square upper tail, Q(dof/2, x/2)."""
     x, dof = _c(x).cast("double"), _c(dof).cast("double")
-    return _guard(_chi2_sf_udf(x, dof), x, dof)
+    value = _jvm(_GAMMA, "regularizedGammaQ", dof / 2.0, F.greatest(x, F.lit(0.0)) / 2.0)
+    return _guard(F.when(dof > 0, value), x, dof)
 
 
 def f_upper(f, d1, d2) -> Column:
-    """Column: F distribution upper tail."""
+    """Column: F upper tail, I_{d2/(d2+d1 f)}(d2/2, d1/2)."""
     f, d1, d2 = _c(f).cast("double"), _c(d1).cast("double"), _c(d2).cast("double")
-    return _guard(_f_sf_udf(f, d1, d2), f, d1, d2)
+    x = d2 / (d2 + d1 * F.greatest(f, F.lit(0.0)))
+    value = _jvm(_BETA, "regularizedBeta", x, d2 / 2.0, d1 / 2.0)
+    return _guard(F.when((d1 > 0) & (d2 > 0), value), f, d1, d2)
 
 
 def normal_two_sided_p(z) -> Column:
     """Column: two-sided standard normal p-value, JVM-side via erfc."""
     z = _c(z).cast("double")
     return F.when(z.isNotNull() & ~F.isnan(z),
-                  F.java_method(F.lit("org.apache.commons.math3.special.Erf"),
-                                F.lit("erfc"), F.abs(z) / F.lit(math.sqrt(2.0)))
-                  .cast("double"))
+                  _jvm("org.apache.commons.math3.special.Erf", "erfc",
+                       F.abs(z) / F.lit(math.sqrt(2.0))))
 
 
 def srange_upper(q, k, nu) -> Column:

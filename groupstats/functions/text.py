@@ -31,8 +31,6 @@ EXPERIENCE_CODES = {
 # Decimal text: optional sign, digits with an optional fraction, optional
 # exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# White space at either end, tabs and line breaks included.
-EDGE_SPACE = r"^\s+|\s+$"
 
 
 def _col(c) -> Column:
@@ -51,9 +49,13 @@ def null_if_missing(c, tokens: list[str] = MISSING_TOKENS) -> Column:
     return F.when(~c.isin(tokens), c)
 
 
+# Characters removed from both ends by :func:`strip`.
+EDGE_CHARS = " \t\n\r\f\u000b"
+
+
 def strip(c) -> Column:
-    """Remove surrounding white space, tabs included (``trim`` keeps tabs)."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    """Remove surrounding white space, tabs included (plain ``trim`` keeps tabs)."""
+    return F.btrim(_col(c), F.lit(EDGE_CHARS))
 
 
 def parse_number(c, allow_space: bool = True,
@@ -128,8 +130,17 @@ def level_order(c, levels: list[str]) -> Column:
 
 
 def experience_level(c, tokens: list[str] = MISSING_TOKENS) -> Column:
-    """Decoded seniority restricted to Entry, Mid, Senior and Executive."""
-    return ordered_level(decode_experience(c, tokens), EXPERIENCE_LEVELS)
+    """Decoded seniority restricted to Entry, Mid, Senior and Executive.
+
+    Title-casing a text gives one of the four levels exactly when its
+    upper-case form is that level's name in capitals, so the level is one
+    map lookup on the stripped upper-case text; the per-character
+    title-casing of :func:`decode_experience` is not needed here.
+    """
+    keys = dict(EXPERIENCE_CODES)
+    keys.update({lv.upper(): lv for lv in EXPERIENCE_LEVELS})
+    mapping = F.create_map(*[F.lit(x) for kv in keys.items() for x in kv])
+    return F.try_element_at(mapping, F.upper(strip(null_if_missing(c, tokens))))
 
 
 def label_arms(ratio, remote_label: str = "Remote (100%)",
