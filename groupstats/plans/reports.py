@@ -24,13 +24,21 @@ TEST_HEADERS = {"reject": "reject_at_alpha_fdr_bh"}
 
 
 def _manifest(spark: SparkSession, written: list[tuple[str, str, DataFrame]]) -> DataFrame:
-    rows = [(name, path, int(df.count())) for name, path, df in written]
+    """Table name, path and row count of each written table.
+
+    Rows are counted from the written files, so no job is run twice.
+    """
+    rows = []
+    for name, path, _ in written:
+        reader = spark.read.parquet if not path.endswith(".csv") else (
+            lambda p: spark.read.option("header", "true").option("multiLine", "true").csv(p))
+        rows.append((name, path, int(reader(path).count())))
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
 def write_hypothesis_tables(spark: SparkSession, data_dir: str, out_dir: str) -> list:
     """Run the hypothesis study on the uncleaned table and write its tables."""
-    raw = hyp._raw(spark, data_dir).persist()
+    raw = hyp._raw(spark, data_dir)
     written = []
 
     def put(name, df, **kw):
@@ -44,7 +52,7 @@ def write_hypothesis_tables(spark: SparkSession, data_dir: str, out_dir: str) ->
     put("same_country_remote_welch",
         hyp.two_arm_welch(hyp.same_country(raw), "salary", F.col("ratio") == 100,
                           F.col("ratio") == 0, "remote", "onsite"))
-    bracketed = hyp.with_salary_bracket(raw).persist()
+    bracketed = hyp.with_salary_bracket(raw)
     cells = hyp.crosstab_cells(bracketed, "salary_bracket", "company_size")
     put("bracket_size_crosstab", cells, order_by=["salary_bracket", "company_size"])
     put("bracket_size_chisq", hyp.chi_square(cells, "salary_bracket", "company_size")
