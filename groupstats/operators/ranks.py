@@ -31,13 +31,14 @@ def _bucket_expr(value: Column, splits: list[float]) -> Column:
 
 
 def value_positions(df: DataFrame, value: str, by: list[str] | None = None,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS, keep_bucket: bool = False) -> DataFrame:
     """Distinct values with their counts and exact positions in sorted order.
 
     Returns ``by..., value, c, before, n``: ``c`` rows hold the value,
     ``before`` rows of the same group hold a smaller value and ``n`` is the
     group's count of non-null values. Sorted 0-based positions of the value
-    are ``before`` to ``before + c - 1``.
+    are ``before`` to ``before + c - 1``. With ``keep_bucket`` the value
+    bucket ``_b`` (increasing with the value) is kept for later windows.
     """
     by = list(by or [])
     counts = (df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
@@ -58,7 +59,7 @@ def value_positions(df: DataFrame, value: str, by: list[str] | None = None,
         Window.unboundedPreceding, Window.currentRow)
     return (counts.join(totals, on=by + ["_b"], how="inner")
                   .withColumn("before", F.col("_off") + F.sum("c").over(inside) - F.col("c"))
-                  .select(*by, value, "c", "before", "n"))
+                  .select(*by, value, "c", "before", "n", *(["_b"] if keep_bucket else [])))
 
 
 def _position_parts(n: Column, q: Fraction) -> tuple[Column, Column, Fraction]:

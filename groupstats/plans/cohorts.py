@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groupstats.operators.fdr import bh_adjust
+from groupstats.operators.fdr import bh_adjust_distributed
 from groupstats.operators.moments import moment_aggs
 from groupstats.operators.welch import welch_columns
 from groupstats.plans.prepare import combined_observations, prepare_observations
@@ -52,12 +52,13 @@ def fdr_families(pvalues: DataFrame, alpha: float = 0.05) -> DataFrame:
     """BH adjustment within each family; exact repeated rows count once.
 
     Redelivered copies are collapsed with a distinct on the family key and
-    label (partial aggregation before the shuffle); the window then runs per
-    family over one row per test.
+    label (partial aggregation before the shuffle); the adjustment then
+    works on distinct p-values in value buckets, so a family holding most
+    of the tests is still spread over many tasks.
     """
     tests = (pvalues.groupBy("family_id", "test_label")
                     .agg(F.first("p_value", ignorenulls=False).alias("p_value")))
-    return bh_adjust(tests, "p_value", by=["family_id"], alpha=alpha,
+    return bh_adjust_distributed(tests, "p_value", by=["family_id"], alpha=alpha,
                      adjusted="p_adj", reject="reject")
 
 

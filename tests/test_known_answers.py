@@ -1,6 +1,7 @@
 """Small inputs with known answers for every statistic."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from groupstats.operators.contingency import chi_square, crosstab_cells
 from groupstats.operators.describe import box_summary, mean_interval_normal
-from groupstats.operators.fdr import bh_adjust
+from groupstats.operators.fdr import bh_adjust, bh_adjust_distributed
 from groupstats.operators.group_tests import one_vs_rest, one_way_anova, stratified_welch, tukey_hsd
 from groupstats.operators.ranks import TERTILES, bracket_column, bracket_rule, exact_quantiles, value_positions
 from groupstats.plans.hypothesis import two_arm_welch
@@ -139,6 +140,36 @@ def test_bh_invalid_values_do_not_count(spark):
         assert out[t]["p_adj"] is None and out[t]["reject"] is None
 
 
+def test_bh_distributed_matches_window_form(spark):
+    rng = random.Random(7)
+    rows = []
+    for fam, size in (("hot", 900), ("f1", 40), ("f2", 3), ("f3", 1)):
+        for i in range(size):
+            v = rng.choice([round(rng.random(), 2), rng.random() ** 3, 0.0, 1.0])
+            rows.append((fam, f"{fam}-{i}", v))
+    rows += [("f1", "bad-null", None), ("f1", "bad-nan", float("nan")),
+             ("hot", "bad-high", 1.5), ("f4", "only-bad", -0.2)]
+    df = spark.createDataFrame(rows, "fam string, test string, p double")
+    want = {r["test"]: r for r in bh_adjust(df, "p", by=["fam"]).collect()}
+    got = {r["test"]: r for r in bh_adjust_distributed(df, "p", by=["fam"]).collect()}
+    assert set(got) == set(want) and len(got) == len(rows)
+    for t, w in want.items():
+        g = got[t]
+        if w["p_adj"] is None:
+            assert g["p_adj"] is None and g["reject"] is None
+        else:
+            assert g["p_adj"] == pytest.approx(w["p_adj"], rel=1e-12, abs=1e-15)
+            assert g["reject"] == w["reject"]
+
+
+def test_bh_distributed_whole_table(spark):
+    p = [0.005, 0.03, 0.03, 0.035, 0.9]
+    df = spark.createDataFrame([(f"t{i}", v) for i, v in enumerate(p)], "test string, p double")
+    out = {r["test"]: r for r in bh_adjust_distributed(df, "p").collect()}
+    assert [out[f"t{i}"]["p_adj"] for i in range(5)] == pytest.approx(
+        [0.025, 0.04375, 0.04375, 0.04375, 0.9])
+
+
 def test_tertile_brackets(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 2, 2, 3, 4, 5, 9]], "v double")
     rule = bracket_rule(value_positions(df, "v"), "v")
