@@ -14,24 +14,42 @@ across a quantile edge.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark import StorageLevel
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+# Value buckets per group: at least MIN_BUCKETS, more when there are many
+# distinct values, so that one bucket of the largest group holds about
+# VALUES_PER_BUCKET distinct values for the window that runs inside it.
+MIN_BUCKETS = 64
+MAX_BUCKETS = 8192
+VALUES_PER_BUCKET = 1_000_000
 
 
-def _bucket_expr(value: Column, splits: list[float]) -> Column:
-    expr = F.lit(len(splits))
-    for i in reversed(range(len(splits))):
-        expr = F.when(value < F.lit(splits[i]), F.lit(i)).otherwise(expr)
-    return expr
+def bucket_count(n_distinct: int) -> int:
+    """Buckets for a counts table of ``n_distinct`` (group, value) rows."""
+    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, -(-n_distinct // VALUES_PER_BUCKET))))
+
+
+def with_value_bucket(df: DataFrame, value: str, splits: list[float],
+                      name: str = "_b") -> DataFrame:
+    """Add the bucket of ``value``: how many split points are <= the value.
+
+    Spark ML's Bucketizer finds it by binary search in the JVM, so the cost
+    per row grows with the log of the number of splits.
+    """
+    edges = [float("-inf")] + [float(x) for x in splits] + [float("inf")]
+    tmp = f"{name}_tmp"
+    bucketed = Bucketizer(splits=edges, inputCol=value, outputCol=tmp).transform(df)
+    return bucketed.withColumn(name, F.col(tmp).cast("int")).drop(tmp)
 
 
 def value_positions(df: DataFrame, value: str, by: list[str] | None = None,
-                    buckets: int = DEFAULT_BUCKETS, keep_bucket: bool = False) -> DataFrame:
+                    buckets: int | None = None, keep_bucket: bool = False) -> DataFrame:
     """Distinct values with their counts and exact positions in sorted order.
 
     Returns ``by..., value, c, before, n``: ``c`` rows hold the value,
@@ -39,15 +57,19 @@ def value_positions(df: DataFrame, value: str, by: list[str] | None = None,
     group's count of non-null values. Sorted 0-based positions of the value
     are ``before`` to ``before + c - 1``. With ``keep_bucket`` the value
     bucket ``_b`` (increasing with the value) is kept for later windows.
+    ``buckets`` defaults to :func:`bucket_count` of the distinct values.
     """
     by = list(by or [])
     counts = (df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
                 .groupBy(*by, value).agg(F.count(F.lit(1)).alias("c")))
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    if buckets is None:
+        buckets = bucket_count(counts.count())
     probs = [i / buckets for i in range(1, buckets)]
-    splits = sorted(set(x for x in counts.approxQuantile(value, probs, 0.001)
-                        if x is not None))
-    counts = counts.withColumn("_b", _bucket_expr(F.col(value), splits))
+    error = min(0.001, 0.25 / buckets)
+    splits = sorted(set(x for x in counts.approxQuantile(value, probs, error)
+                        if x is not None and math.isfinite(x)))
+    counts = with_value_bucket(counts, value, splits)
     group = Window.partitionBy(*by) if by else Window.partitionBy()
     totals = (counts.groupBy(*by, "_b").agg(F.sum("c").alias("_bc"))
                     .withColumn("_off", F.coalesce(

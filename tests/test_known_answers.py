@@ -11,7 +11,8 @@ from groupstats.operators.contingency import chi_square, crosstab_cells
 from groupstats.operators.describe import box_summary, mean_interval_normal
 from groupstats.operators.fdr import bh_adjust, bh_adjust_distributed
 from groupstats.operators.group_tests import one_vs_rest, one_way_anova, stratified_welch, tukey_hsd
-from groupstats.operators.ranks import TERTILES, bracket_column, bracket_rule, exact_quantiles, value_positions
+from groupstats.operators.ranks import (TERTILES, bracket_column, bracket_rule, bucket_count,
+                                        exact_quantiles, value_positions)
 from groupstats.plans.hypothesis import two_arm_welch
 from groupstats.plans.interaction import cell_stats
 
@@ -200,6 +201,27 @@ def test_exact_quantiles_match_numpy_across_buckets(spark):
     assert [q["e0"], q["e1"], q["e2"], q["e3"]] == pytest.approx(list(expected), rel=1e-12)
 
 
+def test_positions_match_brute_force_with_infinities_and_groups(spark):
+    rng = random.Random(11)
+    rows = [("hot", float(rng.randint(0, 300))) for _ in range(2000)]
+    rows += [("cold", float(rng.randint(-5, 5))) for _ in range(30)]
+    rows += [("hot", float("inf")), ("hot", float("-inf")), ("hot", float("inf")),
+             ("cold", None), ("cold", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    got = {(r["g"], r["v"]): (r["c"], r["before"], r["n"])
+           for r in value_positions(df, "v", ["g"], buckets=24).collect()}
+    for g in ("hot", "cold"):
+        vals = sorted(v for k, v in rows if k == g and v is not None and not math.isnan(v))
+        for v in set(vals):
+            assert got[(g, v)] == (vals.count(v), sum(1 for x in vals if x < v), len(vals))
+    assert len(got) == len({(k, v) for k, v in rows if v is not None and not math.isnan(v)})
+
+
+def test_bucket_count_grows_with_distinct_values():
+    assert bucket_count(0) == 64 and bucket_count(10_000_000) == 64
+    assert bucket_count(200_000_000) == 200 and bucket_count(10 ** 12) == 8192
+
+
 def test_box_summary(spark):
     vals = [1, 2, 3, 4, 5, 6, 7, 8, 9, 100, -50]
     df = spark.createDataFrame([("a", float(v)) for v in vals], "g string, v double")
