@@ -45,21 +45,30 @@ def load_study(spark: SparkSession, data_dir: str, extra: list[str] | None = Non
     return Study(obs, SIZE_LEVELS if domain["domain_applied"] else None)
 
 
-def build_design(fit_rows: DataFrame, size_levels: list[str] | None) -> Design:
+def build_design(cells: DataFrame, size_levels: list[str] | None) -> Design:
     """Term list: declared status and experience levels, observed countries
-    in code-point order, declared sizes (or observed labels if free)."""
-    countries = [r[0] for r in fit_rows.select("country").distinct().orderBy("country").collect()]
+    in code-point order, declared sizes (or observed labels if free).
+
+    ``cells`` is any table holding every observed factor combination, such
+    as the cell moments, so the levels are read without another pass over
+    the rows.
+    """
+    countries = [r[0] for r in cells.select("country").distinct().orderBy("country").collect()]
     if size_levels is None:
-        size_levels = [r[0] for r in fit_rows.select("company_size").distinct()
+        size_levels = [r[0] for r in cells.select("company_size").distinct()
                        .orderBy("company_size").collect()]
     return Design([("remote_status", REMOTE_LEVELS), ("experience_level", EXPERIENCE_LEVELS),
                    ("country", countries), ("company_size", list(size_levels))])
 
 
+def study_cells(study: Study) -> DataFrame:
+    """Fit rows reduced once to cached log-salary moments per factor cell."""
+    return cell_moments(study.fit_rows, FACTORS, "log_salary").persist()
+
+
 def fit_study(study: Study) -> tuple[FittedModel, DataFrame]:
-    rows = study.fit_rows
-    design = build_design(rows, study.size_levels)
-    cells = cell_moments(rows, design.keys(), "log_salary").persist()
+    cells = study_cells(study)
+    design = build_design(cells, study.size_levels)
     return fit_cells(cells, design), cells
 
 
@@ -119,9 +128,8 @@ def cell_mean_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's terms in order with how many fit rows activate each."""
     study = load_study(spark, data_dir)
-    rows = study.fit_rows
-    design = build_design(rows, study.size_levels)
-    return term_activity(cell_moments(rows, design.keys(), "log_salary"), design, spark)
+    cells = study_cells(study)
+    return term_activity(cells, build_design(cells, study.size_levels), spark)
 
 
 def remote_experience_ols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +143,14 @@ def interaction_wald_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return wald_interactions(spark, model)
 
 
-def composition(fit_rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Each observed key combination's share of the fit rows."""
-    counts = fit_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+def composition(fit_rows: DataFrame, keys: list[str], count: str | None = None) -> DataFrame:
+    """Each observed key combination's share of the fit rows.
+
+    With ``count``, ``fit_rows`` is already aggregated (such as the cell
+    moments) and its counts are summed instead of counting rows.
+    """
+    n = F.sum(count) if count else F.count(F.lit(1))
+    counts = fit_rows.groupBy(*keys).agg(n.alias("n"))
     total = F.sum("n").over(Window.partitionBy())
     return counts.withColumn("w", F.col("n") / total)
 
@@ -162,8 +175,8 @@ def scenarios(weights: DataFrame, model: FittedModel) -> DataFrame:
 
 def scenario_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     study = load_study(spark, data_dir)
-    model, _ = fit_study(study)
-    return scenarios(composition(study.fit_rows, ["country", "company_size"]), model)
+    model, cells = fit_study(study)
+    return scenarios(composition(cells, ["country", "company_size"], count="n"), model)
 
 
 def adjusted(scen: DataFrame) -> DataFrame:
@@ -215,11 +228,7 @@ def remote_experience_ols_by_year(spark: SparkSession, data_dir: str) -> DataFra
     out = []
     for year in years:
         cells = by_year.where(F.col("work_year") == year).drop("work_year")
-        countries = [r[0] for r in cells.select("country").distinct().orderBy("country").collect()]
-        sizes = study.size_levels or [r[0] for r in cells.select("company_size").distinct()
-                                      .orderBy("company_size").collect()]
-        design = Design([("remote_status", REMOTE_LEVELS), ("experience_level", EXPERIENCE_LEVELS),
-                         ("country", countries), ("company_size", list(sizes))])
+        design = build_design(cells, study.size_levels)
         model = fit_cells(cells, design)
         for pos, term, coef, se, z, p in model.coefficient_rows():
             if pos in design.interaction_positions():

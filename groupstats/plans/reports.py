@@ -92,7 +92,7 @@ def write_interaction_tables(spark: SparkSession, study: inter.Study, out_dir: s
 
     stats = inter.cell_stats(study.observations)
     put("interaction_group_stats", stats, order_by=["experience_level", "remote_status"], decimals=2)
-    model, _ = inter.fit_study(study)
+    model, cells = inter.fit_study(study)
     coef = coefficients(spark, model)
     put("ols_remote_x_experience_coef",
         coef.select("term", "coef", "se", F.col("z_value").alias("t"), F.col("p_value").alias("pval"),
@@ -100,7 +100,7 @@ def write_interaction_tables(spark: SparkSession, study: inter.Study, out_dir: s
         order_by=["position"], decimals=6)
     put("ols_remote_x_experience_wald",
         wald_interactions(spark, model).withColumnRenamed("p_value", "pval"), decimals=6)
-    weights = inter.composition(study.fit_rows, ["country", "company_size"])
+    weights = inter.composition(cells, ["country", "company_size"], count="n")
     put("interaction_adjusted_predictions", inter.adjusted(inter.scenarios(weights, model)),
         order_by=["experience_level", "remote_status"], decimals=2)
     return written
