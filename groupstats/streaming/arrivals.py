@@ -3,6 +3,7 @@ current answer per response maintained as an upsert."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,50 +85,94 @@ def daily_submissions_late_split(spark: SparkSession, data_dir: str) -> DataFram
                             run_folder(spark, "daily_submissions_late_split"), base_path=data_dir)
 
 
-def _merge_writer(spark: SparkSession, out_dir: str, key: str, version: str):
-    table = f"{out_dir}/table"
+# Batches between compactions of the upsert table.
+COMPACT_EVERY = 8
 
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        incoming = latest_rows(batch, key, version)
-        try:
-            previous = spark.read.parquet(table).where(F.col("epoch") < epoch_id)
-            last = previous.agg(F.max("epoch")).first()[0]
-        except Exception:
-            last = None
-        if last is not None:
-            current = (spark.read.parquet(f"{table}/epoch={last}")
-                            .select(*incoming.columns))
-            merged = latest_rows(current.unionByName(incoming), key, version)
-        else:
-            merged = incoming
-        merged.write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
-    return merge
+
+def merge_latest(base: DataFrame | None, changes: DataFrame, key: str = "response_id",
+                 version: str = "revision") -> DataFrame:
+    """Apply changed rows to a table holding one row per key.
+
+    Keys absent from ``changes`` keep their base row untouched; for the
+    others the highest version among the base row and the changes wins. The
+    changed keys are usually few next to the base, so both joins against
+    them are broadcast by adaptive execution and the base is only scanned,
+    not shuffled.
+    """
+    changed = latest_rows(changes, key, version)
+    if base is None:
+        return changed
+    keys = changed.select(key)
+    kept = base.join(keys, on=key, how="left_anti")
+    touched = base.join(keys, on=key, how="left_semi")
+    return kept.unionByName(latest_rows(changed.unionByName(touched), key, version))
+
+
+def _last_epoch(spark: SparkSession, path: str, below: int | None = None) -> int | None:
+    try:
+        versions = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    if below is not None:
+        versions = versions.where(F.col("epoch") < below)
+    return versions.agg(F.max("epoch")).first()[0]
+
+
+def upsert_view(spark: SparkSession, out_dir: str, columns: list[str],
+                key: str = "response_id", version: str = "revision",
+                upto: int | None = None) -> DataFrame:
+    """The table as of batch ``upto`` (default: the last one written).
+
+    It is the newest compacted base at or before that batch with the later
+    per-batch changes merged in.
+    """
+    base_dir, delta_dir = f"{out_dir}/base", f"{out_dir}/deltas"
+    b = _last_epoch(spark, base_dir, below=None if upto is None else upto)
+    base = spark.read.parquet(f"{base_dir}/epoch={b}").select(*columns) if b is not None else None
+    deltas = spark.read.parquet(delta_dir).where(F.col("epoch") > (b if b is not None else -1))
+    if upto is not None:
+        deltas = deltas.where(F.col("epoch") <= upto)
+    return merge_latest(base, deltas.select(*columns), key, version)
+
+
+def _upsert_writer(spark: SparkSession, out_dir: str, key: str, version: str,
+                   compact_every: int):
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        latest_rows(batch, key, version).write.mode("overwrite").parquet(
+            f"{out_dir}/deltas/epoch={epoch_id}")
+        if (epoch_id + 1) % compact_every == 0:
+            merged = upsert_view(spark, out_dir, batch.columns, key, version, upto=epoch_id)
+            merged.write.mode("overwrite").parquet(f"{out_dir}/base/epoch={epoch_id}")
+    return write
 
 
 def latest_responses_stream(spark: SparkSession, source: str, out_dir: str,
                             key: str = "response_id", version: str = "revision",
                             max_files_per_trigger: int | None = None,
-                            base_path: str | None = None) -> DataFrame:
+                            base_path: str | None = None,
+                            compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Upsert each arriving batch into a table keyed by ``key``.
 
-    Every batch is reduced to its highest version per key and merged with
-    the previous table version (higher version wins, so arrival order does
-    not matter). Version n is written to its own folder; a replayed batch
-    rebuilds the same version from the same predecessor.
+    A batch writes only its own rows, reduced to the highest version per
+    key, to ``deltas/epoch=<batch>``, so its cost grows with the batch, not
+    with the table. Every ``compact_every`` batches the changes are merged
+    into a new ``base/epoch=<batch>``. Reading merges the newest base with
+    the later changes (higher version wins, so arrival order does not
+    matter). A replayed batch rewrites the same folders from the same
+    inputs, so restarts neither lose nor double rows.
     """
     raw = read_files(spark, source, max_files_per_trigger=max_files_per_trigger,
                      base_path=base_path)
     query = (raw.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
-                .foreachBatch(_merge_writer(spark, out_dir, key, version))
+                .foreachBatch(_upsert_writer(spark, out_dir, key, version, compact_every))
                 .trigger(availableNow=True).start())
     run_to_end(query)
-    return current_table(spark, out_dir)
+    return current_table(spark, out_dir, raw.columns, key, version)
 
 
-def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = f"{out_dir}/table"
-    last = spark.read.parquet(table).agg(F.max("epoch")).first()[0]
-    return spark.read.parquet(f"{table}/epoch={last}")
+def current_table(spark: SparkSession, out_dir: str, columns: list[str],
+                  key: str = "response_id", version: str = "revision") -> DataFrame:
+    return upsert_view(spark, out_dir, columns, key, version)
 
 
 def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:

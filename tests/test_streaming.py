@@ -72,13 +72,26 @@ def test_stream_prepare_and_quarantine(spark, arrival_files):
     assert quarantine.count() + result.count() == raw.count()
 
 
-def test_latest_responses_upsert(spark, arrival_files):
+@pytest.mark.parametrize("compact_every", [8, 2, 1])
+def test_latest_responses_upsert(spark, arrival_files, compact_every):
     folder, paths, raw = arrival_files
     out = tempfile.mkdtemp(prefix="latest-")
-    arrivals.latest_responses_stream(spark, feed(folder, paths, 2), out, max_files_per_trigger=1)
-    result = arrivals.latest_responses_stream(spark, feed(folder, paths, 4), out, max_files_per_trigger=1)
+    arrivals.latest_responses_stream(spark, feed(folder, paths, 2), out, max_files_per_trigger=1,
+                                     compact_every=compact_every)
+    result = arrivals.latest_responses_stream(spark, feed(folder, paths, 4), out,
+                                              max_files_per_trigger=1, compact_every=compact_every)
     expected = prepare.latest_rows(raw)
     assert_same_rows(spark_rows(result), spark_rows(expected))
+    assert os.path.isdir(f"{out}/base") == (compact_every <= 4)
+
+
+def test_merge_latest_keeps_higher_version(spark):
+    schema = "response_id long, revision int, salary string"
+    base = spark.createDataFrame([(1, 2, "b1"), (2, 1, "b2"), (3, 1, "b3")], schema)
+    changes = spark.createDataFrame([(1, 1, "old"), (2, 3, "new"), (2, 2, "mid"),
+                                     (4, 1, "added"), (4, 1, "added")], schema)
+    got = sorted(tuple(r) for r in arrivals.merge_latest(base, changes).collect())
+    assert got == [(1, 2, "b1"), (2, 3, "new"), (3, 1, "b3"), (4, 1, "added")]
 
 
 def test_daily_late_split_resume(spark, arrival_files, data_root):
