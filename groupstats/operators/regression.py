@@ -141,9 +141,10 @@ def cell_moments(rows: DataFrame, keys: list[str], y: str, by: list[str] | None
                      F.coalesce(F.var_samp(y) * (F.count(F.lit(1)) - 1), F.lit(0.0)).alias("ss")))
 
 
-def _pairs(df: DataFrame, weight: Column) -> DataFrame:
-    return (df.select(weight.alias("_w"), F.explode("_active").alias("i"), "_active")
-              .select("_w", "i", F.explode("_active").alias("j")))
+def _pairs(df: DataFrame, weight: Column, by: list[str] | None = None) -> DataFrame:
+    by = list(by or [])
+    return (df.select(*by, weight.alias("_w"), F.explode("_active").alias("i"), "_active")
+              .select(*by, "_w", "i", F.explode("_active").alias("j")))
 
 
 def _collect_matrix(df: DataFrame, p: int) -> np.ndarray:
@@ -153,7 +154,15 @@ def _collect_matrix(df: DataFrame, p: int) -> np.ndarray:
     return mat
 
 
-def pair_lookup(spark: SparkSession, design: Design, mat: np.ndarray) -> DataFrame:
+def _collect_matrices(df: DataFrame, by: str, sizes: dict) -> dict:
+    """Per stratum p x p sums of ``_w`` over (i, j); one aggregation for all."""
+    mats = {s: np.zeros((p, p)) for s, p in sizes.items()}
+    for r in df.groupBy(by, "i", "j").agg(F.sum("_w").alias("v")).collect():
+        mats[r[by]][r["i"], r["j"]] = r["v"]
+    return mats
+
+
+def _pair_entries(design: Design, mat: np.ndarray) -> list[tuple[int, int, float]]:
     """Entries (i, j, v) of a p x p matrix for every pair one row can activate.
 
     Two levels of the same factor are never active together, so those
@@ -167,16 +176,37 @@ def pair_lookup(spark: SparkSession, design: Design, mat: np.ndarray) -> DataFra
             same[np.ix_(idx, idx)] = True
     np.fill_diagonal(same, False)
     ii, jj = np.nonzero(~same)
-    rows = [(int(i), int(j), float(mat[i, j])) for i, j in zip(ii, jj)]
-    df = spark.createDataFrame(rows, "i int, j int, v double")
-    return F.broadcast(df) if len(rows) <= BROADCAST_ROWS else df
+    return [(int(i), int(j), float(mat[i, j])) for i, j in zip(ii, jj)]
+
+
+def _small(df: DataFrame, n_rows: int) -> DataFrame:
+    return F.broadcast(df) if n_rows <= BROADCAST_ROWS else df
+
+
+def pair_lookup(spark: SparkSession, design: Design, mat: np.ndarray) -> DataFrame:
+    """Lookup table (i, j, v) of a p x p matrix over the pairs rows activate."""
+    rows = _pair_entries(design, mat)
+    return _small(spark.createDataFrame(rows, "i int, j int, v double"), len(rows))
+
+
+def _pair_lookup_by(spark: SparkSession, by: str, by_type: str, designs: dict,
+                    mats: dict) -> DataFrame:
+    rows = [(s, i, j, v) for s, design in designs.items()
+            for i, j, v in _pair_entries(design, mats[s])]
+    df = spark.createDataFrame(rows, f"{by} {by_type}, i int, j int, v double")
+    return _small(df, len(rows))
 
 
 def quadratic_form(df: DataFrame, keys: list[str], lookup: DataFrame) -> DataFrame:
-    """Per row of ``df`` (unique on ``keys``): sum of v over its active pairs."""
+    """Per row of ``df`` (unique on ``keys``): sum of v over its active pairs.
+
+    The lookup joins on (i, j) and on any other column it shares with the
+    keys, such as a stratum.
+    """
+    on = [c for c in lookup.columns if c != "v"]
     pairs = (df.select(*keys, F.explode("_active").alias("i"), "_active")
                .select(*keys, "i", F.explode("_active").alias("j")))
-    return (pairs.join(lookup, on=["i", "j"], how="inner")
+    return (pairs.join(lookup, on=on, how="inner")
                  .groupBy(*keys).agg(F.sum("v").alias("_quad")))
 
 
@@ -186,42 +216,78 @@ def linear_form(beta: np.ndarray) -> Column:
     return F.aggregate("_active", F.lit(0.0), lambda acc, i: acc + F.element_at(arr, i + 1))
 
 
-def fit_cells(cells: DataFrame, design: Design, tol: float = LEVERAGE_TOL) -> FittedModel:
-    """Fit the model from cell moments (see the module notes)."""
+def _by_stratum(by: str, values: dict, make) -> Column:
+    """One expression choosing ``make(value)`` by the row's stratum."""
+    out = None
+    for s, v in values.items():
+        out = (F.when(F.col(by) == F.lit(s), make(v)) if out is None
+               else out.when(F.col(by) == F.lit(s), make(v)))
+    return out
+
+
+def fit_cells_by(cells: DataFrame, designs: dict, by: str,
+                 tol: float = LEVERAGE_TOL) -> dict:
+    """Fit one model per stratum of ``by`` (a column of ``cells``), each with
+    its own design, in a single pass of aggregations over all strata.
+
+    ``designs`` maps each stratum value to its :class:`Design`. The active
+    term indexes are chosen per stratum inside one expression, the p x p
+    sums are gathered per (stratum, i, j), and leverages join a lookup
+    keyed by stratum. Returns stratum value -> :class:`FittedModel`.
+    """
     spark = cells.sparkSession
-    p = design.p
-    keys = design.keys()
-    cells = cells.withColumn("_active", design.active()).persist()
-    xtx = _collect_matrix(_pairs(cells, F.col("n").cast("double")), p)
-    xty = np.zeros(p)
-    for r in (cells.select((F.col("n") * F.col("m")).alias("_w"), F.explode("_active").alias("i"))
-                   .groupBy("i").agg(F.sum("_w").alias("v")).collect()):
-        xty[r["i"]] = r["v"]
-    bread = np.linalg.pinv(xtx, rcond=1e-12, hermitian=True)
-    rank = int(np.linalg.matrix_rank(xtx, hermitian=True))
-    coef = bread @ xty
-    lev = quadratic_form(cells, keys, pair_lookup(spark, design, bread))
-    scored = (cells.join(lev, on=keys, how="left")
-                   .withColumn("_fit", linear_form(coef))
+    keys = next(iter(designs.values())).keys()
+    by_type = cells.schema[by].dataType.simpleString()
+    sizes = {s: d.p for s, d in designs.items()}
+    cells = (cells.where(F.col(by).isin(list(designs)))
+                  .withColumn("_active", _by_stratum(by, designs, lambda d: d.active()))
+                  .persist())
+    xtx = _collect_matrices(_pairs(cells, F.col("n").cast("double"), [by]), by, sizes)
+    xty = {s: np.zeros(p) for s, p in sizes.items()}
+    for r in (cells.select(by, (F.col("n") * F.col("m")).alias("_w"),
+                           F.explode("_active").alias("i"))
+                   .groupBy(by, "i").agg(F.sum("_w").alias("v")).collect()):
+        xty[r[by]][r["i"]] = r["v"]
+    bread = {s: np.linalg.pinv(xtx[s], rcond=1e-12, hermitian=True) for s in designs}
+    rank = {s: int(np.linalg.matrix_rank(xtx[s], hermitian=True)) for s in designs}
+    coef = {s: bread[s] @ xty[s] for s in designs}
+    lev = quadratic_form(cells, [by] + keys, _pair_lookup_by(spark, by, by_type, designs, bread))
+    arrays = _by_stratum(by, coef, lambda b: F.array(*[F.lit(float(x)) for x in b]))
+    scored = (cells.join(lev, on=[by] + keys, how="left")
+                   .withColumn("_coef", arrays)
+                   .withColumn("_fit", F.aggregate("_active", F.lit(0.0),
+                                                   lambda acc, i: acc + F.element_at(F.col("_coef"), i + 1)))
                    .withColumn("_h", F.coalesce(F.col("_quad"), F.lit(0.0))))
     one = F.abs(F.lit(1.0) - F.col("_h")) < tol
     resid2 = F.col("ss") + F.col("n") * (F.col("m") - F.col("_fit")) ** 2
     weight = F.when(one, F.lit(0.0)).otherwise(resid2 / (F.lit(1.0) - F.col("_h")) ** 2)
     scored = scored.withColumn("_hc3", weight).withColumn("_one", one).persist()
-    meat = _collect_matrix(_pairs(scored, F.col("_hc3")), p)
-    stats = scored.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("cells"),
-                       F.sum(F.when(F.col("_one"), F.col("n")).otherwise(0)).alias("lev1")).first()
-    cov = bread @ meat @ bread
+    meat = _collect_matrices(_pairs(scored, F.col("_hc3"), [by]), by, sizes)
+    stats = {r[by]: r for r in scored.groupBy(by).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("cells"),
+        F.sum(F.when(F.col("_one"), F.col("n")).otherwise(0)).alias("lev1")).collect()}
     scored.unpersist()
     cells.unpersist()
-    n_obs = int(stats["n"] or 0)
-    lev1 = int(stats["lev1"] or 0)
-    if rank < p:
-        log.warning("design is rank deficient: rank %d of %d terms", rank, p)
-    if lev1:
-        log.warning("%d rows with leverage 1 were left out of the HC3 sum; errors "
-                    "that depend on them are understated", lev1)
-    return FittedModel(design, coef, cov, bread, rank, n_obs, int(stats["cells"] or 0), lev1)
+    models = {}
+    for s, design in designs.items():
+        st = stats.get(s)
+        cov = bread[s] @ meat[s] @ bread[s]
+        n_obs = int(st["n"] or 0) if st else 0
+        lev1 = int(st["lev1"] or 0) if st else 0
+        n_cells = int(st["cells"] or 0) if st else 0
+        if rank[s] < design.p:
+            log.warning("design for %s=%s is rank deficient: rank %d of %d terms",
+                        by, s, rank[s], design.p)
+        if lev1:
+            log.warning("%d rows with leverage 1 (%s=%s) were left out of the HC3 sum; "
+                        "errors that depend on them are understated", lev1, by, s)
+        models[s] = FittedModel(design, coef[s], cov, bread[s], rank[s], n_obs, n_cells, lev1)
+    return models
+
+
+def fit_cells(cells: DataFrame, design: Design, tol: float = LEVERAGE_TOL) -> FittedModel:
+    """Fit the model from cell moments (see the module notes)."""
+    return fit_cells_by(cells.withColumn("_stratum", F.lit(0)), {0: design}, "_stratum", tol)[0]
 
 
 def coefficients(spark: SparkSession, model: FittedModel) -> DataFrame:

@@ -17,7 +17,7 @@ from groupstats.functions.distributions import t_quantile
 from groupstats.functions.text import EXPERIENCE_LEVELS, REMOTE_LEVELS, SIZE_LEVELS
 from groupstats.operators.describe import pivot_levels
 from groupstats.operators.regression import (Design, FittedModel, cell_moments, coefficients,
-                                             fit_cells, predict, term_activity,
+                                             fit_cells, fit_cells_by, predict, term_activity,
                                              wald_interactions, Z_975)
 from groupstats.plans.prepare import settle_observations, size_domain, typed_roles
 from groupstats.sources.tables import read_survey
@@ -218,19 +218,27 @@ def predict_log_salary(spark: SparkSession, data_dir: str) -> DataFrame:
 def remote_experience_ols_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interaction coefficients fitted separately for each work year.
 
-    Rows are reduced once to cells keyed by year; each year's fit then runs
-    on that small cached table.
+    Rows are reduced once to cells keyed by year. Each year gets its own
+    design (the countries, and free size labels, seen that year), and all
+    years are fitted together by one set of aggregations over the cells.
     """
     study = load_study(spark, data_dir, extra=["work_year"])
     rows = study.fit_rows.where(F.col("work_year").isNotNull())
     by_year = cell_moments(rows, FACTORS, "log_salary", by=["work_year"]).persist()
-    years = [r[0] for r in by_year.select("work_year").distinct().orderBy("work_year").collect()]
+    levels = (by_year.groupBy("work_year")
+                     .agg(F.array_sort(F.collect_set("country")).alias("countries"),
+                          F.array_sort(F.collect_set("company_size")).alias("sizes"))
+                     .collect())
+    designs = {r["work_year"]: Design([("remote_status", REMOTE_LEVELS),
+                                       ("experience_level", EXPERIENCE_LEVELS),
+                                       ("country", list(r["countries"])),
+                                       ("company_size", list(study.size_levels or r["sizes"]))])
+               for r in levels}
+    models = fit_cells_by(by_year, designs, "work_year") if designs else {}
     out = []
-    for year in years:
-        cells = by_year.where(F.col("work_year") == year).drop("work_year")
-        design = build_design(cells, study.size_levels)
-        model = fit_cells(cells, design)
-        for pos, term, coef, se, z, p in model.coefficient_rows():
+    for year in sorted(models):
+        design = models[year].design
+        for pos, term, coef, se, z, p in models[year].coefficient_rows():
             if pos in design.interaction_positions():
                 out.append((int(year), term, coef, se, z, p))
     by_year.unpersist()

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from groupstats.operators.regression import Design, cell_moments, fit_cells
+from groupstats.operators.regression import Design, cell_moments, fit_cells, fit_cells_by
 
 STATUS = ["On-site", "Hybrid", "Remote"]
 LEVELS = ["Entry", "Mid", "Senior", "Executive"]
@@ -64,3 +64,30 @@ def test_cell_fit_matches_row_fit(spark, drop_cell):
         assert model.rank < design.p
     else:
         assert model.rank == design.p
+
+
+def test_strata_fit_together_match_separate_fits(spark):
+    rng = np.random.default_rng(5)
+    sizes = ["S", "M", "L"]
+    plan = {2020: (["AA", "BB"], None), 2021: (["BB", "CC", "DD"], ("Executive", "Hybrid")),
+            2022: (["AA", "CC"], None)}
+    rows, designs = [], {}
+    for year, (countries, drop) in plan.items():
+        part = make_rows(rng, 600, countries, sizes, drop)
+        rows += [(year,) + r for r in part]
+        designs[year] = Design([("remote_status", STATUS), ("experience_level", LEVELS),
+                                ("country", countries), ("company_size", sizes)])
+    df = spark.createDataFrame(rows, "work_year int, remote_status string, experience_level string, "
+                                     "country string, company_size string, log_salary double")
+    keys = ["remote_status", "experience_level", "country", "company_size"]
+    cells = cell_moments(df, keys, "log_salary", by=["work_year"])
+    together = fit_cells_by(cells, designs, "work_year")
+    assert sorted(together) == sorted(plan)
+    for year, design in designs.items():
+        alone = fit_cells(cells.where(f"work_year = {year}").drop("work_year"), design)
+        beta, V = numpy_fit([r[1:] for r in rows if r[0] == year], design)
+        assert together[year].coef == pytest.approx(alone.coef, abs=1e-12)
+        assert together[year].coef == pytest.approx(beta, abs=1e-9)
+        assert together[year].cov == pytest.approx(alone.cov, abs=1e-12)
+        assert together[year].rank == alone.rank
+        assert together[year].n_obs == sum(1 for r in rows if r[0] == year)
