@@ -16,33 +16,71 @@ from pyspark.sql import functions as F
 from groupstats.functions.distributions import t_quantile
 from groupstats.functions.text import EXPERIENCE_LEVELS, REMOTE_LEVELS, SIZE_LEVELS
 from groupstats.operators.describe import pivot_levels
-from groupstats.operators.regression import (Design, FittedModel, cell_moments, coefficients,
+from groupstats.operators.regression import (Design, FittedModel, coefficients,
                                              fit_cells, fit_cells_by, predict, term_activity,
                                              wald_interactions, Z_975)
-from groupstats.plans.prepare import settle_observations, size_domain, typed_roles
+from groupstats.plans.prepare import (settle_observations, settled_size, size_domain_of_groups,
+                                      typed_roles)
 from groupstats.sources.tables import read_survey
 
 FACTORS = ["remote_status", "experience_level", "country", "company_size"]
 CELL_KEYS = ["experience_level", "remote_status"]
 
 
+def factor_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Kept rows per key combination (missing keys included) with the
+    moments the study needs: n, mean m and centred sum of squares ss of log
+    salary, and the mean and ss of salary in US dollars."""
+    n = F.count(F.lit(1))
+    return rows.groupBy(*keys).agg(
+        n.alias("n"), F.avg("log_salary").alias("m"),
+        F.coalesce(F.var_samp("log_salary") * (n - 1), F.lit(0.0)).alias("ss"),
+        F.avg("salary_in_usd").alias("usd_mean"),
+        F.coalesce(F.var_samp("salary_in_usd") * (n - 1), F.lit(0.0)).alias("usd_ss"))
+
+
 @dataclass
 class Study:
-    """Prepared survey rows and what the regression needs from them."""
+    """Prepared survey rows and what the regression needs from them.
+
+    ``groups`` is the cached :func:`factor_groups` table of the observations
+    (made on first use when not given); cell statistics, the size domain,
+    the fit and the composition weights are all read from it.
+    """
     observations: DataFrame
     size_levels: list[str] | None
+    groups: DataFrame | None = None
 
     @property
     def fit_rows(self) -> DataFrame:
         return self.observations.dropna(subset=FACTORS)
 
+    def factor_groups(self) -> DataFrame:
+        if self.groups is None:
+            self.groups = factor_groups(self.observations, FACTORS).persist()
+        return self.groups
 
-def load_study(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> Study:
+
+def load_study(spark: SparkSession, data_dir: str, extra: list[str] | None = None,
+               group_by: list[str] | None = None) -> Study:
+    """Prepared observations and their factor groups from one scan.
+
+    The kept rows are grouped by the factors (raw size labels) and
+    ``group_by`` before the size domain is known; the domain share is then
+    read off the groups and applied to them, so the rows are not scanned a
+    second time.
+    """
+    group_by = list(group_by or [])
     typed = typed_roles(read_survey(spark, data_dir),
-                        passthrough=["response_id", "revision"] + list(extra or []))
-    domain = size_domain(typed)
-    obs = settle_observations(typed, domain["domain_applied"])
-    return Study(obs, SIZE_LEVELS if domain["domain_applied"] else None)
+                        passthrough=["response_id", "revision"] + list(extra or []) + group_by)
+    kept = (typed.where(F.col("salary_in_usd") > 0)
+                 .withColumn("log_salary", F.log(F.col("salary_in_usd"))))
+    raw_groups = factor_groups(kept, FACTORS + group_by).persist()
+    domain = size_domain_of_groups(raw_groups)
+    applied = domain["domain_applied"]
+    obs = settle_observations(typed, applied)
+    groups = raw_groups.withColumn("company_size", settled_size(applied))
+    return Study(obs, SIZE_LEVELS if applied else None, groups)
 
 
 def build_design(cells: DataFrame, size_levels: list[str] | None) -> Design:
@@ -61,9 +99,12 @@ def build_design(cells: DataFrame, size_levels: list[str] | None) -> Design:
                    ("country", countries), ("company_size", list(size_levels))])
 
 
-def study_cells(study: Study) -> DataFrame:
-    """Fit rows reduced once to cached log-salary moments per factor cell."""
-    return cell_moments(study.fit_rows, FACTORS, "log_salary").persist()
+def study_cells(study: Study, by: list[str] | None = None) -> DataFrame:
+    """Log-salary moments per factor cell with every factor present, read
+    from the cached factor groups (unique on the factors and ``by``)."""
+    by = list(by or [])
+    return (study.factor_groups().dropna(subset=FACTORS + by)
+                 .select(*by, *FACTORS, "n", "m", "ss"))
 
 
 def fit_study(study: Study) -> tuple[FittedModel, DataFrame]:
@@ -81,6 +122,10 @@ def cell_stats(obs: DataFrame, confidence: float = 0.95) -> DataFrame:
     s = (rows.groupBy(*CELL_KEYS)
              .agg(F.count(F.lit(1)).alias("n"), F.avg("salary_in_usd").alias("mean_salary"),
                   F.stddev_samp("salary_in_usd").alias("std_salary")))
+    return _with_interval(s, confidence)
+
+
+def _with_interval(s: DataFrame, confidence: float) -> DataFrame:
     q = t_quantile(F.lit(1.0 - (1.0 - confidence) / 2.0), (F.col("n") - 1).cast("double"))
     half = q * F.col("std_salary") / F.sqrt(F.col("n"))
     ok = F.col("n") >= 2
@@ -90,8 +135,25 @@ def cell_stats(obs: DataFrame, confidence: float = 0.95) -> DataFrame:
                     F.when(ok, F.col("mean_salary") + half).alias("ci_hi"))
 
 
+def group_cell_stats(groups: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """:func:`cell_stats` from factor groups, merging their moments.
+
+    Groups of one cell combine as N = sum n, M = sum n m / N and
+    SS = sum (ss + n (m - M)^2); the table is small (one row per factor
+    combination).
+    """
+    g = groups.where(F.col("remote_status").isNotNull() & F.col("experience_level").isNotNull())
+    w = Window.partitionBy(*CELL_KEYS)
+    g = g.withColumn("_M", F.sum(F.col("n") * F.col("usd_mean")).over(w) / F.sum("n").over(w))
+    s = (g.groupBy(*CELL_KEYS)
+          .agg(F.sum("n").alias("n"), F.first("_M").alias("mean_salary"),
+               F.sum(F.col("usd_ss") + F.col("n") * (F.col("usd_mean") - F.col("_M")) ** 2).alias("_ss"))
+          .withColumn("std_salary", F.sqrt(F.try_divide(F.col("_ss"), (F.col("n") - 1).cast("double")))))
+    return _with_interval(s.drop("_ss"), confidence)
+
+
 def interaction_cell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cell_stats(load_study(spark, data_dir).observations)
+    return group_cell_stats(load_study(spark, data_dir).factor_groups())
 
 
 def level_grid(spark: SparkSession) -> DataFrame:
@@ -157,7 +219,7 @@ def composition(fit_rows: DataFrame, keys: list[str], count: str | None = None)
 
 def composition_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     study = load_study(spark, data_dir)
-    return composition(study.fit_rows, ["country", "company_size"])
+    return composition(study_cells(study), ["country", "company_size"], count="n")
 
 
 def scenarios(weights: DataFrame, model: FittedModel) -> DataFrame:
@@ -222,9 +284,8 @@ def remote_experience_ols_by_year(spark: SparkSession, data_dir: str) -> DataFra
     design (the countries, and free size labels, seen that year), and all
     years are fitted together by one set of aggregations over the cells.
     """
-    study = load_study(spark, data_dir, extra=["work_year"])
-    rows = study.fit_rows.where(F.col("work_year").isNotNull())
-    by_year = cell_moments(rows, FACTORS, "log_salary", by=["work_year"]).persist()
+    study = load_study(spark, data_dir, group_by=["work_year"])
+    by_year = study_cells(study, by=["work_year"])
     levels = (by_year.groupBy("work_year")
                      .agg(F.array_sort(F.collect_set("country")).alias("countries"),
                           F.array_sort(F.collect_set("company_size")).alias("sizes"))
@@ -241,6 +302,5 @@ def remote_experience_ols_by_year(spark: SparkSession, data_dir: str) -> DataFra
         for pos, term, coef, se, z, p in models[year].coefficient_rows():
             if pos in design.interaction_positions():
                 out.append((int(year), term, coef, se, z, p))
-    by_year.unpersist()
     return spark.createDataFrame(out, "work_year int, term string, coef double, se double, "
                                       "z_value double, p_value double")

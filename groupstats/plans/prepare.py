@@ -9,7 +9,7 @@ profile missing values and show how every raw code decodes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, StringType, StructField, StructType)
 
@@ -59,17 +59,34 @@ def size_domain(typed: DataFrame, threshold: float = SIZE_SHARE_THRESHOLD) -> di
     row = kept.agg(F.count("company_size").alias("n_sizes"),
                    F.count(F.when(F.col("company_size").isin(SIZE_LEVELS), 1)).alias("n_fit")
                    ).first()
-    n_sizes, n_fit = int(row["n_sizes"]), int(row["n_fit"])
+    return _domain_decision(int(row["n_sizes"]), int(row["n_fit"]), threshold)
+
+
+def size_domain_of_groups(groups: DataFrame, n: str = "n",
+                          threshold: float = SIZE_SHARE_THRESHOLD) -> dict:
+    """:func:`size_domain` from kept rows already counted per raw size label."""
+    size = F.col("company_size")
+    row = groups.agg(F.sum(F.when(size.isNotNull(), F.col(n))).alias("n_sizes"),
+                     F.sum(F.when(size.isin(SIZE_LEVELS), F.col(n))).alias("n_fit")).first()
+    return _domain_decision(int(row["n_sizes"] or 0), int(row["n_fit"] or 0), threshold)
+
+
+def _domain_decision(n_sizes: int, n_fit: int, threshold: float) -> dict:
     share = n_fit / n_sizes if n_sizes else None
     return {"n_sizes": n_sizes, "n_fit": n_fit, "share_fit": share,
             "domain_applied": share is not None and share > threshold}
 
 
+def settled_size(domain_applied: bool) -> Column:
+    """The company size after the domain decision (labels outside S, M, L
+    become null when the domain applies)."""
+    size = F.col("company_size")
+    return F.when(size.isin(SIZE_LEVELS), size) if domain_applied else size
+
+
 def settle_observations(typed: DataFrame, domain_applied: bool) -> DataFrame:
     """Drop invalid salaries, apply the size domain, add the log salary."""
-    size = F.col("company_size")
-    if domain_applied:
-        size = F.when(size.isin(SIZE_LEVELS), size)
+    size = settled_size(domain_applied)
     other = [c for c in typed.columns if c not in OBSERVATION_COLUMNS]
     return (typed.where(F.col("salary_in_usd") > 0)
                  .select(*other, "country", "salary_in_usd", "remote_status",

@@ -90,7 +90,7 @@ def write_interaction_tables(spark: SparkSession, study: inter.Study, out_dir: s
         write_report(df, path, **kw)
         written.append((name, path, df))
 
-    stats = inter.cell_stats(study.observations)
+    stats = inter.group_cell_stats(study.factor_groups())
     put("interaction_group_stats", stats, order_by=["experience_level", "remote_status"], decimals=2)
     model, cells = inter.fit_study(study)
     coef = coefficients(spark, model)
