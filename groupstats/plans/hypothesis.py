@@ -140,7 +140,11 @@ def bracket_size_chisq(spark: SparkSession, data_dir: str) -> DataFrame:
 def size_bracket_chisq_by_country(spark: SparkSession, data_dir: str,
                                   min_cell: int = 5) -> DataFrame:
     """Per residence chi-square of global bracket x size, where dense enough."""
-    raw = _raw(spark, data_dir).where(F.col("employee_residence").isNotNull())
+    return bracket_chisq_by_country(_raw(spark, data_dir), min_cell)
+
+
+def bracket_chisq_by_country(raw: DataFrame, min_cell: int = 5) -> DataFrame:
+    raw = raw.where(F.col("employee_residence").isNotNull())
     cells = bracket_size_cells(raw, ["employee_residence"])
     res = chi_square(cells, "salary_bracket", "company_size", ["employee_residence"])
     return (res.where((F.col("r") >= 2) & (F.col("c") >= 2) & (F.col("min_cell") >= min_cell))
@@ -154,7 +158,11 @@ def residence_anova(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remote_onsite_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of same-country on-site and remote salaries."""
-    rows = (same_country(_raw(spark, data_dir))
+    return onsite_box(_raw(spark, data_dir))
+
+
+def onsite_box(raw: DataFrame) -> DataFrame:
+    rows = (same_country(raw)
             .withColumn("arm", label_arms(F.col("ratio"), REMOTE_ARM, ONSITE_ARM))
             .where(F.col("arm").isNotNull() & F.col("salary").isNotNull()))
     stats = box_summary(rows, "arm", "salary")
@@ -167,7 +175,11 @@ def remote_onsite_box(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_mean_ci_top10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Mean salary and a normal 95% error bar for the most frequent residences."""
-    stats = mean_interval_normal(_raw(spark, data_dir), "employee_residence", "salary")
+    return mean_ci_top(_raw(spark, data_dir), k)
+
+
+def mean_ci_top(raw: DataFrame, k: int = 10) -> DataFrame:
+    stats = mean_interval_normal(raw, "employee_residence", "salary")
     top = top_k(stats, "employee_residence", "n", k, rank="_rank")
     return top.select("employee_residence", "n", "mean_salary", "sd_salary", "half_width",
                       order_number([F.col("mean_salary").desc_nulls_last(),
@@ -176,15 +188,23 @@ def country_mean_ci_top10(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 def country_vs_rest_welch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each residence against all other rows, with BH control."""
-    out = one_vs_rest(_raw(spark, data_dir), "salary", "employee_residence")
+    return vs_rest(_raw(spark, data_dir))
+
+
+def vs_rest(raw: DataFrame) -> DataFrame:
+    out = one_vs_rest(raw, "salary", "employee_residence")
     return out.select(F.col("employee_residence").alias("country"), "n_country", "n_rest",
                       "mean_country", "mean_rest", "diff", *WELCH_COLUMNS)
 
 
 def tukey_country_pairs(spark: SparkSession, data_dir: str, min_per_group: int = 20) -> DataFrame:
     """Tukey-Kramer pairs of residences with at least ``min_per_group`` rows."""
-    parallelism = spark.sparkContext.defaultParallelism
-    return tukey_hsd(_raw(spark, data_dir), "salary", "employee_residence",
+    return country_pairs(_raw(spark, data_dir), min_per_group)
+
+
+def country_pairs(raw: DataFrame, min_per_group: int = 20) -> DataFrame:
+    parallelism = raw.sparkSession.sparkContext.defaultParallelism
+    return tukey_hsd(raw, "salary", "employee_residence",
                      min_per_group=min_per_group, parallelism=max(parallelism, 1))
 
 
@@ -197,7 +217,11 @@ def remote_penalty(raw: DataFrame, strata: list[str]) -> DataFrame:
 
 def remote_penalty_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within each residence, remote (100) against on-site (0), with BH."""
-    out = remote_penalty(_raw(spark, data_dir), ["employee_residence"])
+    return penalty_by_country(_raw(spark, data_dir))
+
+
+def penalty_by_country(raw: DataFrame) -> DataFrame:
+    out = remote_penalty(raw, ["employee_residence"])
     return out.withColumnRenamed("employee_residence", "country")
 
 

@@ -37,9 +37,18 @@ def _manifest(spark: SparkSession, written: list[tuple[str, str, DataFrame]]) ->
 
 
 def write_hypothesis_tables(spark: SparkSession, data_dir: str, out_dir: str) -> list:
-    """Run the hypothesis study on the uncleaned table and write its tables."""
-    raw = hyp._raw(spark, data_dir)
-    written = []
+    """Run the hypothesis study on the uncleaned table and write its tables.
+
+    The uncleaned rows are parsed once and written as ``raw_study_rows``
+    (Parquet) in the output folder; every test then reads that table, so
+    the raw text is not parsed again for each test, each test reads only
+    its own columns, and a lost executor re-reads the file instead of
+    recomputing the parse.
+    """
+    raw_path = f"{out_dir}/raw_study_rows"
+    hyp._raw(spark, data_dir).write.mode("overwrite").parquet(raw_path)
+    raw = spark.read.parquet(raw_path)
+    written = [("raw_study_rows", raw_path, raw)]
 
     def put(name, df, **kw):
         path = f"{out_dir}/{name}.csv"
@@ -59,18 +68,18 @@ def write_hypothesis_tables(spark: SparkSession, data_dir: str, out_dir: str) ->
         .select("n", "chi2", "dof", "p_value"))
     put("anova_table", hyp.one_way_anova(raw, "salary", "employee_residence")
         .withColumnsRenamed({"f_value": "F", "p_value": "PR(>F)"}))
-    put("remote_onsite_box", hyp.remote_onsite_box(spark, data_dir))
-    put("country_mean_ci_top10", hyp.country_mean_ci_top10(spark, data_dir),
+    put("remote_onsite_box", hyp.onsite_box(raw))
+    put("country_mean_ci_top10", hyp.mean_ci_top(raw),
         order_by=["display_order"])
-    vs_rest = hyp.country_vs_rest_welch(spark, data_dir).withColumnsRenamed(
+    vs_rest = hyp.vs_rest(raw).withColumnsRenamed(
         {"n_rest": "n_row", "mean_rest": "mean_ROW", "diff": "diff_country_minus_ROW", **TEST_HEADERS})
     put("country_vs_row_welch", vs_rest, order_by=["p_value_raw", "country"])
-    put("tukey_country_pairs", hyp.tukey_country_pairs(spark, data_dir)
+    put("tukey_country_pairs", hyp.country_pairs(raw)
         .withColumnRenamed("p_adj", "p-adj"), order_by=["group1", "group2"])
-    penalty = hyp.remote_penalty_by_country(spark, data_dir).withColumnsRenamed(
+    penalty = hyp.penalty_by_country(raw).withColumnsRenamed(
         {"diff": "diff_remote_minus_onsite", **TEST_HEADERS})
     put("remote_penalty_by_country", penalty, order_by=["p_value_raw", "country"])
-    put("country_company_size_chisq", hyp.size_bracket_chisq_by_country(spark, data_dir)
+    put("country_company_size_chisq", hyp.bracket_chisq_by_country(raw)
         .select("country", "chi2", "p_value"), order_by=["p_value", "country"])
     return written
 
