@@ -21,6 +21,7 @@ from groupstats.operators.regression import (Design, FittedModel, coefficients,
                                              wald_interactions, Z_975)
 from groupstats.plans.prepare import (settle_observations, settled_size, size_domain_of_groups,
                                       typed_roles)
+from groupstats.session import cut_lineage
 from groupstats.sources.tables import read_survey
 
 FACTORS = ["remote_status", "experience_level", "country", "company_size"]
@@ -43,9 +44,11 @@ def factor_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
 class Study:
     """Prepared survey rows and what the regression needs from them.
 
-    ``groups`` is the cached :func:`factor_groups` table of the observations
-    (made on first use when not given); cell statistics, the size domain,
-    the fit and the composition weights are all read from it.
+    ``groups`` is the :func:`factor_groups` table of the observations (made
+    on first use when not given), checkpointed to the shared folder so a
+    lost executor re-reads it instead of rescanning the rows; cell
+    statistics, the size domain, the fit and the composition weights are
+    all read from it.
     """
     observations: DataFrame
     size_levels: list[str] | None
@@ -57,7 +60,7 @@ class Study:
 
     def factor_groups(self) -> DataFrame:
         if self.groups is None:
-            self.groups = factor_groups(self.observations, FACTORS).persist()
+            self.groups = cut_lineage(factor_groups(self.observations, FACTORS))
         return self.groups
 
 
@@ -75,7 +78,7 @@ def load_study(spark: SparkSession, data_dir: str, extra: list[str] | None = Non
                         passthrough=["response_id", "revision"] + list(extra or []) + group_by)
     kept = (typed.where(F.col("salary_in_usd") > 0)
                  .withColumn("log_salary", F.log(F.col("salary_in_usd"))))
-    raw_groups = factor_groups(kept, FACTORS + group_by).persist()
+    raw_groups = cut_lineage(factor_groups(kept, FACTORS + group_by))
     domain = size_domain_of_groups(raw_groups)
     applied = domain["domain_applied"]
     obs = settle_observations(typed, applied)

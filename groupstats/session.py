@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Settings every job of the library benefits from: adaptive execution with
 # partition coalescing and skew-join splitting, UTC as the session clock.
 RECOMMENDED_CONF = {
@@ -61,11 +65,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{shared_folder(spark)}/groupstats/rdd")
 
 
+def has_shared_folder(spark: SparkSession) -> bool:
+    try:
+        shared_folder(spark)
+    except RuntimeError:
+        return False
+    return True
+
+
 def cut_lineage(df):
     """Materialise ``df`` reliably in the shared folder and cut its lineage.
 
     Used where a small aggregated table feeds several later stages; a lost
     executor then re-reads the checkpoint instead of recomputing the scan.
+    Without a shared folder the table is only persisted (memory and disk),
+    which keeps the answer but not the cut, and a warning says so.
     """
-    ensure_checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
+    if not has_shared_folder(spark):
+        log.warning("spark.checkpoint.dir is not set; persisting instead of checkpointing")
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(spark)
     return df.checkpoint(eager=True)
