@@ -3,11 +3,14 @@ false-discovery control over reported families of tests."""
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groupstats.operators.fdr import bh_adjust_distributed
 from groupstats.operators.moments import moment_aggs
+from groupstats.operators.ranks import exact_quantiles
 from groupstats.operators.welch import welch_columns
 from groupstats.plans.prepare import combined_observations, prepare_observations
 from groupstats.sources.tables import read_pvalues
@@ -96,3 +99,41 @@ def approx_quartiles(obs: DataFrame, by: str, rank_error: float = 0.01) -> DataF
 def approx_country_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quartiles(prepare_observations(spark, data_dir), "country")
 
+
+
+# Default caps of the winsorized moments: the exact 1st and 99th percentiles.
+WINSOR_LOW, WINSOR_HIGH = Fraction(1, 100), Fraction(99, 100)
+
+
+def winsorized_moments(rows: DataFrame, value: str, group: str,
+                       low: Fraction = WINSOR_LOW, high: Fraction = WINSOR_HIGH) -> DataFrame:
+    """Per group: moments of ``value`` as is and after capping it at the
+    group's exact ``low`` and ``high`` quantiles (linear interpolation).
+
+    The caps come from the distinct-value positions, so no group is sorted
+    by one task; they are joined back on the group key (one row per group:
+    adaptive execution broadcasts it when small and splits a hot group's
+    rows otherwise), and both sets of moments are one aggregation.
+    """
+    v = F.col(value)
+    kept = rows.where(F.col(group).isNotNull() & v.isNotNull() & ~F.isnan(v)).select(group, value)
+    caps = exact_quantiles(kept, value, {"cap_low": low, "cap_high": high}, [group])
+    capped = F.least(F.greatest(v, F.col("cap_low")), F.col("cap_high"))
+    return (kept.join(caps.select(group, "cap_low", "cap_high"), on=group, how="inner")
+                .groupBy(group)
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.first("cap_low").alias("cap_low"), F.first("cap_high").alias("cap_high"),
+                     F.count(F.when(v < F.col("cap_low"), 1)).alias("n_capped_low"),
+                     F.count(F.when(v > F.col("cap_high"), 1)).alias("n_capped_high"),
+                     F.avg(v).alias("mean_raw"), F.avg(capped).alias("mean_winsorized"),
+                     F.stddev_samp(v).alias("sd_raw"), F.stddev_samp(capped).alias("sd_winsorized")))
+
+
+def salary_winsorized_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary moments per country with the top and bottom 1% capped.
+
+    Set beside the raw moments, they show how much the extreme salaries
+    move each country's mean and spread, and so the country tests.
+    """
+    obs = prepare_observations(spark, data_dir)
+    return winsorized_moments(obs, "salary_in_usd", "country")

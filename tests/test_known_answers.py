@@ -13,6 +13,7 @@ from groupstats.operators.fdr import bh_adjust, bh_adjust_distributed
 from groupstats.operators.group_tests import one_vs_rest, one_way_anova, stratified_welch, tukey_hsd
 from groupstats.operators.ranks import (TERTILES, bracket_column, bracket_rule, bucket_count,
                                         exact_quantiles, value_positions)
+from groupstats.plans.cohorts import winsorized_moments
 from groupstats.plans.hypothesis import two_arm_welch
 from groupstats.plans.interaction import cell_stats
 
@@ -255,3 +256,26 @@ def test_one_vs_rest_matches_direct_variance(spark):
         va, vb = np.var(vals, ddof=1), np.var(rest, ddof=1)
         t = (np.mean(vals) - np.mean(rest)) / math.sqrt(va / len(vals) + vb / len(rest))
         assert res[g]["t_stat"] == pytest.approx(t, rel=1e-9)
+
+
+def test_winsorized_moments_match_numpy(spark):
+    rng = random.Random(3)
+    rows = [("hot", float(rng.choice([50_000, 60_000, rng.randint(1, 900_000)]))) for _ in range(1500)]
+    rows += [("small", float(v)) for v in (10, 10, 20, 1_000_000)]
+    rows += [("one", 7.0), ("small", None), ("small", float("nan")), (None, 5.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(3)
+    got = {r["g"]: r for r in winsorized_moments(df, "v", "g").collect()}
+    assert set(got) == {"hot", "small", "one"}
+    for g, r in got.items():
+        x = np.array([v for k, v in rows if k == g and v is not None and not math.isnan(v)])
+        lo, hi = np.quantile(x, [0.01, 0.99])
+        w = np.clip(x, lo, hi)
+        assert r["n"] == len(x)
+        assert r["cap_low"] == pytest.approx(lo, rel=1e-12) and r["cap_high"] == pytest.approx(hi, rel=1e-12)
+        assert r["n_capped_low"] == int((x < lo).sum()) and r["n_capped_high"] == int((x > hi).sum())
+        assert r["mean_raw"] == pytest.approx(x.mean(), rel=1e-12)
+        assert r["mean_winsorized"] == pytest.approx(w.mean(), rel=1e-12)
+        if len(x) > 1:
+            assert r["sd_winsorized"] == pytest.approx(w.std(ddof=1), rel=1e-9)
+        else:
+            assert r["sd_raw"] is None and r["sd_winsorized"] is None
