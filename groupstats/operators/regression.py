@@ -147,13 +147,6 @@ def _pairs(df: DataFrame, weight: Column, by: list[str] | None = None) -> DataFr
               .select(*by, "_w", "i", F.explode("_active").alias("j")))
 
 
-def _collect_matrix(df: DataFrame, p: int) -> np.ndarray:
-    mat = np.zeros((p, p))
-    for r in df.groupBy("i", "j").agg(F.sum("_w").alias("v")).collect():
-        mat[r["i"], r["j"]] = r["v"]
-    return mat
-
-
 def _collect_matrices(df: DataFrame, by: str, sizes: dict) -> dict:
     """Per stratum p x p sums of ``_w`` over (i, j); one aggregation for all."""
     mats = {s: np.zeros((p, p)) for s, p in sizes.items()}
