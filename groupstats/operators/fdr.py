@@ -61,7 +61,7 @@ def bh_adjust(df: DataFrame, p: str, by: list[str] | None = None,
 
 def bh_adjust_distributed(df: DataFrame, p: str, by: list[str] | None = None,
                           alpha: float = 0.05, adjusted: str = "p_adj",
-                          reject: str = "reject") -> DataFrame:
+                          reject: str = "reject", buckets: int | None = None) -> DataFrame:
     """Benjamini-Hochberg for families of any size, one of which may hold
     most of the rows.
 
@@ -75,7 +75,7 @@ def bh_adjust_distributed(df: DataFrame, p: str, by: list[str] | None = None,
     by = list(by or [])
     pc = F.col(p)
     valid = df.where(valid_p(pc)).select(*by, p)
-    pos = value_positions(valid, p, by, keep_bucket=True)
+    pos = value_positions(valid, p, by, buckets=buckets, keep_bucket=True)
     pos = pos.withColumn("_q", pc * F.col("n") / (F.col("before") + F.col("c")))
     fam = Window.partitionBy(*by) if by else Window.partitionBy()
     later = (pos.groupBy(*by, "_b").agg(F.min("_q").alias("_bq"))

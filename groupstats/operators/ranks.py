@@ -22,17 +22,17 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Value buckets per group: at least MIN_BUCKETS, more when there are many
-# distinct values, so that one bucket of the largest group holds about
-# VALUES_PER_BUCKET distinct values for the window that runs inside it.
-MIN_BUCKETS = 64
+# Value buckets: one bucket of the largest group holds at most about
+# VALUES_PER_BUCKET distinct values for the window that runs inside it. Up
+# to that many distinct values in all, one bucket is enough and no split
+# points are computed.
 MAX_BUCKETS = 8192
 VALUES_PER_BUCKET = 1_000_000
 
 
 def bucket_count(n_distinct: int) -> int:
     """Buckets for a counts table of ``n_distinct`` (group, value) rows."""
-    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, -(-n_distinct // VALUES_PER_BUCKET))))
+    return int(min(MAX_BUCKETS, max(1, -(-n_distinct // VALUES_PER_BUCKET))))
 
 
 def with_value_bucket(df: DataFrame, value: str, splits: list[float],
@@ -65,11 +65,14 @@ def value_positions(df: DataFrame, value: str, by: list[str] | None = None,
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     if buckets is None:
         buckets = bucket_count(counts.count())
-    probs = [i / buckets for i in range(1, buckets)]
-    error = min(0.001, 0.25 / buckets)
-    splits = sorted(set(x for x in counts.approxQuantile(value, probs, error)
-                        if x is not None and math.isfinite(x)))
-    counts = with_value_bucket(counts, value, splits)
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        error = min(0.001, 0.25 / buckets)
+        splits = sorted(set(x for x in counts.approxQuantile(value, probs, error)
+                            if x is not None and math.isfinite(x)))
+        counts = with_value_bucket(counts, value, splits)
+    else:
+        counts = counts.withColumn("_b", F.lit(0))
     group = Window.partitionBy(*by) if by else Window.partitionBy()
     totals = (counts.groupBy(*by, "_b").agg(F.sum("c").alias("_bc"))
                     .withColumn("_off", F.coalesce(

@@ -153,15 +153,16 @@ def test_bh_distributed_matches_window_form(spark):
              ("hot", "bad-high", 1.5), ("f4", "only-bad", -0.2)]
     df = spark.createDataFrame(rows, "fam string, test string, p double")
     want = {r["test"]: r for r in bh_adjust(df, "p", by=["fam"]).collect()}
-    got = {r["test"]: r for r in bh_adjust_distributed(df, "p", by=["fam"]).collect()}
-    assert set(got) == set(want) and len(got) == len(rows)
-    for t, w in want.items():
-        g = got[t]
-        if w["p_adj"] is None:
-            assert g["p_adj"] is None and g["reject"] is None
-        else:
-            assert g["p_adj"] == pytest.approx(w["p_adj"], rel=1e-12, abs=1e-15)
-            assert g["reject"] == w["reject"]
+    for buckets in (None, 12):
+        got = {r["test"]: r for r in bh_adjust_distributed(df, "p", by=["fam"], buckets=buckets).collect()}
+        assert set(got) == set(want) and len(got) == len(rows)
+        for t, w in want.items():
+            g = got[t]
+            if w["p_adj"] is None:
+                assert g["p_adj"] is None and g["reject"] is None
+            else:
+                assert g["p_adj"] == pytest.approx(w["p_adj"], rel=1e-12, abs=1e-15)
+                assert g["reject"] == w["reject"]
 
 
 def test_bh_distributed_whole_table(spark):
@@ -219,7 +220,7 @@ def test_positions_match_brute_force_with_infinities_and_groups(spark):
 
 
 def test_bucket_count_grows_with_distinct_values():
-    assert bucket_count(0) == 64 and bucket_count(10_000_000) == 64
+    assert bucket_count(0) == 1 and bucket_count(1_000_000) == 1 and bucket_count(1_000_001) == 2
     assert bucket_count(200_000_000) == 200 and bucket_count(10 ** 12) == 8192
 
 
