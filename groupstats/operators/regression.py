@@ -38,7 +38,8 @@ Z_975 = 1.959963984540054
 
 @dataclass
 class Design:
-    """Terms of the model y ~ C(a) * C(b) + C(c) + C(d) with treatment coding.
+    """Terms of the model y ~ C(a) * C(b) + C(c) + C(d) with treatment coding
+    (with ``interact`` false: y ~ C(a) + C(b) + ..., main effects only).
 
     ``factors`` lists (column, levels) for the two interacting factors first,
     then the additive ones; the first level of each is the base. Terms are
@@ -49,6 +50,7 @@ class Design:
     names: list[str] = field(default_factory=list)
     offsets: list[int] = field(default_factory=list)
     inter_offset: int = 0
+    interact: bool = True
 
     def __post_init__(self):
         names, offsets = ["Intercept"], []
@@ -56,10 +58,11 @@ class Design:
             offsets.append(len(names))
             names += [f"C({colname})[T.{lv}]" for lv in levels[1:]]
         self.inter_offset = len(names)
-        (ca, la), (cb, lb) = self.factors[0], self.factors[1]
-        for vb in lb[1:]:
-            for va in la[1:]:
-                names.append(f"C({ca})[T.{va}]:C({cb})[T.{vb}]")
+        if self.interact:
+            (ca, la), (cb, lb) = self.factors[0], self.factors[1]
+            for vb in lb[1:]:
+                for va in la[1:]:
+                    names.append(f"C({ca})[T.{va}]:C({cb})[T.{vb}]")
         self.names = names
         self.offsets = offsets
         if len(names) > MAX_TERMS:
@@ -91,6 +94,8 @@ class Design:
     def active(self) -> Column:
         """Array of term indexes that are 1 for a row of the factor columns."""
         parts = [F.lit(0)] + [self._level_index(k) for k in range(len(self.factors))]
+        if not self.interact:
+            return F.filter(F.array(*[c.cast("int") for c in parts]), lambda x: x.isNotNull())
         (ca, la), (cb, lb) = self.factors[0], self.factors[1]
         pa = F.array_position(F.array(*[F.lit(x) for x in la]), F.col(ca))
         pb = F.array_position(F.array(*[F.lit(x) for x in lb]), F.col(cb))

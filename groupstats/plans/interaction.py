@@ -8,6 +8,7 @@ per level and status, averaged over the observed country and size mix.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -307,3 +308,64 @@ def remote_experience_ols_by_year(spark: SparkSession, data_dir: str) -> DataFra
                 out.append((int(year), term, coef, se, z, p))
     return spark.createDataFrame(out, "work_year int, term string, coef double, se double, "
                                       "z_value double, p_value double")
+
+
+REMOTE_TERM = "C(remote_status)[T.Remote]"
+PENALTY_SCHEMA = ("country string, n long, n_remote long, n_onsite long, raw_log_gap double, "
+                  "adj_log_gap double, se double, z_value double, p_value double, "
+                  "adj_pct_gap double")
+
+
+def _observed(levels: list[str], seen) -> list[str]:
+    return [lv for lv in levels if lv in set(seen)]
+
+
+def country_remote_penalty(study: Study) -> DataFrame:
+    """Per country: remote against on-site log salary, raw and adjusted.
+
+    Within each country with both remote and on-site rows, log salary is
+    fitted on remote status, experience level and company size (main
+    effects, levels seen in that country, on-site and the lowest seen
+    level as bases) with HC3 errors. ``adj_log_gap`` is the Remote
+    coefficient, ``adj_pct_gap`` = exp(coef) - 1, and ``raw_log_gap`` the
+    plain difference of mean log salaries. All countries are fitted by one
+    set of aggregations over the cached cells, each with its own design.
+    """
+    cells = study_cells(study)
+    spark = cells.sparkSession
+    status = F.col("remote_status")
+    levels = (cells.groupBy("country")
+                   .agg(F.sum("n").alias("n"),
+                        F.coalesce(F.sum(F.when(status == "Remote", F.col("n"))), F.lit(0)).alias("n_remote"),
+                        F.coalesce(F.sum(F.when(status == "On-site", F.col("n"))), F.lit(0)).alias("n_onsite"),
+                        F.sum(F.when(status == "Remote", F.col("n") * F.col("m"))).alias("s_remote"),
+                        F.sum(F.when(status == "On-site", F.col("n") * F.col("m"))).alias("s_onsite"),
+                        F.collect_set("remote_status").alias("statuses"),
+                        F.collect_set("experience_level").alias("levels"),
+                        F.array_sort(F.collect_set("company_size")).alias("sizes"))
+                   .where((F.col("n_remote") > 0) & (F.col("n_onsite") > 0))
+                   .collect())
+    designs, info = {}, {}
+    for r in levels:
+        sizes = _observed(study.size_levels, r["sizes"]) if study.size_levels else list(r["sizes"])
+        designs[r["country"]] = Design(
+            [("remote_status", _observed(REMOTE_LEVELS, r["statuses"])),
+             ("experience_level", _observed(EXPERIENCE_LEVELS, r["levels"])),
+             ("company_size", sizes)], interact=False)
+        info[r["country"]] = r
+    models = fit_cells_by(cells, designs, "country") if designs else {}
+    out = []
+    for country in sorted(models):
+        r, model = info[country], models[country]
+        pos = model.design.names.index(REMOTE_TERM)
+        _, _, coef, se, z, p = model.coefficient_rows()[pos]
+        raw = r["s_remote"] / r["n_remote"] - r["s_onsite"] / r["n_onsite"]
+        out.append((country, int(r["n"]), int(r["n_remote"]), int(r["n_onsite"]), float(raw),
+                    coef, se, z, p, float(math.expm1(coef))))
+    return spark.createDataFrame(out, PENALTY_SCHEMA)
+
+
+def remote_penalty_hc3_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The remote penalty per country inside the log-salary regression, with
+    HC3 errors, beside the unadjusted gap of mean log salaries."""
+    return country_remote_penalty(load_study(spark, data_dir))

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from groupstats.operators.regression import Design, cell_moments, fit_cells, fit_cells_by
 
@@ -91,3 +92,38 @@ def test_strata_fit_together_match_separate_fits(spark):
         assert together[year].cov == pytest.approx(alone.cov, abs=1e-12)
         assert together[year].rank == alone.rank
         assert together[year].n_obs == sum(1 for r in rows if r[0] == year)
+
+
+def test_country_remote_penalty_matches_row_fits(spark):
+    import math
+
+    from groupstats.plans.interaction import Study, country_remote_penalty
+
+    rng = np.random.default_rng(9)
+    sizes = ["S", "M", "L"]
+    rows = []
+    for country, n in (("AA", 400), ("BB", 250), ("CC", 60)):
+        for r in make_rows(rng, n, [country], sizes, drop_cell=("Entry", "Hybrid")):
+            if country == "BB" and r[1] == "Executive":
+                continue
+            rows.append(r)
+    rows += [("On-site", "Mid", "DD", "S", 11.0), ("Hybrid", "Mid", "DD", "M", 11.2)]
+    df = spark.createDataFrame(rows, "remote_status string, experience_level string, "
+                                     "country string, company_size string, log_salary double")
+    obs = df.withColumn("salary_in_usd", F.exp("log_salary"))
+    got = {r["country"]: r for r in country_remote_penalty(Study(obs, sizes)).collect()}
+    assert set(got) == {"AA", "BB", "CC"}
+    for country, r in got.items():
+        mine = [x for x in rows if x[2] == country]
+        def seen(i, levels):
+            return [lv for lv in levels if lv in {x[i] for x in mine}]
+        design = Design([("remote_status", seen(0, STATUS)), ("experience_level", seen(1, LEVELS)),
+                         ("company_size", seen(3, sizes))], interact=False)
+        beta, V = numpy_fit(mine, design)
+        k = design.names.index("C(remote_status)[T.Remote]")
+        assert r["adj_log_gap"] == pytest.approx(beta[k], abs=1e-9)
+        assert r["se"] == pytest.approx(math.sqrt(V[k, k]), rel=1e-7)
+        remote = [x[4] for x in mine if x[0] == "Remote"]
+        onsite = [x[4] for x in mine if x[0] == "On-site"]
+        assert r["raw_log_gap"] == pytest.approx(np.mean(remote) - np.mean(onsite), rel=1e-12)
+        assert r["n"] == len(mine) and r["n_remote"] == len(remote)
