@@ -214,13 +214,38 @@ def linear_form(beta: np.ndarray) -> Column:
     return F.aggregate("_active", F.lit(0.0), lambda acc, i: acc + F.element_at(arr, i + 1))
 
 
-def _by_stratum(by: str, values: dict, make) -> Column:
-    """One expression choosing ``make(value)`` by the row's stratum."""
-    out = None
-    for s, v in values.items():
-        out = (F.when(F.col(by) == F.lit(s), make(v)) if out is None
-               else out.when(F.col(by) == F.lit(s), make(v)))
-    return out
+def _with_active_by(cells: DataFrame, by: str, by_type: str, designs: dict) -> DataFrame:
+    """Add each cell's active term indexes under its stratum's design.
+
+    A small table (stratum, level, term index, 1-based level position) per
+    factor is joined on the stratum and the factor value, and the
+    interaction index is formed from the two positions, so the plan does
+    not grow with the number of strata.
+    """
+    spark = cells.sparkSession
+    first = next(iter(designs.values()))
+    out = cells
+    for k, (colname, _) in enumerate(first.factors):
+        rows = []
+        for st, design in designs.items():
+            levels = design.factors[k][1]
+            start = design.offsets[k]
+            rows += [(st, lv, (start + i - 1) if i > 0 else None, i + 1)
+                     for i, lv in enumerate(levels)]
+        table = spark.createDataFrame(rows, f"{by} {by_type}, {colname} string, _t{k} int, _p{k} int")
+        out = out.join(_small(table, len(rows)), on=[by, colname], how="left")
+    parts = [F.lit(0)] + [F.col(f"_t{k}") for k in range(len(first.factors))]
+    helper = [f"_t{k}" for k in range(len(first.factors))] + [f"_p{k}" for k in range(len(first.factors))]
+    if first.interact:
+        rows = [(st, d.inter_offset, len(d.factors[0][1]) - 1) for st, d in designs.items()]
+        shape = spark.createDataFrame(rows, f"{by} {by_type}, _io int, _wa int")
+        out = out.join(_small(shape, len(rows)), on=[by], how="left")
+        pa, pb = F.col("_p0"), F.col("_p1")
+        parts.append(F.when((pa > 1) & (pb > 1),
+                            F.col("_io") + (pb - 2) * F.col("_wa") + (pa - 2)))
+        helper += ["_io", "_wa"]
+    active = F.filter(F.array(*[c.cast("int") for c in parts]), lambda x: x.isNotNull())
+    return out.withColumn("_active", active).drop(*helper)
 
 
 def fit_cells_by(cells: DataFrame, designs: dict, by: str,
@@ -228,18 +253,18 @@ def fit_cells_by(cells: DataFrame, designs: dict, by: str,
     """Fit one model per stratum of ``by`` (a column of ``cells``), each with
     its own design, in a single pass of aggregations over all strata.
 
-    ``designs`` maps each stratum value to its :class:`Design`. The active
-    term indexes are chosen per stratum inside one expression, the p x p
-    sums are gathered per (stratum, i, j), and leverages join a lookup
-    keyed by stratum. Returns stratum value -> :class:`FittedModel`.
+    ``designs`` maps each stratum value to its :class:`Design` (all with the
+    same factor columns). Term indexes and coefficients come from small
+    lookup tables keyed by stratum, the p x p sums are gathered per
+    (stratum, i, j), and leverages join a lookup keyed by stratum. Returns
+    stratum value -> :class:`FittedModel`.
     """
     spark = cells.sparkSession
     keys = next(iter(designs.values())).keys()
     by_type = cells.schema[by].dataType.simpleString()
     sizes = {s: d.p for s, d in designs.items()}
-    cells = (cells.where(F.col(by).isin(list(designs)))
-                  .withColumn("_active", _by_stratum(by, designs, lambda d: d.active()))
-                  .persist())
+    cells = _with_active_by(cells.where(F.col(by).isin(list(designs))), by, by_type,
+                            designs).persist()
     xtx = _collect_matrices(_pairs(cells, F.col("n").cast("double"), [by]), by, sizes)
     xty = {s: np.zeros(p) for s, p in sizes.items()}
     for r in (cells.select(by, (F.col("n") * F.col("m")).alias("_w"),
@@ -250,11 +275,14 @@ def fit_cells_by(cells: DataFrame, designs: dict, by: str,
     rank = {s: int(np.linalg.matrix_rank(xtx[s], hermitian=True)) for s in designs}
     coef = {s: bread[s] @ xty[s] for s in designs}
     lev = quadratic_form(cells, [by] + keys, _pair_lookup_by(spark, by, by_type, designs, bread))
-    arrays = _by_stratum(by, coef, lambda b: F.array(*[F.lit(float(x)) for x in b]))
+    coef_rows = [(s, i, float(b)) for s, beta in coef.items() for i, b in enumerate(beta)]
+    coef_table = _small(spark.createDataFrame(coef_rows, f"{by} {by_type}, i int, _c double"),
+                        len(coef_rows))
+    fit = (cells.select(by, *keys, F.explode("_active").alias("i"))
+                .join(coef_table, on=[by, "i"], how="inner")
+                .groupBy(by, *keys).agg(F.sum("_c").alias("_fit")))
     scored = (cells.join(lev, on=[by] + keys, how="left")
-                   .withColumn("_coef", arrays)
-                   .withColumn("_fit", F.aggregate("_active", F.lit(0.0),
-                                                   lambda acc, i: acc + F.element_at(F.col("_coef"), i + 1)))
+                   .join(fit, on=[by] + keys, how="left")
                    .withColumn("_h", F.coalesce(F.col("_quad"), F.lit(0.0))))
     one = F.abs(F.lit(1.0) - F.col("_h")) < tol
     resid2 = F.col("ss") + F.col("n") * (F.col("m") - F.col("_fit")) ** 2
