@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from groupstats.functions.distributions import t_quantile
 from groupstats.functions.text import EXPERIENCE_LEVELS, REMOTE_LEVELS, SIZE_LEVELS
 from groupstats.operators.describe import pivot_levels
+from groupstats.operators.fdr import bh_adjust
 from groupstats.operators.regression import (Design, FittedModel, coefficients,
                                              fit_cells, fit_cells_by, predict, term_activity,
                                              wald_interactions, Z_975)
@@ -328,7 +329,8 @@ def country_remote_penalty(study: Study) -> DataFrame:
     effects, levels seen in that country, on-site and the lowest seen
     level as bases) with HC3 errors. ``adj_log_gap`` is the Remote
     coefficient, ``adj_pct_gap`` = exp(coef) - 1, and ``raw_log_gap`` the
-    plain difference of mean log salaries. All countries are fitted by one
+    plain difference of mean log salaries; the countries form one
+    Benjamini-Hochberg family (``p_value_fdr_bh``, ``reject`` at 0.05). All countries are fitted by one
     set of aggregations over the cached cells, each with its own design.
     """
     cells = study_cells(study)
@@ -362,7 +364,8 @@ def country_remote_penalty(study: Study) -> DataFrame:
         raw = r["s_remote"] / r["n_remote"] - r["s_onsite"] / r["n_onsite"]
         out.append((country, int(r["n"]), int(r["n_remote"]), int(r["n_onsite"]), float(raw),
                     coef, se, z, p, float(math.expm1(coef))))
-    return spark.createDataFrame(out, PENALTY_SCHEMA)
+    table = spark.createDataFrame(out, PENALTY_SCHEMA)
+    return bh_adjust(table, "p_value", adjusted="p_value_fdr_bh", reject="reject")
 
 
 def remote_penalty_hc3_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

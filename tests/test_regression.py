@@ -127,3 +127,9 @@ def test_country_remote_penalty_matches_row_fits(spark):
         onsite = [x[4] for x in mine if x[0] == "On-site"]
         assert r["raw_log_gap"] == pytest.approx(np.mean(remote) - np.mean(onsite), rel=1e-12)
         assert r["n"] == len(mine) and r["n_remote"] == len(remote)
+    ps = sorted((r["p_value"], c) for c, r in got.items())
+    k = len(ps)
+    adj = [min(1.0, min(ps[j][0] * k / (j + 1) for j in range(i, k))) for i in range(k)]
+    for (p, c), a in zip(ps, adj):
+        assert got[c]["p_value_fdr_bh"] == pytest.approx(a, rel=1e-12)
+        assert got[c]["reject"] == (a <= 0.05)
