@@ -3,12 +3,12 @@
 Every run of ``window`` consecutive words is an edge of a word-level De Bruijn
 graph. A repeated passage is a path of edges that occur at least twice. The
 graph is never built edge by edge: consecutive windows that share their
-smallest ``anchor_words``-word sequence (their anchor) form one path, and equal
+smallest-hashed ``anchor_words``-word sequence (their anchor) form one path, and equal
 windows always have equal anchors, so all copies of a window lie in paths with
 the same anchor. That gives three cases, settled by Spark aggregations and
 joins on the anchor:
 
-* an anchor that occurs once belongs to windows that occur once;
+* an anchor that occurs in one place belongs to windows that occur once;
 * paths that are equal from end to end are repeated as a whole (a nonbranching
   stretch of the graph, kept as one row however many windows it holds);
 * where different paths share an anchor the graph branches; only there are the
@@ -44,10 +44,14 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_paths(words: np.ndarray, row_words: np.ndarray, window: int, k: int):
-    """First and last window of each path, and its anchor's position, in word positions of the block."""
+    """First and last window of each path, its anchor's hash and whether that anchor recurs in it.
+
+    Positions count the words of the block. A path with a recurring anchor may
+    hold equal windows, as a text of one repeated word does.
+    """
     none = np.zeros(0, dtype=np.int64)
     if len(words) < window:
-        return none, none, none, None
+        return none, none, none, none, None
     spans = SpanHash(words)
     at = np.arange(len(words) - k + 1)
     order = (spans.of(at, at + k) >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64)
@@ -55,17 +59,22 @@ def find_paths(words: np.ndarray, row_words: np.ndarray, window: int, k: int):
     row_end = np.repeat(row_words[1:], np.diff(row_words))[:len(anchor)]
     whole = np.flatnonzero(np.arange(len(anchor)) + window <= row_end)
     if not len(whole):
-        return none, none, none, spans
+        return none, none, none, none, spans
     anchor = anchor[whole]
-    new = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
-    return whole[new], whole[np.r_[new[1:], len(whole)] - 1], anchor[new], spans
+    moved = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
+    value = spans.of(anchor[moved], anchor[moved] + k)
+    row = row_end[whole[moved]]
+    new = np.flatnonzero(np.r_[True, (value[1:] != value[:-1]) | (row[1:] != row[:-1])])
+    recurs = np.diff(np.r_[new, len(moved)]) > 1
+    first = moved[new]
+    return whole[first], whole[np.r_[first[1:], len(whole)] - 1], value[new], recurs, spans
 
 
 def _paths(window: int, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
-                first, last, anchor, spans = find_paths(block.hashes(), block.row_words, window, k)
+                first, last, anchor, recurs, spans = find_paths(block.hashes(), block.row_words, window, k)
                 if not len(first):
                     continue
                 row = np.searchsorted(block.row_words, first, side="right") - 1
@@ -74,9 +83,9 @@ def _paths(window: int, k: int):
                     [batch.column("key_id").take(take), batch.column("key_text").take(take),
                      pa.array((first - block.row_words[row]).astype(np.int32)),
                      pa.array((last - first + 1).astype(np.int32)),
-                     pa.array(spans.of(anchor, anchor + k).view(np.int64)),
-                     pa.array(spans.of(first, last + window).view(np.int64))],
-                    ["key_id", "key_text", "start", "windows", "anchor", "path"])
+                     pa.array(anchor.view(np.int64)), pa.array(spans.of(first, last + window).view(np.int64)),
+                     pa.array(recurs)],
+                    ["key_id", "key_text", "start", "windows", "anchor", "path", "recurs"])
     return run
 
 
@@ -164,11 +173,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     row = "key_id long, key_text long"
     paths = tables.written(
         texts.mapInArrow(_paths(window, anchor_words),
-                         f"{row}, start int, windows int, anchor long, path long"), "repeats")
-
-    shared = (paths.groupBy("anchor")
-              .agg(F.count(F.lit(1)).alias("n"), F.min("path").alias("low"), F.max("path").alias("high"))
-              .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("branches")))
+                         f"{row}, start int, windows int, anchor long, path long, recurs boolean"), "repeats")
+
+    # Written apart, so that the joins below can split an anchor or window that is very common.
+    shared = tables.written(
+        paths.groupBy("anchor")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("path").alias("low"), F.max("path").alias("high"),
+             F.max("recurs").alias("recurs"))
+        .where("n > 1 or recurs").select("anchor", F.expr("low != high or recurs").alias("branches")), "repeats")
     repeated = tables.written(paths.join(shared, "anchor"), "repeats")
     code = F.col("start").cast("long") * F.lit(_SHIFT) + F.col("windows")
     straight = repeated.where("not branches").select("key_id", "key_text", code.alias("cover"))
@@ -184,7 +196,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     one_text = texts.join(sources, ["key_id", "key_text"]).select("key_id", "key_text", "text", "paths")
     windows = tables.written(
         one_text.mapInArrow(_window_hashes(window), f"{row}, start long, lone boolean, hash long"), "repeats")
-    twice = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    twice = tables.written(
+        windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeats")
     single = (windows.where("lone").join(twice, "hash", "left_semi")
               .select("key_id", "key_text", (F.col("start") * F.lit(_SHIFT) + 1).alias("cover")))
 
