@@ -247,15 +247,12 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Of rows that are equal in id and text one stays; texts without words all stay.
     """
     groups = near_duplicate_groups(docs, id_col, text_col, similarity)
-    gone = groups.where("not keeps").select(F.col("key_id").alias("__id"), F.col("key_text").alias("__text")).distinct()
-    key = tables.row_key(F.col(id_col), F.col(text_col))
-    named = docs.withColumn("__id", key[0]).withColumn("__text", key[1])
-    kept = named.join(gone, ["__id", "__text"], "left_anti")
+    gone = groups.where("not keeps").select("key_id", "key_text").distinct()
+    kept = tables.keyed_rows(docs, id_col, text_col).join(gone, ["key_id", "key_text"], "left_anti")
     twice = (groups.where("keeps").groupBy("key_id", "key_text").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     if not twice.isEmpty():
-        repeated = twice.select(F.col("key_id").alias("__id"), F.col("key_text").alias("__text"))
-        once = kept.join(repeated, ["__id", "__text"], "left_semi")
-        empty = F.length(F.translate(F.coalesce(F.col(text_col), F.lit("")), tables.BLANKS, "")) == 0
-        kept = (kept.join(repeated, ["__id", "__text"], "left_anti").unionByName(once.where(empty))
-                .unionByName(once.where(~empty).dropDuplicates(["__id", "__text"])))
-    return kept.select(*(F.col(f"`{c}`") for c in docs.columns))
+        once = kept.join(twice, ["key_id", "key_text"], "left_semi")
+        empty = F.length(F.translate(F.coalesce(F.col("row")[text_col], F.lit("")), tables.BLANKS, "")) == 0
+        kept = (kept.join(twice, ["key_id", "key_text"], "left_anti").unionByName(once.where(empty))
+                .unionByName(once.where(~empty).dropDuplicates(["key_id", "key_text"])))
+    return kept.select("row.*")

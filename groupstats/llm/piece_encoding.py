@@ -27,7 +27,7 @@ from pyspark.sql import Column, functions as F
 MARK = "▁"     # stands for a blank in the vocabulary
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _CUT = re.compile(f" *[^\\W_²]+| *(?:[^\\w \n{MARK}]|[_²])+|\n|{MARK}| +")
-_KNOWN_WORDS = 500_000  # words a task remembers before it starts anew; results don't depend on it
+_KNOWN_WORDS = 250_000  # words a task remembers before it starts anew; results don't depend on it
 
 
 class PieceVocabulary:
@@ -73,7 +73,7 @@ class PieceVocabulary:
     def _fits(self, before: str, piece: str) -> bool:
         known = self.follows.get((before, piece))
         if known is None:
-            if len(self.follows) > 2_000_000:
+            if len(self.follows) > 500_000:
                 self.follows.clear()
             known = self.merged(before + piece) == ([before, piece] if before else [piece])
             self.follows[before, piece] = known

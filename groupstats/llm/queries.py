@@ -7,16 +7,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from groupstats.llm.decision_list import base_failed, learn_decision_list, with_statistics
+from groupstats.llm.decontamination import find_contained_items
 from groupstats.llm.embedding_classifier import train_text_classifier
+from groupstats.llm.html_text import extract_main_text
 from groupstats.llm.labels import in_fold, labelled_sample
 from groupstats.llm.near_dedup import near_duplicate_groups
 from groupstats.llm.piece_encoding import PieceVocabulary
 from groupstats.llm.substring_dedup import remove_repeats
 from groupstats.llm.tables import read
 from groupstats.llm.toxicity import train_toxicity_model
+from groupstats.llm.url_filter import judge_urls
 
 QUALITY_SAMPLE = 1000   # labelled texts of each class that a classifier is fitted to
 TOXICITY_SAMPLE = 2000
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
+             ("allow", "org", "/fr/")]
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +60,28 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = docs.withColumn("ids", vocabulary.encode(F.col("text")))
     return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"),
                           vocabulary.decode(F.col("ids")).eqNullSafe(F.col("text")).alias("round_trip"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the share of the item that they hold."""
+    return find_contained_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")).drop(
+        "key_id", "key_text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of each web page."""
+    return extract_main_text(read(spark, data_dir, "pages"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of each document and the verdict of rules learned from labelled ones."""
+    docs = read(spark, data_dir, "documents")
+    rules = learn_decision_list(labelled_sample(docs, read(spark, data_dir, "labels"), "quality", QUALITY_SAMPLE))
+    return (with_statistics(docs.select("doc_id", "text"))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    base_failed().alias("base_failed"), (~base_failed() & rules.keeps()).alias("kept")))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by rules on its URL and on its aliases."""
+    return judge_urls(read(spark, data_dir, "pages"), URL_RULES)

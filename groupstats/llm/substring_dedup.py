@@ -160,9 +160,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     unchanged. All copies of a passage go, the first one too, also when both
     copies lie in one text. Windows are judged on the input texts.
 
-    Returns one row for each input row: the id, the columns named in ``keep``,
-    ``n_words``, ``n_removed``, ``kept_sha256`` and ``kept_text`` (the kept
-    words joined by one blank). A null or empty text has no words and gives an
+    Returns one row for each input row: the id, ``n_words``, ``n_removed``,
+    ``kept_sha256`` and ``kept_text`` (the kept words joined by one blank), and
+    the columns named in ``keep`` as fields of a struct ``carried``. A null or empty text has no words and gives an
     empty ``kept_text``. Rows with a null or repeated id are handled one by
     one. An empty table gives an empty result; other columns are ignored.
     """
@@ -203,11 +203,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     covers = (straight.unionByName(copied).unionByName(single)
               .groupBy("key_id", "key_text").agg(F.collect_list("cover").alias("covers")))
-    carried = docs.select(F.col(id_col), *keep, *key, F.col(text_col).alias("__text"))
-    joined = carried.join(covers, ["key_id", "key_text"], "left").select(
-        id_col, *keep, "key_id", "key_text", F.col("__text").alias("text"),
+    own = [F.col(id_col).alias("own_id")] + ([F.struct(*keep).alias("carried")] if keep else [])
+    names = ["own_id"] + ["carried"] * bool(keep)
+    joined = docs.select(*own, *key, F.col(text_col).alias("text")).join(covers, ["key_id", "key_text"], "left").select(
+        *names, "key_id", "key_text", "text",
         F.coalesce("covers", F.array().cast("array<long>")).alias("covers"))
-    schema = joined.select(id_col, *keep).schema
+    schema = joined.select(*names).schema
     for name, kind in (("n_words", "long"), ("n_removed", "long"), ("kept_sha256", "string"), ("kept_text", "string")):
         schema = schema.add(name, kind)
-    return joined.mapInArrow(_without(window), schema)
+    return joined.mapInArrow(_without(window), schema).withColumnRenamed("own_id", id_col)

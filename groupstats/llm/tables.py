@@ -26,6 +26,11 @@ def row_key(id_col: Column, text_col: Column) -> list[Column]:
             F.xxhash64(id_col.isNull(), text_col).alias("key_text")]
 
 
+def keyed_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Each row as one struct ``row`` beside its key, whatever its columns are called."""
+    return docs.select(*row_key(F.col(id_col), F.col(text_col)), F.struct("*").alias("row"))
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared checkpoint folder and read it back.
 
