@@ -7,8 +7,9 @@ def test_stages_keep_columns_and_take_effect(spark, data_root, tmp_path):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     odd = docs.limit(3).withColumn("text", F.lit(None).cast("string")).withColumn("doc_id", F.lit(None).cast("long"))
     passage = " ".join(f"passage{i}" for i in range(60))
-    planted = docs.limit(2).withColumns({"doc_id": F.col("doc_id") + 10**9, "text": F.concat(
-        F.lit("begin "), F.col("doc_id").cast("string"), F.lit(f" {passage} end of it"))})
+    planted = docs.limit(2).withColumns({"doc_id": F.col("doc_id") + 10**9, "text": F.concat_ws(
+        " ", F.transform(F.sequence(F.lit(1), F.lit(200)), lambda i: F.concat(F.lit("own"), "doc_id", F.lit("of"), i)),
+        F.lit(passage))})
     table = (docs.union(docs.limit(5)).union(odd).union(planted)
              .withColumn("n_words", F.lit("own")).withColumn("key_id", F.lit(1)).withColumn("ids", F.lit(2)))
     for name in ("labels", "benchmark"):
