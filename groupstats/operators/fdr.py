@@ -51,7 +51,7 @@ def bh_adjust(df: DataFrame, p: str, by: list[str] | None = None,
     out = (df.withColumn("_ok", ok)
              .withColumn("_k", F.sum(F.col("_ok").cast("long")).over(fam))
              .withColumn("_j", F.row_number().over(order))
-             .withColumn("_q", F.when(F.col("_ok"), pc * F.col("_k") / F.col("_j"))))
+             .withColumn("_q", F.when(F.col("_ok"), pc * (F.col("_k") / F.col("_j")))))
     suffix = fam.orderBy(F.col("_j").desc()).rowsBetween(Window.unboundedPreceding,
                                                           Window.currentRow)
     out = out.withColumn("_adj", F.min("_q").over(suffix))
@@ -76,7 +76,7 @@ def bh_adjust_distributed(df: DataFrame, p: str, by: list[str] | None = None,
     pc = F.col(p)
     valid = df.where(valid_p(pc)).select(*by, p)
     pos = value_positions(valid, p, by, buckets=buckets, keep_bucket=True)
-    pos = pos.withColumn("_q", pc * F.col("n") / (F.col("before") + F.col("c")))
+    pos = pos.withColumn("_q", pc * (F.col("n") / (F.col("before") + F.col("c"))))
     fam = Window.partitionBy(*by) if by else Window.partitionBy()
     later = (pos.groupBy(*by, "_b").agg(F.min("_q").alias("_bq"))
                 .withColumn("_later", F.min("_bq").over(

@@ -24,23 +24,16 @@ class RoleBinding:
     required: bool
 
 
-def first_existing(columns: list[str], aliases: list[str]) -> str | None:
-    """The first alias present among ``columns`` (exact, case-sensitive)."""
-    present = set(columns)
-    for name in aliases:
-        if name in present:
-            return name
-    return None
-
-
 def bind_roles(columns: list[str], aliases: dict[str, list[str]] = ROLE_ALIASES,
                required: list[str] = REQUIRED_ROLES) -> list[RoleBinding]:
     """Bind every role to a column; fail naming the roles that are missing.
 
     Only column names are inspected, so no Spark job runs.
     """
-    bindings = [RoleBinding(role, first_existing(columns, names), role in required)
-                for role, names in aliases.items()]
+    bindings = []
+    for role, names in aliases.items():
+        found = sorted(set(names).intersection(columns), key=names.index)
+        bindings.append(RoleBinding(role, found[0] if found else None, role in required))
     missing = [b.role for b in bindings if b.required and b.source_column is None]
     if missing:
         detail = "; ".join(f"{r} (any of {', '.join(aliases[r])})" for r in missing)

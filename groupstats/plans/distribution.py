@@ -77,9 +77,9 @@ def write_distribution(report: DataFrame, out_dir: str) -> dict[str, str]:
     counts_path = f"{out_dir}/remote_distribution_by_country_counts.csv"
     pct_path = f"{out_dir}/remote_distribution_by_country_pct.csv"
     write_report(report.select("country", *STATUS_NAMES, "row_order"), counts_path,
-                 order_by=["row_order"], headers=REPORT_HEADERS)
+                 order_by=["row_order"], headers=REPORT_HEADERS, hidden=("row_order",))
     pct = report.select("country", *[F.col(f"pct_{n}").alias(n) for n in STATUS_NAMES], "row_order")
-    write_report(pct, pct_path, order_by=["row_order"], decimals=2, headers=REPORT_HEADERS)
+    write_report(pct, pct_path, order_by=["row_order"], decimals=2, headers=REPORT_HEADERS, hidden=("row_order",))
     return {"counts": counts_path, "pct": pct_path}
 
 
@@ -90,8 +90,7 @@ def export_percent_table(report: DataFrame, path: str) -> DataFrame:
     order) and the fields as text.
     """
     pct = report.select("country", *[F.col(f"pct_{n}").alias(n) for n in STATUS_NAMES], "row_order")
-    out = pct.orderBy("row_order").drop("row_order")
-    write_report(out, path, decimals=2, headers=REPORT_HEADERS)
+    write_report(pct, path, order_by=["row_order"], decimals=2, headers=REPORT_HEADERS, hidden=("row_order",))
     back = read_text_lines(report.sparkSession, path)
     # One small file is read by one task in file order.
     numbered = back.withColumn("_pos", F.monotonically_increasing_id())

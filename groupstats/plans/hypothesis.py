@@ -144,8 +144,9 @@ def size_bracket_chisq_by_country(spark: SparkSession, data_dir: str,
 
 
 def bracket_chisq_by_country(raw: DataFrame, min_cell: int = 5) -> DataFrame:
-    raw = raw.where(F.col("employee_residence").isNotNull())
-    cells = bracket_size_cells(raw, ["employee_residence"])
+    # The brackets come from all rows; only then do rows without a residence go.
+    bracketed = with_salary_bracket(raw).where(F.col("employee_residence").isNotNull())
+    cells = crosstab_cells(bracketed, "salary_bracket", "company_size", ["employee_residence"])
     res = chi_square(cells, "salary_bracket", "company_size", ["employee_residence"])
     return (res.where((F.col("r") >= 2) & (F.col("c") >= 2) & (F.col("min_cell") >= min_cell))
                .select(F.col("employee_residence").alias("country"), "chi2", "dof", "p_value"))

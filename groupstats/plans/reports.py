@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groupstats.functions.text import EXPERIENCE_LEVELS, REMOTE_LEVELS, level_order
 from groupstats.operators.regression import coefficients, wald_interactions
 from groupstats.plans import hypothesis as hyp
 from groupstats.plans import interaction as inter
@@ -22,6 +23,10 @@ MANIFEST_SCHEMA = "table string, path string, n_rows long"
 
 TEST_HEADERS = {"reject": "reject_at_alpha_fdr_bh"}
 
+def _by_level() -> list:
+    """Order rows as the levels are declared, not by their names."""
+    return [level_order("experience_level", EXPERIENCE_LEVELS), level_order("remote_status", REMOTE_LEVELS)]
+
 
 def _manifest(spark: SparkSession, written: list[tuple[str, str, DataFrame]]) -> DataFrame:
     """Table name, path and row count of each written table.
@@ -100,18 +105,18 @@ def write_interaction_tables(spark: SparkSession, study: inter.Study, out_dir: s
         written.append((name, path, df))
 
     stats = inter.group_cell_stats(study.factor_groups())
-    put("interaction_group_stats", stats, order_by=["experience_level", "remote_status"], decimals=2)
+    put("interaction_group_stats", stats, order_by=_by_level(), decimals=2)
     model, cells = inter.fit_study(study)
     coef = coefficients(spark, model)
     put("ols_remote_x_experience_coef",
         coef.select("term", "coef", "se", F.col("z_value").alias("t"), F.col("p_value").alias("pval"),
                     "position"),
-        order_by=["position"], decimals=6)
+        order_by=["position"], decimals=6, hidden=("position",))
     put("ols_remote_x_experience_wald",
         wald_interactions(spark, model).withColumnRenamed("p_value", "pval"), decimals=6)
     weights = inter.composition(cells, ["country", "company_size"], count="n")
     put("interaction_adjusted_predictions", inter.adjusted(inter.scenarios(weights, model)),
-        order_by=["experience_level", "remote_status"], decimals=2)
+        order_by=_by_level(), decimals=2)
     return written
 
 

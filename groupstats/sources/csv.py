@@ -64,11 +64,18 @@ def format_columns(df: DataFrame, decimals: int, columns: list[str] | None = Non
 
 
 def write_report(df: DataFrame, path: str, order_by: list | None = None,
-                 decimals: int | None = None, headers: dict[str, str] | None = None) -> None:
-    """Write a report table: optional fixed decimals, renamed headers, row order."""
+                 decimals: int | None = None, headers: dict[str, str] | None = None,
+                 hidden: tuple[str, ...] = ()) -> None:
+    """Write a report table: optional fixed decimals, renamed headers, row order.
+
+    Nulls sort last. ``hidden`` columns may order the rows but aren't written.
+    """
     out = df
     if order_by:
-        out = out.orderBy(*order_by)
+        # Sorted inside the one partition that is written, which keeps the order.
+        out = out.repartition(1).sortWithinPartitions(
+            *(F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by))
+    out = out.drop(*hidden)
     if decimals is not None:
         out = format_columns(out, decimals)
     if headers:

@@ -57,15 +57,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a data folder.
+    """Read one Parquet table of a data folder, with the columns that it has.
 
-    Known tables are read with their declared schema, so no footer-driven
-    inference is needed and a drifting file fails loudly.
+    Columns with a declared type are read as that type; others pass as stored.
+    A column that the file lacks stays absent, so that roles bind to real
+    columns and a missing one is reported.
     """
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    found = spark.read.parquet(path)
+    declared = {f.name: f for f in SCHEMAS.get(name, StructType())}
+    if not declared:
+        return found
+    return spark.read.schema(StructType([declared.get(f.name, f) for f in found.schema])).parquet(path)
 
 
 def read_survey(spark: SparkSession, data_dir: str) -> DataFrame:

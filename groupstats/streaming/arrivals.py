@@ -13,9 +13,6 @@ from groupstats.streaming.common import (epoch_writer, read_epochs, read_files,
                                          table_glob)
 
 LATE_AFTER = "30 days"
-# Watermark delay on event time: longer than the lateness bound, so an
-# on-time row (event at most 30 days before arrival) is never behind it.
-WATERMARK_DELAY = "31 days"
 
 
 def _day(ts) -> F.Column:
@@ -32,25 +29,20 @@ def daily_late_split(spark: SparkSession, source: str, out_dir: str,
                      base_path: str | None = None) -> DataFrame:
     """Daily counts by event time; late rows are stored apart, not dropped.
 
-    On-time rows run through a watermark on event time: copies are removed
-    by a deduplication whose state expires with the watermark, and the
-    per-day counts are emitted as updates, so the state kept for days is
-    bounded. Late rows (arriving more than 30 days after the event) skip the
-    watermark and are appended to a late-arrivals table. Both queries keep
-    checkpoints and write batches idempotently, so a restart neither loses
-    nor doubles rows.
+    Each batch writes the keys of its on-time rows with their day, and its late
+    rows to a table of late arrivals; reading them back collapses copies. No row
+    is lost whatever order the files arrive in, since nothing waits for a
+    watermark, and the stream keeps no state in memory: what is kept for a day
+    are the keys of that day's rows. Both queries keep checkpoints and write
+    batches idempotently, so a restart neither loses nor doubles rows.
     """
     raw = read_files(spark, source, max_files_per_trigger=max_files_per_trigger,
                      base_path=base_path)
-    on_time = (raw.where(~is_late())
-                  .withWatermark("submitted_at", WATERMARK_DELAY)
-                  .dropDuplicates(["response_id", "revision", "submitted_at"])
-                  .groupBy(F.window("submitted_at", "1 day").alias("w"))
-                  .agg(F.count(F.lit(1)).alias("n_on_time"))
-                  .select(_day(F.col("w.start")).alias("submit_day"), "n_on_time"))
-    q1 = (on_time.writeStream.outputMode("update")
-                 .option("checkpointLocation", f"{out_dir}/checkpoint_on_time")
-                 .foreachBatch(epoch_writer(f"{out_dir}/on_time_updates"))
+    on_time = raw.where(F.col("submitted_at").isNotNull() & ~F.coalesce(is_late(), F.lit(False))).select(
+        _day(F.col("submitted_at")).alias("submit_day"), "response_id", "revision")
+    distinct_keys = epoch_writer(f"{out_dir}/on_time_keys")
+    q1 = (on_time.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint_on_time")
+                 .foreachBatch(lambda batch, epoch: distinct_keys(batch.distinct(), epoch))
                  .trigger(availableNow=True).start())
     late = raw.where(is_late()).select("response_id", "revision", "submitted_at", "ingested_at")
     q2 = (late.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint_late")
@@ -62,11 +54,11 @@ def daily_late_split(spark: SparkSession, source: str, out_dir: str,
 
 
 def daily_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest on-time count per day joined with the deduplicated late rows."""
-    updates = read_epochs(spark, f"{out_dir}/on_time_updates",
-                          "submit_day date, n_on_time long, epoch int")
-    on_time = (updates.groupBy("submit_day")
-                      .agg(F.max_by("n_on_time", "epoch").alias("n_on_time")))
+    """Distinct on-time rows for each day joined with the distinct late ones."""
+    keys = read_epochs(spark, f"{out_dir}/on_time_keys",
+                       "submit_day date, response_id long, revision int, epoch int")
+    on_time = (keys.select("submit_day", "response_id", "revision").distinct()
+                   .groupBy("submit_day").agg(F.count(F.lit(1)).alias("n_on_time")))
     late_rows = read_epochs(spark, f"{out_dir}/late_arrivals",
                             "response_id long, revision int, submitted_at timestamp, "
                             "ingested_at timestamp, epoch int")

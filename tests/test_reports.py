@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from groupstats.plans import hypothesis, reports
+from groupstats.plans import distribution, hypothesis, prepare, reports
 
 
 def read_csv(spark, path):
@@ -54,3 +54,33 @@ def test_report_tables_equal_single_jobs(spark, hypothesis_run):
         assert int(box[r["arm"]]["n"]) == r["n"]
         if r["median"] is not None:
             assert as_float(box[r["arm"]]["median"]) == pytest.approx(r["median"], rel=1e-12)
+
+
+def test_roles_bind_to_the_columns_of_the_file(spark, data_root, tmp_path):
+    survey = spark.read.parquet(f"{data_root}/sf0.001/survey_responses.parquet")
+    expected = prepare.prepare(survey).count()
+    renamed = str(tmp_path / "renamed")
+    survey.withColumnRenamed("salary_in_usd", "salaryUSD").write.parquet(f"{renamed}/survey_responses.parquet")
+    assert prepare.prepare_observations(spark, renamed).count() == expected
+    lacking = str(tmp_path / "lacking")
+    survey.drop("remote_ratio").write.parquet(f"{lacking}/survey_responses.parquet")
+    with pytest.raises(ValueError, match="remote_ratio"):
+        prepare.prepare_observations(spark, lacking)
+
+
+def test_brackets_come_from_rows_without_a_residence_too(spark):
+    rows = [(i, float(i), "AA", "S" if i % 2 else "L") for i in range(1, 61)]
+    rows += [(100 + i, 1000.0 + i, None, "S") for i in range(120)]
+    raw = spark.createDataFrame(rows, "response_id long, salary double, employee_residence string, company_size string")
+    # Every salary of AA is in the lowest third of all rows, so there is nothing to test.
+    assert hypothesis.bracket_chisq_by_country(raw).count() == 0
+    assert hypothesis.bracket_chisq_by_country(raw.where("employee_residence = 'AA'")).count() == 1
+
+
+def test_report_headers_hold_no_sort_columns(spark, data_root, tmp_path):
+    report = distribution.distribution_report(spark, f"{data_root}/sf0.01")
+    paths = distribution.write_distribution(report, str(tmp_path))
+    for path in paths.values():
+        table = read_csv(spark, path)
+        assert table.columns == ["country", "On-site", "Hybrid", "Remote"]
+        assert [r.country for r in table.collect()] == [r.country for r in report.orderBy("row_order").collect()]

@@ -105,3 +105,13 @@ def test_daily_late_split_resume(spark, arrival_files, data_root):
                                       tempfile.mkdtemp(prefix="daily-batch-"),
                                       base_path=f"{data_root}/sf0.001")
     assert_same_rows(spark_rows(result), spark_rows(batch))
+
+
+def test_daily_counts_keep_rows_of_files_that_arrive_late(spark, arrival_files):
+    _, paths, raw = arrival_files
+    folder = tempfile.mkdtemp(prefix="newest-first-")
+    out = tempfile.mkdtemp(prefix="newest-first-out-")
+    for upto in (1, 2, 3, 4):
+        result = arrivals.daily_late_split(spark, feed(folder, paths[::-1], upto), out)
+    total = result.agg({"n_total": "sum"}).first()[0]
+    assert total == raw.where("submitted_at is not null").select("response_id", "revision").distinct().count()
