@@ -7,15 +7,18 @@ Arrow-batched pandas UDFs to aggregated rows only, never to observation
 rows, and upper tails are computed directly so that small p-values keep
 their precision.
 
-Methods: regularized incomplete beta and gamma functions by their
-continued fractions (modified Lentz), the studentized range by
-Gauss-Legendre quadrature over the normal and chi distributions.
+Methods: the regularized incomplete gamma function by its series and continued
+fraction (modified Lentz), Student's t and the studentized range by
+Gauss-Legendre quadrature. Tails of the studentized range are tabulated once for
+each number of means and degrees of freedom, and interpolated.
 """
 
 from __future__ import annotations
 
-import sys
+import functools
+import itertools
 import math
+import sys
 
 import numpy as np
 import pandas as pd
@@ -41,87 +44,11 @@ def erfc(x):
     return np.asarray(np.frompyfunc(math.erfc, 1, 1)(x), dtype=float)
 
 
-def norm_sf(x):
-    """Upper tail of the standard normal distribution."""
-    return 0.5 * erfc(np.asarray(x, dtype=float) / math.sqrt(2.0))
-
-
 def norm_cdf(x):
     return 0.5 * erfc(-np.asarray(x, dtype=float) / math.sqrt(2.0))
 
 
-def _beta_cf(a, b, x, max_iter=20000):
-    """Continued fraction of the incomplete beta function (Lentz)."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < _TINY, _TINY, d)
-    d = 1.0 / d
-    h = d.copy()
-    done = np.zeros(x.shape, dtype=bool)
-    for m in range(1, max_iter + 1):
-        m2 = 2.0 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        h = np.where(done, h, h * d * c)
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        delta = d * c
-        h = np.where(done, h, h * delta)
-        done |= np.abs(delta - 1.0) < _EPS
-        if done.all():
-            break
-    return h
-
-
-def betainc_pair(a, b, x):
-    """Regularized incomplete beta I_x(a, b) and its complement 1 - I_x.
-
-    Both are returned so that a tail that is tiny on either side keeps its
-    relative precision.
-    """
-    a, b, x = np.broadcast_arrays(np.asarray(a, float), np.asarray(b, float),
-                                  np.asarray(x, float))
-    a, b, x = a.copy(), b.copy(), x.copy()
-    lower = np.full(x.shape, np.nan)
-    upper = np.full(x.shape, np.nan)
-    ok = np.isfinite(a) & np.isfinite(b) & np.isfinite(x) & (a > 0) & (b > 0)
-    zero = ok & (x <= 0)
-    one = ok & (x >= 1)
-    lower[zero], upper[zero] = 0.0, 1.0
-    lower[one], upper[one] = 1.0, 0.0
-    mid = ok & (x > 0) & (x < 1)
-    if mid.any():
-        am, bm, xm = a[mid], b[mid], x[mid]
-        log_front = (am * np.log(xm) + bm * np.log1p(-xm)
-                     - (lgamma(am) + lgamma(bm) - lgamma(am + bm)))
-        front = np.exp(log_front)
-        direct = xm < (am + 1.0) / (am + bm + 2.0)
-        lo = np.empty(xm.shape)
-        up = np.empty(xm.shape)
-        if direct.any():
-            cf = _beta_cf(am[direct], bm[direct], xm[direct])
-            v = front[direct] * cf / am[direct]
-            lo[direct], up[direct] = v, 1.0 - v
-        flip = ~direct
-        if flip.any():
-            cf = _beta_cf(bm[flip], am[flip], 1.0 - xm[flip])
-            v = front[flip] * cf / bm[flip]
-            lo[flip], up[flip] = 1.0 - v, v
-        lower[mid] = np.clip(lo, 0.0, 1.0)
-        upper[mid] = np.clip(up, 0.0, 1.0)
-    return lower, upper
-
-
-def gammaincc(a, x, max_iter=20000):
+def gammaincc(a, x):
     """Regularized upper incomplete gamma Q(a, x)."""
     a, x = np.broadcast_arrays(np.asarray(a, float), np.asarray(x, float))
     out = np.full(x.shape, np.nan)
@@ -135,7 +62,7 @@ def gammaincc(a, x, max_iter=20000):
         term = 1.0 / aa
         total = term.copy()
         ap = aa.copy()
-        for _ in range(max_iter):
+        while True:
             ap = ap + 1.0
             term = term * xx / ap
             total = total + term
@@ -150,7 +77,7 @@ def gammaincc(a, x, max_iter=20000):
         d = 1.0 / b
         h = d.copy()
         done = np.zeros(xx.shape, dtype=bool)
-        for i in range(1, max_iter + 1):
+        for i in itertools.count(1):
             an = -i * (i - aa)
             b = b + 2.0
             d = an * d + b
@@ -167,37 +94,28 @@ def gammaincc(a, x, max_iter=20000):
     return out
 
 
-def t_sf2(t, df):
-    """Two-sided Student t tail P(|T| > |t|) at ``df`` degrees of freedom."""
-    t = np.abs(np.asarray(t, float))
-    df = np.asarray(df, float)
-    t, df = np.broadcast_arrays(t, df)
-    x = df / (df + t * t)
-    lower, _ = betainc_pair(df / 2.0, 0.5, x)
-    out = np.where(np.isfinite(t) & (df > 0), lower, np.nan)
-    return out
-
+def t_ppf(p, df, iterations=100):
+    """Quantile of Student's t at probability ``p`` (0.5 < p < 1).
 
-def t_ppf(p, df, iterations=200):
-    """Quantile of Student's t at probability ``p`` (0.5 < p < 1)."""
+    With t = sqrt(df) tan(angle) the density becomes a power of a cosine, whose
+    integral is smooth at every ``df``; the angle is found by bisection.
+    """
     p, df = np.broadcast_arrays(np.asarray(p, float), np.asarray(df, float))
     ok = np.isfinite(p) & np.isfinite(df) & (df > 0) & (p > 0.5) & (p < 1)
-    target = np.where(ok, 2.0 * (1.0 - p), 0.5)
-    dfs = np.where(ok, df, 1.0)
-    lo = np.zeros(p.shape)
-    hi = np.ones(p.shape)
-    # I_y(df/2, 1/2) increases with y = df / (df + t^2).
+    dfs, target = np.where(ok, df, 1.0), np.where(ok, p, 0.75) - 0.5
+    # Gamma((df + 1) / 2) / (Gamma(df / 2) sqrt(pi)); large arguments take the series of the ratio,
+    # because a difference of two log-gammas would lose its digits.
+    a = dfs / 2.0
+    series = 0.5 * np.log(a) - 1 / (8 * a) + 1 / (192 * a**3) - 1 / (640 * a**5)
+    scale = np.exp(np.where(a > 50, series, lgamma(a + 0.5) - lgamma(a))) / math.sqrt(math.pi)
+    lo, hi = np.zeros(p.shape), np.minimum(math.pi / 2, 40.0 / np.sqrt(dfs))
     for _ in range(iterations):
         mid = 0.5 * (lo + hi)
-        val, _ = betainc_pair(dfs / 2.0, 0.5, mid)
-        below = val < target
-        lo = np.where(below, mid, lo)
-        hi = np.where(below, hi, mid)
-        if np.all(hi - lo <= 1e-17 * np.maximum(hi, 1e-300)):
-            break
-    y = 0.5 * (lo + hi)
-    t = np.sqrt(dfs * (1.0 - y) / y)
-    return np.where(ok, t, np.nan)
+        angle = mid[..., None] * (_S_NODES + 1.0) / 2.0
+        power = np.exp((dfs[..., None] - 1.0) * 0.5 * np.log1p(-np.sin(angle) ** 2))
+        below = scale * mid / 2.0 * (power @ _S_WEIGHTS) < target
+        lo, hi = np.where(below, mid, lo), np.where(below, hi, mid)
+    return np.where(ok, np.sqrt(dfs) * np.tan(0.5 * (lo + hi)), np.nan)
 
 
 def chi2_sf(x, dof):
@@ -207,15 +125,6 @@ def chi2_sf(x, dof):
     return np.where((dof > 0) & np.isfinite(x), out, np.nan)
 
 
-def f_sf(f, d1, d2):
-    """Upper tail of the F distribution on ``d1`` and ``d2`` degrees."""
-    f, d1, d2 = np.broadcast_arrays(np.asarray(f, float), np.asarray(d1, float),
-                                    np.asarray(d2, float))
-    x = d2 / (d2 + d1 * np.maximum(f, 0.0))
-    lower, _ = betainc_pair(d2 / 2.0, d1 / 2.0, x)
-    return np.where((d1 > 0) & (d2 > 0) & np.isfinite(f), lower, np.nan)
-
-
 # Quadrature grids for the studentized range.
 _Z_NODES, _Z_WEIGHTS = np.polynomial.legendre.leggauss(160)
 _S_NODES, _S_WEIGHTS = np.polynomial.legendre.leggauss(96)
@@ -226,19 +135,20 @@ _CDF_Z = norm_cdf(_Z)
 
 
 def _chi_grid(nu: float):
-    """Nodes and normalised weights for s = sqrt(chi2_nu / nu)."""
-    if not np.isfinite(nu) or nu > 1e7:
+    """Nodes and normalised weights for s = sqrt(chi2_nu / nu).
+
+    The density is written in s - 1, so that it keeps its digits at any ``nu``.
+    """
+    if not np.isfinite(nu):
         return np.array([1.0]), np.array([1.0])
     half = 9.0 / math.sqrt(2.0 * nu)
-    lo, hi = max(0.0, 1.0 - half), 1.0 + half
+    lo, hi = max(-1.0, -half), half
     if nu < 30:
-        hi = max(hi, 1.0 + 12.0 / math.sqrt(nu))
-    s = lo + (hi - lo) * (_S_NODES + 1.0) / 2.0
-    w = _S_WEIGHTS * (hi - lo) / 2.0
-    logf = (nu - 1.0) * np.log(s) - nu * s * s / 2.0
-    dens = np.exp(logf - logf.max())
-    weights = w * dens
-    return s, weights / weights.sum()
+        hi = max(hi, 12.0 / math.sqrt(nu))
+    u = lo + (hi - lo) * (_S_NODES + 1.0) / 2.0
+    logf = nu * (np.log1p(u) - u - u * u / 2.0) - np.log1p(u)
+    weights = _S_WEIGHTS * np.exp(logf - logf.max())
+    return 1.0 + u, weights / weights.sum()
 
 
 def srange_sf(q, k, nu):
@@ -274,13 +184,37 @@ def srange_sf(q, k, nu):
     return out
 
 
+_PIECE_NODES = 32
+
+
+@functools.lru_cache(maxsize=1024)
+def _srange_piece(k: float, nu: float, piece: int) -> np.ndarray:
+    """Chebyshev coefficients of the log tail for q from 2^piece to 2^(piece + 1), or from 0 to 1 for piece -1."""
+    lo, hi = (0.0, 1.0) if piece < 0 else (2.0 ** piece, 2.0 ** (piece + 1))
+    x = np.cos(np.pi * (np.arange(_PIECE_NODES) + 0.5) / _PIECE_NODES)
+    tail = srange_sf(lo + (hi - lo) * (x + 1.0) / 2.0, k, nu)
+    return np.polynomial.chebyshev.chebfit(x, np.log(np.maximum(tail, _TINY)), _PIECE_NODES - 1)
+
+
+def srange_tail(q: np.ndarray, k: float, nu: float) -> np.ndarray:
+    """:func:`srange_sf` for many values of q, interpolated."""
+    out = np.full(q.shape, np.nan)
+    out[q == np.inf] = 0.0
+    known = np.flatnonzero(np.isfinite(q) & (q >= 0))
+    piece = np.where(q[known] < 1, -1, np.floor(np.log2(np.maximum(q[known], 1.0)))).astype(int)
+    for i in np.unique(piece):
+        at = known[piece == i]
+        lo, hi = (0.0, 1.0) if i < 0 else (2.0 ** i, 2.0 ** (i + 1))
+        x = 2.0 * (q[at] - lo) / (hi - lo) - 1.0
+        out[at] = np.exp(np.polynomial.chebyshev.chebval(x, _srange_piece(k, nu, int(i))))
+    return np.clip(out, 0.0, 1.0)
+
+
 def srange_isf(alpha, k, nu, iterations=80):
     """Critical value q with P(Q > q) = ``alpha`` for k means and nu dof."""
     lo, hi = 0.0, 1.0
     while srange_sf(hi, k, nu)[0] > alpha:
         hi *= 2.0
-        if hi > 1e4:
-            return float("nan")
     for _ in range(iterations):
         mid = 0.5 * (lo + hi)
         if srange_sf(mid, k, nu)[0] > alpha:
@@ -312,7 +246,7 @@ def _srange_sf_udf(q: pd.Series, k: pd.Series, nu: pd.Series) -> pd.Series:
     out = np.full(qv.shape, np.nan)
     for key in {(a, b) for a, b in zip(kv, nv) if np.isfinite(a) and np.isfinite(b)}:
         sel = (kv == key[0]) & (nv == key[1])
-        out[sel] = srange_sf(qv[sel], key[0], key[1])
+        out[sel] = srange_tail(qv[sel], key[0], key[1])
     return _series(out)
 
 
@@ -391,14 +325,6 @@ def f_upper(f, d1, d2) -> Column:
     return _guard(F.when((d1 > 0) & (d2 > 0), value), f, d1, d2)
 
 
-def normal_two_sided_p(z) -> Column:
-    """Column: two-sided standard normal p-value, JVM-side via erfc."""
-    z = _c(z).cast("double")
-    return F.when(z.isNotNull() & ~F.isnan(z),
-                  _jvm("org.apache.commons.math3.special.Erf", "erfc",
-                       F.abs(z) / F.lit(math.sqrt(2.0))))
-
-
 def srange_upper(q, k, nu) -> Column:
     """Column: studentized range upper tail P(Q > q)."""
     q, k, nu = _c(q).cast("double"), _c(k).cast("double"), _c(nu).cast("double")

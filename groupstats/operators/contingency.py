@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groupstats.functions.distributions import chi2_upper
+from groupstats.session import cut_lineage
 
 
 def crosstab_cells(df: DataFrame, row: str, col: str,
@@ -14,11 +15,12 @@ def crosstab_cells(df: DataFrame, row: str, col: str,
 
     Rows missing either label are left out. The grid of levels is made by
     exploding each stratum's level sets (bounded by its label counts), and
-    the observed counts are joined onto it; empty cells get n = 0.
+    the observed counts are joined onto it; empty cells get n = 0. The counts
+    are materialised once, since both sides of that join read them.
     """
     strata = list(strata or [])
-    observed = (df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-                  .groupBy(*strata, row, col).agg(F.count(F.lit(1)).alias("n")))
+    observed = cut_lineage(df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
+                             .groupBy(*strata, row, col).agg(F.count(F.lit(1)).alias("n")))
     levels = (observed.groupBy(*strata)
                       .agg(F.collect_set(row).alias("_rows"), F.collect_set(col).alias("_cols")))
     grid = (levels.select(*strata, F.explode("_rows").alias(row), "_cols")

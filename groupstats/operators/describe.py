@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groupstats.operators.ranks import QUARTILES, exact_quantiles, value_positions
+from groupstats.session import cut_lineage
 
 
 def group_counts(df: DataFrame, keys: list[str], name: str = "n") -> DataFrame:
@@ -86,7 +87,7 @@ def box_summary(df: DataFrame, group: str, value: str) -> DataFrame:
     beyond them are outliers. Everything is read off the distinct-value
     table, so rows are scanned once.
     """
-    pos = value_positions(df, value, [group]).persist()
+    pos = cut_lineage(value_positions(df, value, [group]))
     q = exact_quantiles(df, value, QUARTILES, [group], positions=pos)
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(group, "n", "q1", "median", "q3",
@@ -98,15 +99,12 @@ def box_summary(df: DataFrame, group: str, value: str) -> DataFrame:
         (F.sum(v * F.col("c")) / F.sum("c")).alias("mean"),
         F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
         F.min(F.when(v >= F.col("_lo"), v)).alias("_wl"),
-        F.max(F.when(v <= F.col("_hi"), v)).alias("_wh"))
+        F.max(F.when(v <= F.col("_hi"), v)).alias("_wh"),
+        F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col("c")).otherwise(0)).alias("n_outliers"))
     stats = (stats.withColumn("whisker_low", F.least(F.col("_wl"), F.col("q1")))
                   .withColumn("whisker_high", F.greatest(F.col("_wh"), F.col("q3"))))
-    outl = (joined.join(stats.select(group, "whisker_low", "whisker_high"), on=group)
-                  .groupBy(group)
-                  .agg(F.sum(F.when((v < F.col("whisker_low")) | (v > F.col("whisker_high")),
-                                    F.col("c")).otherwise(0)).alias("n_outliers")))
-    return stats.join(outl, on=group).select(group, "n", "mean", "q1", "median", "q3",
-                                             "whisker_low", "whisker_high", "n_outliers")
+    return stats.select(group, "n", "mean", "q1", "median", "q3",
+                        "whisker_low", "whisker_high", "n_outliers")
 
 
 def order_number(order: list[Column], name: str) -> Column:

@@ -56,21 +56,29 @@ def one_vs_rest(df: DataFrame, value: str, group: str, min_n: int = 2,
 
     Rows with a missing group label belong to every group's rest. Per-group
     moments come from one aggregation; the totals are merged from them over
-    the small group table, and each rest is the totals minus the group.
+    the small group table, and each rest is the totals minus the group. A rest
+    that holds a single value has exactly that mean and no variance, which a
+    difference of totals would miss by rounding.
     """
     v = F.col(value)
     m = (df.where(v.isNotNull() & ~F.isnan(v))
-           .groupBy(group).agg(*moment_aggs(value)))
+           .groupBy(group).agg(*moment_aggs(value), F.min(v).alias("_low"), F.max(v).alias("_high")))
     everything = Window.partitionBy()
     n_all = F.sum("n").over(everything)
+    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.orderBy(group).rowsBetween(1, Window.unboundedFollowing)
+    m = (m.withColumn("_rest_low", F.least(F.min("_low").over(before), F.min("_low").over(after)))
+          .withColumn("_rest_high", F.greatest(F.max("_high").over(before), F.max("_high").over(after))))
     m = (m.withColumn("_N", n_all)
           .withColumn("_M", F.sum(F.col("n") * F.col("mean")).over(everything) / F.col("_N")))
     m = m.withColumn("_SS", F.sum(centred_ss(F.col("n"), F.col("var"))
                                   + F.col("n") * (F.col("mean") - F.col("_M")) ** 2).over(everything))
     r = rest_moments("_N", "_M", "_SS", "n", "mean", "var")
+    one_value = F.col("_rest_low") == F.col("_rest_high")
     m = (m.where(F.col(group).isNotNull())
-          .select(F.col(group), "n", "mean", "var",
-                  r["n"].alias("r_n"), r["mean"].alias("r_mean"), r["var"].alias("r_var"))
+          .select(F.col(group), "n", "mean", "var", r["n"].alias("r_n"),
+                  F.when(one_value, F.col("_rest_low")).otherwise(r["mean"]).alias("r_mean"),
+                  F.when(one_value, F.lit(0.0)).otherwise(r["var"]).alias("r_var"))
           .where((F.col("n") >= min_n) & (F.col("r_n") >= min_n)))
     w = welch_columns("n", "mean", "var", "r_n", "r_mean", "r_var")
     out = m.select(F.col(group), F.col("n").alias("n_country"), F.col("r_n").alias("n_rest"),

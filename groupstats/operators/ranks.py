@@ -17,11 +17,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from groupstats.session import cut_lineage
+
 # Value buckets: one bucket of the largest group holds at most about
 # VALUES_PER_BUCKET distinct values for the window that runs inside it. Up
 # to that many distinct values in all, one bucket is enough and no split
@@ -62,7 +63,7 @@ def value_positions(df: DataFrame, value: str, by: list[str] | None = None,
     by = list(by or [])
     counts = (df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
                 .groupBy(*by, value).agg(F.count(F.lit(1)).alias("c")))
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = cut_lineage(counts)
     if buckets is None:
         buckets = bucket_count(counts.count())
     if buckets > 1:
@@ -141,29 +142,17 @@ def average_rank_fraction(before: Column, c: Column, n: Column) -> Column:
     return (before.cast("double") + (c.cast("double") + 1.0) / 2.0) / n.cast("double")
 
 
-def rank_bracket(before: Column, c: Column, n: Column,
-                 labels: tuple[str, str, str] = ("Low", "Medium", "High")) -> Column:
-    """Bracket by average-rank thirds: [0, 1/3], (1/3, 2/3], (2/3, 1].
-
-    Compared exactly in integers: r <= 1/3 iff 3 (2 before + c + 1) <= 2 n.
-    """
-    lhs = F.lit(3) * (F.lit(2) * before + c + F.lit(1))
-    return (F.when(lhs <= F.lit(2) * n, F.lit(labels[0]))
-             .when(lhs <= F.lit(4) * n, F.lit(labels[1]))
-             .otherwise(F.lit(labels[2])))
-
-
 TERTILES = {"e0": Fraction(0), "e1": Fraction(1, 3), "e2": Fraction(2, 3), "e3": Fraction(1)}
 QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4)}
 
 
-def bracket_rule(positions: DataFrame, value: str) -> dict:
+def bracket_rule(positions: DataFrame, value: str, by_rank: bool = False) -> dict:
     """Decide how to bracket ``value`` into thirds; returns value thresholds.
 
     Tertile edges at 0, 1/3, 2/3 and 1 are computed exactly. If all four
     differ, Low is up to the 1/3 edge and Medium up to the 2/3 edge.
-    Otherwise the rank rule applies; since the average rank grows with the
-    value, it also reduces to two value thresholds. The result is a single
+    Otherwise, and always with ``by_rank``, the rank rule applies; since the
+    average rank grows with the value, it also reduces to two value thresholds. The result is a single
     aggregated row, so only two numbers reach the driver.
     """
     before, c, n = F.col("before"), F.col("c"), F.col("n")
@@ -176,7 +165,7 @@ def bracket_rule(positions: DataFrame, value: str) -> dict:
     if row is None or row["n"] is None:
         return {"mode": "empty", "low_max": None, "medium_max": None}
     edges = [row["e0"], row["e1"], row["e2"], row["e3"]]
-    if len(set(edges)) == 4:
+    if len(set(edges)) == 4 and not by_rank:
         return {"mode": "tertiles", "low_max": edges[1], "medium_max": edges[2], "edges": edges}
     return {"mode": "ranks", "low_max": row["r1"], "medium_max": row["r2"], "edges": edges}
 

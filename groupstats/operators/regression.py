@@ -30,9 +30,8 @@ from groupstats.functions import distributions as dist
 
 log = logging.getLogger(__name__)
 
-MAX_TERMS = 5000
 LEVERAGE_TOL = 1e-10
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 100_000    # lookup rows hold a few labels and numbers: some 20 MB
 Z_975 = 1.959963984540054
 
 
@@ -65,8 +64,6 @@ class Design:
                     names.append(f"C({ca})[T.{va}]:C({cb})[T.{vb}]")
         self.names = names
         self.offsets = offsets
-        if len(names) > MAX_TERMS:
-            raise ValueError(f"design has {len(names)} terms; at most {MAX_TERMS} are supported")
 
     @property
     def p(self) -> int:
@@ -84,27 +81,6 @@ class Design:
         out.append(self.interaction_positions())
         return out
 
-    def _level_index(self, k: int) -> Column:
-        colname, levels = self.factors[k]
-        start = self.offsets[k]
-        mapping = F.create_map(*[x for i, lv in enumerate(levels[1:])
-                                 for x in (F.lit(lv), F.lit(start + i))])
-        return F.try_element_at(mapping, F.col(colname))
-
-    def active(self) -> Column:
-        """Array of term indexes that are 1 for a row of the factor columns."""
-        parts = [F.lit(0)] + [self._level_index(k) for k in range(len(self.factors))]
-        if not self.interact:
-            return F.filter(F.array(*[c.cast("int") for c in parts]), lambda x: x.isNotNull())
-        (ca, la), (cb, lb) = self.factors[0], self.factors[1]
-        pa = F.array_position(F.array(*[F.lit(x) for x in la]), F.col(ca))
-        pb = F.array_position(F.array(*[F.lit(x) for x in lb]), F.col(cb))
-        width = len(la) - 1
-        inter = F.when((pa > 1) & (pb > 1),
-                       F.lit(self.inter_offset) + (pb - 2) * width + (pa - 2)).cast("int")
-        parts.append(inter)
-        return F.filter(F.array(*[c.cast("int") for c in parts]), lambda x: x.isNotNull())
-
     def keys(self) -> list[str]:
         return [c for c, _ in self.factors]
 
@@ -177,22 +153,17 @@ def _pair_entries(design: Design, mat: np.ndarray) -> list[tuple[int, int, float
     return [(int(i), int(j), float(mat[i, j])) for i, j in zip(ii, jj)]
 
 
-def _small(df: DataFrame, n_rows: int) -> DataFrame:
+def small(df: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast a lookup table of few rows; a longer one is joined as Spark sees fit."""
     return F.broadcast(df) if n_rows <= BROADCAST_ROWS else df
 
 
-def pair_lookup(spark: SparkSession, design: Design, mat: np.ndarray) -> DataFrame:
-    """Lookup table (i, j, v) of a p x p matrix over the pairs rows activate."""
-    rows = _pair_entries(design, mat)
-    return _small(spark.createDataFrame(rows, "i int, j int, v double"), len(rows))
-
-
 def _pair_lookup_by(spark: SparkSession, by: str, by_type: str, designs: dict,
                     mats: dict) -> DataFrame:
     rows = [(s, i, j, v) for s, design in designs.items()
             for i, j, v in _pair_entries(design, mats[s])]
     df = spark.createDataFrame(rows, f"{by} {by_type}, i int, j int, v double")
-    return _small(df, len(rows))
+    return small(df, len(rows))
 
 
 def quadratic_form(df: DataFrame, keys: list[str], lookup: DataFrame) -> DataFrame:
@@ -208,12 +179,6 @@ def quadratic_form(df: DataFrame, keys: list[str], lookup: DataFrame) -> DataFra
                  .groupBy(*keys).agg(F.sum("v").alias("_quad")))
 
 
-def linear_form(beta: np.ndarray) -> Column:
-    """x' beta for the row's active terms, with beta as an array literal."""
-    arr = F.array(*[F.lit(float(b)) for b in beta])
-    return F.aggregate("_active", F.lit(0.0), lambda acc, i: acc + F.element_at(arr, i + 1))
-
-
 def _with_active_by(cells: DataFrame, by: str, by_type: str, designs: dict) -> DataFrame:
     """Add each cell's active term indexes under its stratum's design.
 
@@ -233,13 +198,13 @@ def _with_active_by(cells: DataFrame, by: str, by_type: str, designs: dict) -> D
             rows += [(st, lv, (start + i - 1) if i > 0 else None, i + 1)
                      for i, lv in enumerate(levels)]
         table = spark.createDataFrame(rows, f"{by} {by_type}, {colname} string, _t{k} int, _p{k} int")
-        out = out.join(_small(table, len(rows)), on=[by, colname], how="left")
+        out = out.join(small(table, len(rows)), on=[by, colname], how="left")
     parts = [F.lit(0)] + [F.col(f"_t{k}") for k in range(len(first.factors))]
     helper = [f"_t{k}" for k in range(len(first.factors))] + [f"_p{k}" for k in range(len(first.factors))]
     if first.interact:
         rows = [(st, d.inter_offset, len(d.factors[0][1]) - 1) for st, d in designs.items()]
         shape = spark.createDataFrame(rows, f"{by} {by_type}, _io int, _wa int")
-        out = out.join(_small(shape, len(rows)), on=[by], how="left")
+        out = out.join(small(shape, len(rows)), on=[by], how="left")
         pa, pb = F.col("_p0"), F.col("_p1")
         parts.append(F.when((pa > 1) & (pb > 1),
                             F.col("_io") + (pb - 2) * F.col("_wa") + (pa - 2)))
@@ -248,6 +213,20 @@ def _with_active_by(cells: DataFrame, by: str, by_type: str, designs: dict) -> D
     return out.withColumn("_active", active).drop(*helper)
 
 
+def _without_noise(cov: np.ndarray, bread: np.ndarray, meat: np.ndarray) -> np.ndarray:
+    """Set variances that are zero but for rounding to zero, with their covariances.
+
+    A term that only rows of leverage 1 inform has no variance left; the sum
+    then keeps a remainder far below the size of its summands.
+    """
+    summands = np.einsum("ij,ij->i", np.abs(bread) @ np.abs(meat), np.abs(bread))
+    none = np.abs(np.diag(cov)) <= 1e-13 * summands
+    out = cov.copy()
+    out[none, :] = 0.0
+    out[:, none] = 0.0
+    return out
+
+
 def fit_cells_by(cells: DataFrame, designs: dict, by: str,
                  tol: float = LEVERAGE_TOL) -> dict:
     """Fit one model per stratum of ``by`` (a column of ``cells``), each with
@@ -276,7 +255,7 @@ def fit_cells_by(cells: DataFrame, designs: dict, by: str,
     coef = {s: bread[s] @ xty[s] for s in designs}
     lev = quadratic_form(cells, [by] + keys, _pair_lookup_by(spark, by, by_type, designs, bread))
     coef_rows = [(s, i, float(b)) for s, beta in coef.items() for i, b in enumerate(beta)]
-    coef_table = _small(spark.createDataFrame(coef_rows, f"{by} {by_type}, i int, _c double"),
+    coef_table = small(spark.createDataFrame(coef_rows, f"{by} {by_type}, i int, _c double"),
                         len(coef_rows))
     fit = (cells.select(by, *keys, F.explode("_active").alias("i"))
                 .join(coef_table, on=[by, "i"], how="inner")
@@ -285,7 +264,10 @@ def fit_cells_by(cells: DataFrame, designs: dict, by: str,
                    .join(fit, on=[by] + keys, how="left")
                    .withColumn("_h", F.coalesce(F.col("_quad"), F.lit(0.0))))
     one = F.abs(F.lit(1.0) - F.col("_h")) < tol
-    resid2 = F.col("ss") + F.col("n") * (F.col("m") - F.col("_fit")) ** 2
+    # A mean that the fit meets up to rounding has no residual.
+    off = F.col("m") - F.col("_fit")
+    off = F.when(F.abs(off) > 1e-12 * F.greatest(F.abs("m"), F.lit(1.0)), off).otherwise(0.0)
+    resid2 = F.col("ss") + F.col("n") * off ** 2
     weight = F.when(one, F.lit(0.0)).otherwise(resid2 / (F.lit(1.0) - F.col("_h")) ** 2)
     scored = scored.withColumn("_hc3", weight).withColumn("_one", one).persist()
     meat = _collect_matrices(_pairs(scored, F.col("_hc3"), [by]), by, sizes)
@@ -297,7 +279,7 @@ def fit_cells_by(cells: DataFrame, designs: dict, by: str,
     models = {}
     for s, design in designs.items():
         st = stats.get(s)
-        cov = bread[s] @ meat[s] @ bread[s]
+        cov = _without_noise(bread[s] @ meat[s] @ bread[s], bread[s], meat[s])
         n_obs = int(st["n"] or 0) if st else 0
         lev1 = int(st["lev1"] or 0) if st else 0
         n_cells = int(st["cells"] or 0) if st else 0
@@ -334,27 +316,34 @@ def wald_interactions(spark: SparkSession, model: FittedModel) -> DataFrame:
     return spark.createDataFrame([(stat, float(dof), p)], schema)
 
 
+def _with_active(df: DataFrame, design: Design) -> DataFrame:
+    """Add each row's active term indexes under one design."""
+    return _with_active_by(df.withColumn("_one_fit", F.lit(0)), "_one_fit", "int", {0: design}).drop("_one_fit")
+
+
 def predict(df: DataFrame, model: FittedModel, keys: list[str], z: float = Z_975) -> DataFrame:
     """Fitted mean and its interval for rows of factor combinations.
 
     ``df`` must be unique on ``keys`` (it is a table of combinations, such
-    as cells or scenarios). Adds pred, pred_se, pred_lo and pred_hi.
+    as cells or scenarios). Adds pred, pred_se, pred_lo and pred_hi. Terms,
+    coefficients and covariances are joined from lookup tables, so the plan
+    doesn't grow with the number of terms.
     """
-    spark = df.sparkSession
-    df = df.withColumn("_active", model.design.active())
-    quad = quadratic_form(df, keys, pair_lookup(spark, model.design, model.cov))
-    se = F.sqrt(F.greatest(F.col("_quad"), F.lit(0.0)))
-    return (df.join(quad, on=keys, how="left")
-              .withColumn("pred", linear_form(model.coef))
-              .withColumn("pred_se", se)
+    entries = [(i, j, v, float(model.coef[i]) if i == j else 0.0)
+               for i, j, v in _pair_entries(model.design, model.cov)]
+    lookup = small(df.sparkSession.createDataFrame(entries, "i int, j int, _v double, _c double"), len(entries))
+    pairs = (_with_active(df, model.design).select(*keys, F.explode("_active").alias("i"), "_active")
+             .select(*keys, "i", F.explode("_active").alias("j")))
+    fitted = (pairs.join(lookup, ["i", "j"]).groupBy(*keys)
+              .agg(F.sum("_c").alias("pred"), F.sqrt(F.greatest(F.sum("_v"), F.lit(0.0))).alias("pred_se")))
+    return (df.join(fitted, on=keys, how="left")
               .withColumn("pred_lo", F.col("pred") - z * F.col("pred_se"))
-              .withColumn("pred_hi", F.col("pred") + z * F.col("pred_se"))
-              .drop("_active", "_quad"))
+              .withColumn("pred_hi", F.col("pred") + z * F.col("pred_se")))
 
 
 def term_activity(cells: DataFrame, design: Design, spark: SparkSession) -> DataFrame:
     """Per term: how many fit rows activate it (0 for unobserved levels)."""
-    counts = (cells.withColumn("_active", design.active())
+    counts = (_with_active(cells, design)
                    .select("n", F.explode("_active").alias("position"))
                    .groupBy("position").agg(F.sum("n").alias("n_active")))
     terms = spark.createDataFrame(list(enumerate(design.names)), "position int, term string")

@@ -8,19 +8,25 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groupstats.functions.text import null_if_missing, parse_number
 from groupstats.operators.fdr import bh_adjust_distributed
 from groupstats.operators.moments import moment_aggs
-from groupstats.operators.ranks import exact_quantiles
+from groupstats.operators.ranks import QUARTILES, exact_quantiles
 from groupstats.operators.welch import welch_columns
-from groupstats.plans.prepare import combined_observations, prepare_observations
-from groupstats.sources.tables import read_pvalues
+from groupstats.plans.prepare import latest_rows, prepare
+from groupstats.sources.tables import read_partner, read_pvalues, read_survey
+
+
+def _salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared survey rows without the company size, which no job here needs."""
+    return prepare(read_survey(spark, data_dir), passthrough=["response_id"], with_size=False)
 
 
 def select_cohort(spark: SparkSession, data_dir: str, level: str = "Senior",
                   statuses: tuple[str, ...] = ("Remote", "Hybrid"),
                   countries: tuple[str, ...] = ("US", "GB", "DE")) -> DataFrame:
     """Prepared rows of one level, some statuses and some countries."""
-    obs = prepare_observations(spark, data_dir)
+    obs = _salaries(spark, data_dir)
     return (obs.where((F.col("experience_level") == level)
                       & F.col("remote_status").isin(list(statuses))
                       & F.col("country").isin(list(countries)))
@@ -29,7 +35,7 @@ def select_cohort(spark: SparkSession, data_dir: str, level: str = "Senior",
 
 def country_salary_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, mean and sd of salary and of log salary per country."""
-    obs = prepare_observations(spark, data_dir).where(F.col("country").isNotNull())
+    obs = _salaries(spark, data_dir).where(F.col("country").isNotNull())
     return (obs.groupBy("country")
                .agg(F.count(F.lit(1)).alias("n"), F.avg("salary_in_usd").alias("mean_salary"),
                     F.stddev_samp("salary_in_usd").alias("sd_salary"),
@@ -38,7 +44,10 @@ def country_salary_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_salary_welch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partner against survey salaries per experience level (Welch)."""
-    obs = combined_observations(spark, data_dir).where(F.col("experience_level").isNotNull())
+    partner = prepare(read_partner(spark, data_dir), passthrough=[], with_size=False)
+    feeds = [rows.select(F.lit(source).alias("source"), "experience_level", "salary_in_usd")
+             for source, rows in (("partner", partner), ("survey", _salaries(spark, data_dir)))]
+    obs = feeds[0].unionByName(feeds[1]).where(F.col("experience_level").isNotNull())
     m = obs.groupBy("experience_level").agg(
         *moment_aggs("salary_in_usd", "a_", F.col("source") == "partner"),
         *moment_aggs("salary_in_usd", "b_", F.col("source") == "survey"))
@@ -84,7 +93,7 @@ def approx_brackets(obs: DataFrame, rank_error: float = 0.001) -> DataFrame:
 
 
 def approx_salary_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_brackets(prepare_observations(spark, data_dir))
+    return approx_brackets(_salaries(spark, data_dir))
 
 
 def approx_quartiles(obs: DataFrame, by: str, rank_error: float = 0.01) -> DataFrame:
@@ -97,7 +106,7 @@ def approx_quartiles(obs: DataFrame, by: str, rank_error: float = 0.01) -> DataF
 
 
 def approx_country_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_quartiles(prepare_observations(spark, data_dir), "country")
+    return approx_quartiles(_salaries(spark, data_dir), "country")
 
 
 
@@ -135,5 +144,53 @@ def salary_winsorized_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     Set beside the raw moments, they show how much the extreme salaries
     move each country's mean and spread, and so the country tests.
     """
-    obs = prepare_observations(spark, data_dir)
+    obs = _salaries(spark, data_dir)
     return winsorized_moments(obs, "salary_in_usd", "country")
+
+
+def conversion_audit(raw: DataFrame) -> DataFrame:
+    """Each answer's exchange rate beside the usual one of its currency and year.
+
+    ``rate`` is local salary per dollar, ``usual_rate`` the exact median over
+    the rows with the same currency label and work year, and ``rate_ratio`` is
+    far from 1 where a salary was converted wrongly. Rows equal in response and
+    revision count once; rows without both salaries, a currency or a year are
+    left out.
+    """
+    local, dollars = parse_number(F.col("salary")), parse_number(F.col("salary_in_usd"))
+    rows = (raw.select("response_id", "revision", null_if_missing(F.col("salary_currency")).alias("salary_currency"),
+                       "work_year", local.alias("local"), dollars.alias("dollars"))
+            .where("local > 0 and dollars > 0 and salary_currency is not null and work_year is not null")
+            .dropDuplicates(["response_id", "revision"])
+            .select("response_id", "revision", "salary_currency", "work_year",
+                    (F.col("local") / F.col("dollars")).alias("rate")))
+    group = ["salary_currency", "work_year"]
+    usual = exact_quantiles(rows, "rate", {"usual_rate": Fraction(1, 2)}, group)
+    return (rows.join(usual.select(*group, "usual_rate"), group)
+            .select("response_id", "revision", *group, "rate", "usual_rate",
+                    (F.col("rate") / F.col("usual_rate")).alias("rate_ratio")))
+
+
+def currency_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exchange rates of all survey answers against the usual ones."""
+    return conversion_audit(read_survey(spark, data_dir))
+
+
+def title_salaries(current: DataFrame) -> DataFrame:
+    """Exact salary quartiles and the share of remote work per job title.
+
+    Titles that differ only in case or white space count as one. The share is
+    taken over rows with a known remote status and is null without any.
+    """
+    title = F.lower(F.trim(F.regexp_replace(null_if_missing(F.col("job_title")), r"(?U)\s+", " ")))
+    rows = (prepare(current, passthrough=["job_title"], with_size=False)
+            .select(title.alias("job_title"), "salary_in_usd", "remote_status").where("job_title != ''"))
+    shares = rows.groupBy("job_title").agg(
+        F.avg((F.col("remote_status") == "Remote").cast("double")).alias("share_remote"))
+    return (exact_quantiles(rows, "salary_in_usd", QUARTILES, ["job_title"]).join(shares, "job_title")
+            .select("job_title", "n", "q1", "median", "q3", "share_remote"))
+
+
+def job_title_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salaries per job title over the current answer of each response."""
+    return title_salaries(latest_rows(read_survey(spark, data_dir)))

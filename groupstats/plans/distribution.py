@@ -21,7 +21,7 @@ REPORT_HEADERS = {"on_site": "On-site", "hybrid": "Hybrid", "remote": "Remote"}
 
 
 def _observations(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    return prepare(read_survey(spark, data_dir), passthrough=["response_id", "revision"] + (extra or []))
+    return prepare(read_survey(spark, data_dir), passthrough=extra or [], with_size=False)
 
 
 def status_counts(obs: DataFrame) -> DataFrame:

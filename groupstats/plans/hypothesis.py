@@ -18,7 +18,7 @@ from groupstats.operators.group_tests import (one_vs_rest, one_way_anova, strati
                                               tukey_hsd)
 from groupstats.operators.moments import moment_aggs
 from groupstats.operators.ranks import (average_rank_fraction, bracket_column, bracket_rule,
-                                        rank_bracket, value_positions)
+                                        value_positions)
 from groupstats.operators.welch import welch_columns
 from groupstats.plans.prepare import raw_study
 from groupstats.sources.tables import read_survey
@@ -102,10 +102,12 @@ def with_pct_rank(raw: DataFrame) -> DataFrame:
 
     The distinct-salary table is joined back on the salary value; adaptive
     execution broadcasts it when it is small and splits hot values when
-    one salary holds many rows.
+    one salary holds many rows. Rows without a salary match nothing and are
+    dealt out evenly.
     """
-    pos = salary_positions(raw)
-    return (raw.join(pos, on="salary", how="left")
+    spread = F.when(F.col("salary").isNull(), F.xxhash64("response_id", "revision")).otherwise(0)
+    pos = salary_positions(raw).withColumn("_spread", F.lit(0).cast("long"))
+    return (raw.withColumn("_spread", spread).join(pos, on=["salary", "_spread"], how="left").drop("_spread")
                .withColumn("pct_rank", average_rank_fraction(F.col("before"), F.col("c"), F.col("n"))))
 
 
@@ -116,10 +118,11 @@ def salary_pct_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_rank_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank-third brackets applied directly."""
-    ranked = with_pct_rank(_raw(spark, data_dir))
-    bracket = F.when(F.col("c").isNotNull(), rank_bracket(F.col("before"), F.col("c"), F.col("n")))
-    return ranked.select("response_id", "revision", "salary", bracket.alias("salary_bracket"))
+    """Rank-third brackets applied directly, as two salary thresholds."""
+    raw = _raw(spark, data_dir)
+    rule = bracket_rule(salary_positions(raw), "salary", by_rank=True)
+    return raw.select("response_id", "revision", "salary",
+                      bracket_column(F.col("salary"), rule).alias("salary_bracket"))
 
 
 def bracket_size_cells(raw: DataFrame, strata: list[str] | None = None) -> DataFrame:

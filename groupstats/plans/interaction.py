@@ -9,7 +9,7 @@ per level and status, averaged over the observed country and size mix.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,16 +18,18 @@ from groupstats.functions.distributions import t_quantile
 from groupstats.functions.text import EXPERIENCE_LEVELS, REMOTE_LEVELS, SIZE_LEVELS
 from groupstats.operators.describe import pivot_levels
 from groupstats.operators.fdr import bh_adjust
+from groupstats.operators.roles import bind_frame
 from groupstats.operators.regression import (Design, FittedModel, coefficients,
-                                             fit_cells, fit_cells_by, predict, term_activity,
+                                             fit_cells, fit_cells_by, predict, small, term_activity,
                                              wald_interactions, Z_975)
-from groupstats.plans.prepare import (settle_observations, settled_size, size_domain_of_groups,
+from groupstats.plans.prepare import (prepare, settle_observations, settled_size, size_domain_of_groups,
                                       typed_roles)
 from groupstats.session import cut_lineage
-from groupstats.sources.tables import read_survey
+from groupstats.sources.tables import read_partner, read_survey
 
 FACTORS = ["remote_status", "experience_level", "country", "company_size"]
 CELL_KEYS = ["experience_level", "remote_status"]
+MIX_KEYS = ["country", "company_size"]
 
 
 def factor_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,15 +52,17 @@ class Study:
     on first use when not given), checkpointed to the shared folder so a
     lost executor re-reads it instead of rescanning the rows; cell
     statistics, the size domain, the fit and the composition weights are
-    all read from it.
+    all read from it. ``factors`` leaves out the company size where the source
+    has no such column; the study then adjusts for countries alone.
     """
     observations: DataFrame
     size_levels: list[str] | None
     groups: DataFrame | None = None
+    factors: list[str] = field(default_factory=lambda: list(FACTORS))
 
     @property
     def fit_rows(self) -> DataFrame:
-        return self.observations.dropna(subset=FACTORS)
+        return self.observations.dropna(subset=self.factors)
 
     def factor_groups(self) -> DataFrame:
         if self.groups is None:
@@ -66,18 +70,26 @@ class Study:
         return self.groups
 
 
-def load_study(spark: SparkSession, data_dir: str, extra: list[str] | None = None,
-               group_by: list[str] | None = None) -> Study:
+def load_study(spark: SparkSession, data_dir: str, group_by: list[str] | None = None) -> Study:
+    """The study of the survey table of a data folder."""
+    return study_of(read_survey(spark, data_dir), ["response_id", "revision"], group_by)
+
+
+def study_of(raw: DataFrame, passthrough: list[str] | None = None,
+             group_by: list[str] | None = None) -> Study:
     """Prepared observations and their factor groups from one scan.
 
+    ``passthrough`` names the source columns to keep; by default all unbound
+    ones stay.
+
     The kept rows are grouped by the factors (raw size labels) and
     ``group_by`` before the size domain is known; the domain share is then
     read off the groups and applied to them, so the rows are not scanned a
     second time.
     """
     group_by = list(group_by or [])
-    typed = typed_roles(read_survey(spark, data_dir),
-                        passthrough=["response_id", "revision"] + list(extra or []) + group_by)
+    factors = FACTORS if bind_frame(raw)["company_size"] else [f for f in FACTORS if f != "company_size"]
+    typed = typed_roles(raw, None if passthrough is None else list(passthrough) + group_by)
     kept = (typed.where(F.col("salary_in_usd") > 0)
                  .withColumn("log_salary", F.log(F.col("salary_in_usd"))))
     raw_groups = cut_lineage(factor_groups(kept, FACTORS + group_by))
@@ -85,7 +97,7 @@ def load_study(spark: SparkSession, data_dir: str, extra: list[str] | None = Non
     applied = domain["domain_applied"]
     obs = settle_observations(typed, applied)
     groups = raw_groups.withColumn("company_size", settled_size(applied))
-    return Study(obs, SIZE_LEVELS if applied else None, groups)
+    return Study(obs, SIZE_LEVELS if applied else None, groups, list(factors))
 
 
 def build_design(cells: DataFrame, size_levels: list[str] | None) -> Design:
@@ -94,22 +106,23 @@ def build_design(cells: DataFrame, size_levels: list[str] | None) -> Design:
 
     ``cells`` is any table holding every observed factor combination, such
     as the cell moments, so the levels are read without another pass over
-    the rows.
+    the rows. Cells without a company size give no such terms.
     """
     countries = [r[0] for r in cells.select("country").distinct().orderBy("country").collect()]
-    if size_levels is None:
-        size_levels = [r[0] for r in cells.select("company_size").distinct()
-                       .orderBy("company_size").collect()]
-    return Design([("remote_status", REMOTE_LEVELS), ("experience_level", EXPERIENCE_LEVELS),
-                   ("country", countries), ("company_size", list(size_levels))])
+    factors = [("remote_status", REMOTE_LEVELS), ("experience_level", EXPERIENCE_LEVELS), ("country", countries)]
+    if "company_size" in cells.columns:
+        found = size_levels or [r[0] for r in cells.select("company_size").distinct()
+                                .orderBy("company_size").collect()]
+        factors.append(("company_size", list(found)))
+    return Design(factors)
 
 
 def study_cells(study: Study, by: list[str] | None = None) -> DataFrame:
     """Log-salary moments per factor cell with every factor present, read
     from the cached factor groups (unique on the factors and ``by``)."""
     by = list(by or [])
-    return (study.factor_groups().dropna(subset=FACTORS + by)
-                 .select(*by, *FACTORS, "n", "m", "ss"))
+    return (study.factor_groups().dropna(subset=study.factors + by)
+                 .select(*by, *study.factors, "n", "m", "ss"))
 
 
 def fit_study(study: Study) -> tuple[FittedModel, DataFrame]:
@@ -210,30 +223,27 @@ def interaction_wald_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return wald_interactions(spark, model)
 
 
-def composition(fit_rows: DataFrame, keys: list[str], count: str | None = None) -> DataFrame:
-    """Each observed key combination's share of the fit rows.
-
-    With ``count``, ``fit_rows`` is already aggregated (such as the cell
-    moments) and its counts are summed instead of counting rows.
-    """
-    n = F.sum(count) if count else F.count(F.lit(1))
-    counts = fit_rows.groupBy(*keys).agg(n.alias("n"))
+def composition(cells: DataFrame) -> DataFrame:
+    """Share of the fit rows of each country and company size, or of each
+    country where the cells have no size."""
+    counts = cells.groupBy(*[k for k in MIX_KEYS if k in cells.columns]).agg(F.sum("n").alias("n"))
     total = F.sum("n").over(Window.partitionBy())
     return counts.withColumn("w", F.col("n") / total)
 
 
 def composition_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     study = load_study(spark, data_dir)
-    return composition(study_cells(study), ["country", "company_size"], count="n")
+    return composition(study_cells(study))
 
 
 def scenarios(weights: DataFrame, model: FittedModel) -> DataFrame:
     """Every level x status scenario over every composition pair, predicted."""
     grid = F.array(*[F.struct(F.lit(e).alias("experience_level"), F.lit(s).alias("remote_status"))
                      for e in EXPERIENCE_LEVELS for s in REMOTE_LEVELS])
-    rows = (weights.select("country", "company_size", "w", F.explode(grid).alias("_g"))
-                   .select("_g.experience_level", "_g.remote_status", "country", "company_size", "w"))
-    keys = ["experience_level", "remote_status", "country", "company_size"]
+    mix = [k for k in MIX_KEYS if k in weights.columns]
+    rows = (weights.select(*mix, "w", F.explode(grid).alias("_g"))
+                   .select("_g.experience_level", "_g.remote_status", *mix, "w"))
+    keys = CELL_KEYS + mix
     pred = predict(rows, model, keys, Z_975)
     return pred.select(*keys, "w", F.col("pred").alias("pred_log_mean"),
                        F.col("pred_se").alias("pred_log_se"),
@@ -243,7 +253,7 @@ def scenarios(weights: DataFrame, model: FittedModel) -> DataFrame:
 def scenario_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     study = load_study(spark, data_dir)
     model, cells = fit_study(study)
-    return scenarios(composition(cells, ["country", "company_size"], count="n"), model)
+    return scenarios(composition(cells), model)
 
 
 def adjusted(scen: DataFrame) -> DataFrame:
@@ -265,12 +275,12 @@ def predict_rows(study: Study, model: FittedModel, cells: DataFrame) -> DataFram
     """Fitted value, interval and residual for every fit row.
 
     Predictions are made once per cell and joined back to the rows on the
-    factor keys; the cell table is small and adaptive execution broadcasts
-    it, or splits a hot cell across tasks.
+    factor keys. Cells are counted first: few of them are broadcast, so a cell
+    with very many rows isn't gathered.
     """
     keys = model.design.keys()
     per_cell = predict(cells.select(*keys), model, keys, Z_975)
-    rows = study.fit_rows.join(per_cell, on=keys, how="inner")
+    rows = study.fit_rows.join(small(per_cell, cells.count()), on=keys, how="inner")
     return rows.select("response_id", "revision", "log_salary", F.col("pred").alias("fitted"),
                        F.col("pred_lo").alias("fit_lo"), F.col("pred_hi").alias("fit_hi"),
                        (F.col("log_salary") - F.col("pred")).alias("residual"))
@@ -334,6 +344,7 @@ def country_remote_penalty(study: Study) -> DataFrame:
     set of aggregations over the cached cells, each with its own design.
     """
     cells = study_cells(study)
+    sized = "company_size" in cells.columns
     spark = cells.sparkSession
     status = F.col("remote_status")
     levels = (cells.groupBy("country")
@@ -344,7 +355,7 @@ def country_remote_penalty(study: Study) -> DataFrame:
                         F.sum(F.when(status == "On-site", F.col("n") * F.col("m"))).alias("s_onsite"),
                         F.collect_set("remote_status").alias("statuses"),
                         F.collect_set("experience_level").alias("levels"),
-                        F.array_sort(F.collect_set("company_size")).alias("sizes"))
+                        F.array_sort(F.collect_set("company_size" if sized else F.lit(""))).alias("sizes"))
                    .where((F.col("n_remote") > 0) & (F.col("n_onsite") > 0))
                    .collect())
     designs, info = {}, {}
@@ -353,7 +364,7 @@ def country_remote_penalty(study: Study) -> DataFrame:
         designs[r["country"]] = Design(
             [("remote_status", _observed(REMOTE_LEVELS, r["statuses"])),
              ("experience_level", _observed(EXPERIENCE_LEVELS, r["levels"])),
-             ("company_size", sizes)], interact=False)
+             *([("company_size", sizes)] if sized else [])], interact=False)
         info[r["country"]] = r
     models = fit_cells_by(cells, designs, "country") if designs else {}
     out = []
@@ -372,3 +383,69 @@ def remote_penalty_hc3_by_country(spark: SparkSession, data_dir: str) -> DataFra
     """The remote penalty per country inside the log-salary regression, with
     HC3 errors, beside the unadjusted gap of mean log salaries."""
     return country_remote_penalty(load_study(spark, data_dir))
+
+
+def gap_decomposition(study: Study) -> DataFrame:
+    """The remote against on-site gap of log salary per experience level, in two parts.
+
+    Only cells of country and company size with both statuses are compared.
+    ``mix_effect`` is due to the two statuses' different shares of the cells,
+    ``within_effect`` to different pay within a cell (midpoint weights), and
+    they add up to ``gap``. All three are null without a cell to compare.
+    """
+    status, n, m = F.col("remote_status"), F.col("n"), F.col("m")
+    arm = lambda name, value: F.max(F.when(status == name, value))
+    rows = study_cells(study).where(status.isin("Remote", "On-site"))
+    cells = (rows.groupBy("experience_level", *[k for k in MIX_KEYS if k in rows.columns])
+             .agg(arm("Remote", n).alias("nr"), arm("Remote", m).alias("mr"),
+                  arm("On-site", n).alias("no"), arm("On-site", m).alias("mo")))
+    both = F.col("nr").isNotNull() & F.col("no").isNotNull()
+    mean_of = lambda value, rows: F.try_divide(F.sum(F.when(both, F.col(rows) * value)), F.sum(F.when(both, F.col(rows))))
+    apart, together = F.col("mr") - F.col("mo"), F.col("mr") + F.col("mo")
+    count = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
+    return cells.groupBy("experience_level").agg(
+        count(F.when(both, F.col("nr"))).alias("n_remote"), count(F.when(both, F.col("no"))).alias("n_onsite"),
+        count(F.when(~both, F.coalesce("nr", "no"))).alias("n_unmatched"),
+        (mean_of(F.col("mr"), "nr") - mean_of(F.col("mo"), "no")).alias("gap"),
+        ((mean_of(together, "nr") - mean_of(together, "no")) / 2).alias("mix_effect"),
+        ((mean_of(apart, "nr") + mean_of(apart, "no")) / 2).alias("within_effect"))
+
+
+def remote_gap_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the remote gap is due to where people work, per level."""
+    return gap_decomposition(load_study(spark, data_dir))
+
+
+def salary_scores(study: Study, records: DataFrame, key: str) -> DataFrame:
+    """Salaries of another feed beside what the study's model expects for them.
+
+    ``records`` are prepared observations with a ``key``, whose copies count
+    once. Expected values exist for countries that the fit has seen and are null
+    otherwise. ``std_residual`` is in units of the fit's residual deviation,
+    null when the fit leaves none.
+    """
+    model, cells = fit_study(study)
+    keys = model.design.keys()
+    fitted = predict(cells, model, keys)
+    left = fitted.agg(F.sum(F.col("ss") + F.col("n") * (F.col("m") - F.col("pred")) ** 2)).first()[0] or 0.0
+    spare = model.n_obs - model.rank
+    deviation = math.sqrt(left / spare) if spare > 0 else 0.0
+    rows = records.dropDuplicates([key]).select(key, *keys, "log_salary")
+    asked = cut_lineage(rows.select(*keys).dropna().distinct().join(cells.select("country").distinct(), "country"))
+    expected = predict(asked, model, keys).select(*keys, F.col("pred").alias("pred_log"))
+    residual = F.col("log_salary") - F.col("pred_log")
+    return (rows.join(small(expected, asked.count()), keys, "left")
+            .select(key, "country", "remote_status", "experience_level", "log_salary", "pred_log",
+                    residual.alias("residual"),
+                    (residual / F.lit(deviation or None).cast("double")).alias("std_residual")))
+
+
+def partner_salary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner salaries scored by the survey's model, to find those that don't fit.
+
+    The feeds label company sizes differently, so the model has no size terms.
+    """
+    survey = read_survey(spark, data_dir)
+    size = bind_frame(survey)["company_size"]
+    study = study_of(survey.drop(size) if size else survey, ["response_id"])
+    return salary_scores(study, prepare(read_partner(spark, data_dir), ["record_ref"], with_size=False), "record_ref")

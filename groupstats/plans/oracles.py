@@ -310,6 +310,62 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY response_id ORDER BY revision DESC) AS rn
   FROM survey_responses) WHERE rn = 1"""
 
+PARTNER_LATEST_RECORDS_SQL = "SELECT DISTINCT * FROM partner_submissions"
+
+CURRENCY_CONVERSION_AUDIT_SQL = f"""
+WITH rates AS (
+  SELECT DISTINCT response_id, revision, {_text('salary_currency')} AS salary_currency, work_year,
+         {_num('salary')} / {_num('salary_in_usd')} AS rate
+  FROM survey_responses
+  WHERE {_num('salary')} > 0 AND {_num('salary_in_usd')} > 0
+    AND {_text('salary_currency')} IS NOT NULL AND work_year IS NOT NULL
+), usual AS (
+  SELECT salary_currency, work_year, quantile_cont(rate, 0.5) AS usual_rate FROM rates GROUP BY ALL
+)
+SELECT response_id, revision, salary_currency, work_year, rate, usual_rate, rate / usual_rate AS rate_ratio
+FROM rates JOIN usual USING (salary_currency, work_year)"""
+
+# Characters that Unicode counts as white space.
+_WHITE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+JOB_TITLE_SALARIES_SQL = f"""
+WITH current AS ({LATEST_RESPONSES_SQL}),
+titled AS (
+  SELECT lower(trim(regexp_replace({_text('job_title')}, '{_WHITE}', ' ', 'g'))) AS job_title,
+         {_num('salary_in_usd')} AS usd, {_status('remote_ratio')} AS status
+  FROM current)
+SELECT job_title, count(*) AS n, quantile_cont(usd, 0.25) AS q1, quantile_cont(usd, 0.5) AS median,
+       quantile_cont(usd, 0.75) AS q3,
+       count(*) FILTER (WHERE status = 'Remote') / nullif(count(status), 0) AS share_remote
+FROM titled WHERE usd > 0 AND job_title != '' GROUP BY job_title"""
+
+REMOTE_GAP_DECOMPOSITION_SQL = f"""
+WITH {PREPARED_SURVEY_CTE},
+cells AS (
+  SELECT experience_level, country, company_size,
+         count(*) FILTER (WHERE remote_status = 'Remote') AS nr,
+         count(*) FILTER (WHERE remote_status = 'On-site') AS no,
+         avg(log_salary) FILTER (WHERE remote_status = 'Remote') AS mr,
+         avg(log_salary) FILTER (WHERE remote_status = 'On-site') AS mo
+  FROM prepared
+  WHERE remote_status IN ('Remote', 'On-site') AND country IS NOT NULL
+    AND experience_level IS NOT NULL AND company_size IS NOT NULL
+  GROUP BY ALL
+), matched AS (
+  SELECT *, nr / sum(nr) OVER (PARTITION BY experience_level) AS pr,
+         no / sum(no) OVER (PARTITION BY experience_level) AS po
+  FROM cells WHERE nr > 0 AND no > 0
+), totals AS (
+  SELECT experience_level, sum(nr + no) AS n_all FROM cells GROUP BY ALL
+), parts AS (
+  SELECT experience_level, sum(nr) AS nr, sum(no) AS no, sum(pr * mr) - sum(po * mo) AS gap,
+         sum((pr - po) * (mr + mo) / 2) AS mix_effect, sum((mr - mo) * (pr + po) / 2) AS within_effect
+  FROM matched GROUP BY ALL
+)
+SELECT experience_level, coalesce(nr, 0)::BIGINT AS n_remote, coalesce(no, 0)::BIGINT AS n_onsite,
+       (n_all - coalesce(nr + no, 0))::BIGINT AS n_unmatched, gap, mix_effect, within_effect
+FROM totals LEFT JOIN parts USING (experience_level)"""
+
 _SURVEY_COLUMNS = [("response_id", False), ("revision", False), ("submitted_at", False),
                    ("ingested_at", False), ("work_year", False), ("experience_level", True),
                    ("employment_type", True), ("job_title", True), ("salary", True),
@@ -365,6 +421,10 @@ ORACLE_SQL = {
     "country_mean_ci_top10": COUNTRY_MEAN_CI_TOP10_SQL,
     "remote_onsite_box": REMOTE_ONSITE_BOX_SQL,
     "latest_responses": LATEST_RESPONSES_SQL,
+    "partner_latest_records": PARTNER_LATEST_RECORDS_SQL,
+    "currency_conversion_audit": CURRENCY_CONVERSION_AUDIT_SQL,
+    "job_title_salaries": JOB_TITLE_SALARIES_SQL,
+    "remote_gap_decomposition": REMOTE_GAP_DECOMPOSITION_SQL,
     "column_missing_profile": COLUMN_MISSING_PROFILE_SQL,
     "daily_submissions_late_split": DAILY_SUBMISSIONS_LATE_SPLIT_SQL,
 }

@@ -9,6 +9,8 @@ profile missing values and show how every raw code decodes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, StringType, StructField, StructType)
@@ -95,17 +97,41 @@ def settle_observations(typed: DataFrame, domain_applied: bool) -> DataFrame:
 
 
 def prepare(raw: DataFrame, passthrough: list[str] | None = None,
-            tokens: list[str] = MISSING_TOKENS) -> DataFrame:
+            tokens: list[str] = MISSING_TOKENS, with_size: bool = True) -> DataFrame:
     """Raw rows to clean observations (roles bound by alias).
 
     Columns: ``passthrough`` (by default every unbound source column),
     then country, salary_in_usd, remote_status, experience_level,
     company_size and log_salary. Fails naming any missing required role.
+    Which sizes count depends on all kept rows, which takes a scan of its own;
+    callers that don't need the size leave it out with ``with_size=False``.
     """
     typed = typed_roles(raw, passthrough, tokens)
+    if not with_size:
+        return settle_observations(typed, False).drop("company_size")
     return settle_observations(typed, size_domain(typed)["domain_applied"])
 
 
+def prepare_exports(exports: dict[int, DataFrame], path: str) -> DataFrame:
+    """Exports whose column names differ, prepared and written as one table.
+
+    Roles bind to each export's own columns and each settles its own size
+    domain. ``export`` holds the key of the row's export; other source columns
+    pass through and are null where an export lacks them. An export without a
+    required role fails, naming the export, the role and its aliases.
+    """
+    parts = []
+    for key, raw in exports.items():
+        try:
+            part = prepare(raw)
+        except ValueError as problem:
+            raise ValueError(f"export {key}: {problem}") from problem
+        parts.append(part.select(F.lit(key).alias("export"), *part.columns))
+    table = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def rejection_reason(salary_text, tokens: list[str] = MISSING_TOKENS):
     """Why a salary text fails preparation, or null if it passes."""
     c = F.col(salary_text) if isinstance(salary_text, str) else salary_text
@@ -265,12 +291,12 @@ def resolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_rows(raw: DataFrame, key: str = "response_id", version: str = "revision") -> DataFrame:
     """One row per key: the row with the highest version, all columns as stored.
 
-    ``max_by`` over a struct is an ordinary aggregate with map-side partial
-    aggregation, so redelivered copies collapse before the shuffle.
+    Whole rows can only be aggregated in sorted order. Rows are dealt out by
+    the key first, so they are sorted once and not again before the shuffle.
+    A missing version counts as the lowest.
     """
-    cols = raw.columns
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version))
-    return raw.groupBy(key).agg(best.alias("_row")).select("_row.*")
+    best = F.max_by(F.struct(*[F.col(c) for c in raw.columns]), F.struct(version))
+    return raw.repartition(F.col(key)).groupBy(key).agg(best.alias("_row")).select("_row.*")
 
 
 def latest_responses_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,10 @@ from groupstats.operators.regression import coefficients, wald_interactions
 from groupstats.plans import hypothesis as hyp
 from groupstats.plans import interaction as inter
 from groupstats.plans.distribution import distribution, write_distribution
-from groupstats.plans.prepare import rejected_rows
+from groupstats.plans.prepare import prepare, rejected_rows
 from groupstats.session import run_folder
 from groupstats.sources.csv import write_report
-from groupstats.sources.tables import read_survey
+from groupstats.sources.tables import read_partner, read_survey
 
 MANIFEST_SCHEMA = "table string, path string, n_rows long"
 
@@ -114,8 +114,10 @@ def write_interaction_tables(spark: SparkSession, study: inter.Study, out_dir: s
         order_by=["position"], decimals=6, hidden=("position",))
     put("ols_remote_x_experience_wald",
         wald_interactions(spark, model).withColumnRenamed("p_value", "pval"), decimals=6)
-    weights = inter.composition(cells, ["country", "company_size"], count="n")
-    put("interaction_adjusted_predictions", inter.adjusted(inter.scenarios(weights, model)),
+    put("ols_remote_x_experience_fit", spark.createDataFrame(
+        [(model.n_obs, model.design.p, model.rank, model.leverage_one_rows)],
+        "n_rows long, n_terms int, design_rank int, leverage_one_rows long"))
+    put("interaction_adjusted_predictions", inter.adjusted(inter.scenarios(inter.composition(cells), model)),
         order_by=_by_level(), decimals=2)
     return written
 
@@ -127,25 +129,39 @@ def interaction_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _manifest(spark, write_interaction_tables(spark, study, out_dir))
 
 
+def adjusted_salaries(study: inter.Study, out_dir: str) -> DataFrame:
+    """Write the tables of the interaction study; return its adjusted salaries unrounded."""
+    tables = {name: table for name, _, table in write_interaction_tables(
+        study.observations.sparkSession, study, out_dir)}
+    return tables["interaction_adjusted_predictions"]
+
+
 def salary_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      min_n: int = 50, top_n: int = 20) -> DataFrame:
     """Prepare the data, then run the distribution, interaction and hypothesis
-    reports, writing every table under one output folder."""
+    reports, writing every table under one output folder.
+
+    Prepared tables, that of the partner feed included, keep all other columns
+    of their source.
+    """
     out_dir = out_dir or run_folder(spark, "salary_study_run")
-    study = inter.load_study(spark, data_dir)
+    study = inter.study_of(read_survey(spark, data_dir))
     prepared_path = f"{out_dir}/prepared_observations"
     study.observations.write.mode("overwrite").parquet(prepared_path)
     prepared = spark.read.parquet(prepared_path)
+    partner_path = f"{out_dir}/prepared_partner_submissions"
+    prepare(read_partner(spark, data_dir)).write.mode("overwrite").parquet(partner_path)
     rejected_path = f"{out_dir}/rejected_responses"
     rejected_rows(read_survey(spark, data_dir), ["response_id", "revision"]) \
         .write.mode("overwrite").parquet(rejected_path)
     written = [("prepared_observations", prepared_path, prepared),
+               ("prepared_partner_submissions", partner_path, spark.read.parquet(partner_path)),
                ("rejected_responses", rejected_path, spark.read.parquet(rejected_path))]
     report = distribution(prepared, min_n, top_n)
     paths = write_distribution(report, out_dir)
     written += [("remote_distribution_by_country_counts", paths["counts"], report),
                 ("remote_distribution_by_country_pct", paths["pct"], report)]
-    study = inter.Study(prepared, study.size_levels)
+    study = inter.Study(prepared, study.size_levels, study.groups, study.factors)
     written += write_interaction_tables(spark, study, out_dir)
     written += write_hypothesis_tables(spark, data_dir, out_dir)
     return _manifest(spark, written)

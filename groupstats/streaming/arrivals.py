@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from groupstats.plans.prepare import latest_rows
 from groupstats.session import run_folder
 from groupstats.streaming.common import (epoch_writer, read_epochs, read_files, run_to_end,
                                          table_glob)
+from groupstats.sources.tables import PARTNER_SCHEMA, PARTNER_TABLE, SURVEY_SCHEMA
 
 LATE_AFTER = "30 days"
 
@@ -142,7 +144,8 @@ def latest_responses_stream(spark: SparkSession, source: str, out_dir: str,
                             key: str = "response_id", version: str = "revision",
                             max_files_per_trigger: int | None = None,
                             base_path: str | None = None,
-                            compact_every: int = COMPACT_EVERY) -> DataFrame:
+                            compact_every: int = COMPACT_EVERY,
+                            schema: StructType = SURVEY_SCHEMA) -> DataFrame:
     """Upsert each arriving batch into a table keyed by ``key``.
 
     A batch writes only its own rows, reduced to the highest version per
@@ -153,7 +156,7 @@ def latest_responses_stream(spark: SparkSession, source: str, out_dir: str,
     matter). A replayed batch rewrites the same folders from the same
     inputs, so restarts neither lose nor double rows.
     """
-    raw = read_files(spark, source, max_files_per_trigger=max_files_per_trigger,
+    raw = read_files(spark, source, schema, max_files_per_trigger=max_files_per_trigger,
                      base_path=base_path)
     query = (raw.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
                 .foreachBatch(_upsert_writer(spark, out_dir, key, version, compact_every))
@@ -170,3 +173,10 @@ def current_table(spark: SparkSession, out_dir: str, columns: list[str],
 def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_responses_stream(spark, table_glob(data_dir),
                                    run_folder(spark, "latest_responses"), base_path=data_dir)
+
+
+def partner_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per partner record, with redelivered copies collapsed."""
+    return latest_responses_stream(spark, table_glob(data_dir, PARTNER_TABLE),
+                                   run_folder(spark, "partner_latest_records"), key="record_ref",
+                                   version="received_at", base_path=data_dir, schema=PARTNER_SCHEMA)

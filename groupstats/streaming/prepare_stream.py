@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groupstats.functions.text import SIZE_LEVELS
+from groupstats.operators.roles import bind_frame
 from groupstats.plans.prepare import SIZE_SHARE_THRESHOLD, rejection_reason, typed_roles
 from groupstats.session import run_folder
 from groupstats.streaming.common import read_epochs, read_files, run_to_end, table_glob
@@ -15,7 +16,7 @@ KEYS = ["response_id", "revision"]
 
 def _batch_writer(out_dir: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.select(*KEYS, *[c for c in bind_frame(batch).values() if c]).persist()
         typed = typed_roles(batch, passthrough=KEYS)
         kept = (typed.where(F.col("salary_in_usd") > 0)
                      .withColumn("log_salary", F.log("salary_in_usd")))

@@ -40,6 +40,10 @@ JOBS = {
     "country_mean_ci_top10": hypothesis.country_mean_ci_top10,
     "remote_onsite_box": hypothesis.remote_onsite_box,
     "latest_responses": arrivals.latest_responses,
+    "partner_latest_records": arrivals.partner_latest_records,
+    "currency_conversion_audit": cohorts.currency_conversion_audit,
+    "job_title_salaries": cohorts.job_title_salaries,
+    "remote_gap_decomposition": interaction.remote_gap_decomposition,
     "column_missing_profile": prepare.column_missing_profile,
     "daily_submissions_late_split": arrivals.daily_submissions_late_split,
 }

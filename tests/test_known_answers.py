@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from groupstats.functions import distributions
 from groupstats.operators.contingency import chi_square, crosstab_cells
 from groupstats.operators.describe import box_summary, mean_interval_normal
 from groupstats.operators.fdr import bh_adjust, bh_adjust_distributed
@@ -280,3 +281,25 @@ def test_winsorized_moments_match_numpy(spark):
             assert r["sd_winsorized"] == pytest.approx(w.std(ddof=1), rel=1e-9)
         else:
             assert r["sd_raw"] is None and r["sd_winsorized"] is None
+
+
+def test_constant_rest_has_no_variance(spark):
+    df = samples(spark, {"a": [0.1, 0.1, 0.1], "b": [0.7, 0.7], "c": [0.7, 0.7, 0.7]})
+    r = {x["g"]: x for x in one_vs_rest(df, "v", "g").collect()}
+    assert r["a"]["t_stat"] is None and r["a"]["p_value_raw"] is None and r["a"]["cohens_d"] == 0.0
+    assert r["a"]["mean_rest"] == 0.7
+    assert r["b"]["t_stat"] is not None
+
+
+def test_t_quantiles_at_every_size():
+    known = {1: 12.706205, 3: 3.182446, 10: 2.228139, 100: 1.983972, 1e6: 1.959966, 1e9: 1.959964, 1e13: 1.959964}
+    got = distributions.t_ppf(np.full(len(known), 0.975), np.array(list(known)))
+    assert got == pytest.approx(list(known.values()), abs=2e-6)
+
+
+def test_studentized_range_values():
+    # Published tables give three decimals.
+    for k, nu, q in ((3, 10, 3.877), (3, 1e6, 3.314), (3, 1e13, 3.314), (10, 20, 5.008)):
+        assert distributions.srange_isf(0.05, k, nu) == pytest.approx(q, abs=6e-4)
+        at = np.array([0.0, 0.3, 1.0, q, 7.5, 12.0])
+        assert distributions.srange_tail(at, k, nu) == pytest.approx(distributions.srange_sf(at, k, nu), abs=1e-9)

@@ -133,3 +133,64 @@ def test_country_remote_penalty_matches_row_fits(spark):
     for (p, c), a in zip(ps, adj):
         assert got[c]["p_value_fdr_bh"] == pytest.approx(a, rel=1e-12)
         assert got[c]["reject"] == (a <= 0.05)
+
+
+def survey_like(spark, n=900):
+    """Made-up survey rows without a company size."""
+    rng = np.random.default_rng(3)
+    rows = [(i, str(round(float(np.exp(rng.normal(11, 0.4))))), str(rng.choice([0, 50, 100])),
+             str(rng.choice(["AA", "BB", "CC"])), str(rng.choice(["EN", "MI", "SE", "EX"]))) for i in range(n)]
+    return spark.createDataFrame(rows, "response_id long, salary_in_usd string, remote_ratio string, "
+                                       "employee_residence string, experience_level string")
+
+
+def test_study_without_sizes_adjusts_for_countries(spark):
+    from groupstats.plans import interaction
+
+    study = interaction.study_of(survey_like(spark))
+    model, cells = interaction.fit_study(study)
+    assert model.n_obs == 900 and not any("company_size" in name for name in model.design.names)
+    rows = [(r.remote_status, r.experience_level, r.country, "", r.log_salary) for r in study.fit_rows.collect()]
+    beta, V = numpy_fit(rows, model.design)
+    assert model.coef == pytest.approx(beta, abs=1e-9)
+    weights = interaction.composition(cells)
+    assert weights.columns == ["country", "n", "w"]
+    share = {r.country: r.w for r in weights.collect()}
+    index = {name: i for i, name in enumerate(model.design.names)}
+    got = {(r.experience_level, r.remote_status): r for r in
+           interaction.adjusted(interaction.scenarios(weights, model)).collect()}
+    assert len(got) == 12
+    for (level, status), r in got.items():
+        terms = [f"C(remote_status)[T.{status}]", f"C(experience_level)[T.{level}]",
+                 f"C(remote_status)[T.{status}]:C(experience_level)[T.{level}]"]
+        mean, low = 0.0, 0.0
+        for country, w in share.items():
+            x = np.zeros(len(beta))
+            x[[0] + [index[t] for t in terms + [f"C(country)[T.{country}]"] if t in index]] = 1
+            mean += w * (x @ beta)
+            low += w * (x @ beta - 1.959963984540054 * np.sqrt(x @ V @ x))
+        assert r.pred_log_mean == pytest.approx(mean, abs=1e-9)
+        assert r.pred_log_lo == pytest.approx(low, abs=1e-9)
+
+
+def test_records_are_scored_by_the_model_of_the_survey(spark):
+    from groupstats.plans import interaction
+
+    study = interaction.study_of(survey_like(spark))
+    records = spark.createDataFrame(
+        [(1, "AA", "Remote", "Mid", 11.0), (1, "AA", "Remote", "Mid", 11.0), (2, "ZZ", "Remote", "Mid", 11.0),
+         (3, "BB", None, "Mid", 11.0)],
+        "record_ref long, country string, remote_status string, experience_level string, log_salary double")
+    got = {r.record_ref: r for r in interaction.salary_scores(study, records, "record_ref").collect()}
+    assert set(got) == {1, 2, 3} and got[2].pred_log is None and got[3].std_residual is None
+    model, _ = interaction.fit_study(study)
+    rows = [(r.remote_status, r.experience_level, r.country, "", r.log_salary) for r in study.fit_rows.collect()]
+    index = {name: i for i, name in enumerate(model.design.names)}
+    def fitted(status, level, country):
+        names = ["Intercept", f"C(remote_status)[T.{status}]", f"C(experience_level)[T.{level}]",
+                 f"C(country)[T.{country}]", f"C(remote_status)[T.{status}]:C(experience_level)[T.{level}]"]
+        return sum(model.coef[index[n]] for n in names if n in index)
+    left = sum((r[4] - fitted(*r[:3])) ** 2 for r in rows)
+    assert got[1].pred_log == pytest.approx(fitted("Remote", "Mid", "AA"), abs=1e-9)
+    assert got[1].std_residual == pytest.approx(
+        (11.0 - got[1].pred_log) / np.sqrt(left / (len(rows) - model.rank)), rel=1e-9)
