@@ -8,8 +8,9 @@ and one sample is drawn in each, so a shingle is hashed once and not once for
 each of the samples (Li et al., 2019); empty bins borrow from others by a fixed
 order. Bands of samples bucket the texts, every text of a bucket is compared
 with the bucket's centre, and the links that reach the threshold are closed to
-groups by connected components. Work grows with the texts in a bucket, never
-with its pairs.
+groups by connected components. Buckets that still hold several groups draw new
+centres until these link no more groups. Work grows with the texts in a bucket,
+never with its pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 COMMON_SHARE = 0.01     # shingles in a smaller share of the documents all weigh the same
 BINS, BAND_ROWS = 64, 4
+NEW_CENTRES = 8         # drawn in each round from a bucket that holds several groups
 _ID_BITS = np.uint64(44)
 _ID_MASK = np.uint64((1 << 44) - 1)
 
@@ -100,9 +102,15 @@ def _uniform(bits: np.ndarray) -> np.ndarray:
 
 
 def signatures(block: Block, k: int, weights: Weights) -> tuple[np.ndarray, np.ndarray]:
-    """A sample from each bin of every row, and which rows have words."""
+    """A sample from each bin of every row, and which rows have words.
+
+    Every occurrence of a shingle counts as an element of its own. That leaves
+    the similarity as it is and spreads a much repeated shingle over the bins.
+    """
     row, ids, count = shingle_counts(block, k)
-    weight = np.log(count * weights.of(ids))
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    row, weight = np.repeat(row, count), np.repeat(np.log(weights.of(ids)), count)
+    ids = mix(np.repeat(ids, count) ^ nth.astype(np.uint64) << _ID_BITS)
     one, two, three = (mix(ids + np.uint64(seed)) for seed in (1 << 50, 2 << 50, 3 << 50))
     r = -np.log(_uniform(one) * _uniform(one >> np.uint64(32)))
     c = -np.log(_uniform(two) * _uniform(two >> np.uint64(32)))
@@ -174,6 +182,20 @@ def _similarity(k: int, weights: Weights):
     return run
 
 
+def _new_pairs(open_: DataFrame, group: DataFrame, turn: int) -> DataFrame:
+    """Texts of each bucket beside centres newly drawn from its other groups."""
+    placed = tables.written(
+        open_.join(group.withColumnRenamed("node", "text_key"), "text_key", "left")
+        .select("bucket", "text_key", F.coalesce("component", "text_key").alias("component")), "near")
+    lot = F.xxhash64("text_key", "bucket", F.lit(turn))
+    centres = (placed.groupBy("bucket", F.pmod(lot, F.lit(NEW_CENTRES)).alias("draw"))
+               .agg(F.max_by(F.struct("text_key", "component"), lot).alias("centre")))
+    return tables.written(
+        placed.join(centres, "bucket").where("component != centre.component")
+        .select(F.least("text_key", "centre.text_key").alias("a"), F.greatest("text_key", "centre.text_key").alias("b"))
+        .distinct(), "near")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Assign every document to a group of near-duplicate texts.
@@ -205,7 +227,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rank = F.least("n", F.lit(1 << 20)) * (1 << 42) + F.pmod(F.xxhash64("text_key", "bucket"), F.lit(1 << 42))
     centres = tables.written(
         members.groupBy("bucket").agg(F.max_by("text_key", rank).alias("centre"), F.count(F.lit(1)).alias("texts"))
-        .where("texts > 1").select("bucket", "centre"), "near")
+        .where("texts > 1"), "near")
     pairs = tables.written(
         members.join(centres, "bucket").where("text_key != centre")
         .select(F.least("text_key", "centre").alias("a"), F.greatest("text_key", "centre").alias("b")).distinct(),
@@ -218,12 +240,24 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     chosen = tables.written(texts.join(source, ["text_key", "key_id"]).select("text_key", "text"), "near")
     one = chosen.select(F.col("text_key").alias("a"), "text")
     other = chosen.select(F.col("text_key").alias("b"), F.col("text").alias("other"))
-    links = tables.written(
-        pairs.join(one, "a").join(other, "b").select("a", "b", "text", "other")
-        .mapInArrow(_similarity(shingle_words, weights), "a long, b long, similarity double")
-        .where(F.col("similarity") >= similarity).select("a", "b").distinct(), "near")
 
-    group = connected_components(links, "near").withColumnRenamed("node", "text_key")
+    def linked(pairs: DataFrame) -> DataFrame:
+        return tables.written(
+            pairs.join(one, "a").join(other, "b").select("a", "b", "text", "other")
+            .mapInArrow(_similarity(shingle_words, weights), "a long, b long, similarity double")
+            .where(F.col("similarity") >= similarity).select("a", "b").distinct(), "near")
+
+    links = linked(pairs)
+    group = tables.written(connected_components(links, "near"), "near")
+    # Two texts in a bucket were compared already; more can be similar to each other and not to the centre.
+    open_ = tables.written(
+        members.join(centres.where("texts > 2").select("bucket"), "bucket").select("bucket", "text_key"), "near")
+    turn = 0
+    while not (more := linked(_new_pairs(open_, group, turn))).isEmpty():
+        links = links.union(more)
+        group = tables.written(connected_components(group.toDF("a", "b").union(more), "near"), "near")
+        turn += 1
+    group = group.withColumnRenamed("node", "text_key")
     degree = (links.select(F.explode(F.array("a", "b")).alias("text_key"))
               .groupBy("text_key").agg(F.count(F.lit(1)).alias("n_links")))
     known = group.join(degree, "text_key", "left")

@@ -54,6 +54,27 @@ def test_groups_follow_brute_force_similarity(spark):
     assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == sorted(set(group))
 
 
+def test_much_repeated_lines_count_by_their_weight(spark):
+    # Texts that share one line many times over, each with a few words of its own.
+    rows = [(i, "the same line on and on " * 400 + " ".join(f"own{i}x{j}" for j in range(20)), "x", "y")
+            for i in range(12)]
+    rows += [(100 + i, " ".join(f"other{i}x{j}" for j in range(50)), "x", "y") for i in range(12)]
+    groups = {r.doc_id: r.group_id for r in near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert groups == {i: 0 if i < 100 else i for i, *_ in rows}
+
+
+def test_chains_inside_one_bucket_are_followed(spark):
+    # Each text replaces a few more words of the last one, so its far relatives are no near duplicates.
+    words = [f"w{i}" for i in range(600)]
+    rows = []
+    for i in range(40):
+        rows.append((i, " ".join(words), "x", "y"))
+        for j in range(4):
+            words[(i * 4 + j) * 3 % 600] = f"new{i}x{j}"
+    groups = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.group_id for r in groups} == {0}
+
+
 def test_odd_rows(spark):
     long_text = " ".join(f"x{i}" for i in range(30000))
     rows = [(1, None), (2, ""), (3, " \n"), (4, "one two"), (5, "one two"), (6, "one"), (None, "one"), (7, long_text),
