@@ -113,7 +113,7 @@ def string_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)), offsets
 
 
-def blocks(column: pa.Array, max_bytes: int = 1 << 22) -> Iterator[Block]:
+def blocks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[Block]:
     """Split a string column into word blocks of about ``max_bytes``; a longer text is a block alone."""
     data, offsets = string_parts(column)
     a, rows = 0, len(offsets) - 1
