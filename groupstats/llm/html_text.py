@@ -4,8 +4,9 @@ A first pass hashes every container element of a page with all it holds; Spark
 counts on how many pages of a host each subtree occurs. Subtrees that recur on
 many pages are the site's template and are deleted in the second pass, along
 with elements whose name or class marks them as menus, adverts, comments and
-the like. Prose inside an article is never taken for a template, so copies of an
-article on one host keep their text.
+the like. Nothing inside an article is taken for a template, nor is an article
+deleted with a container around it, so copies of an article on one host keep
+their text.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ _EMPTY = frozenset(("hr",))
 
 
 def read_page(html: str, templates: frozenset[int] = frozenset()) -> tuple[list[str], set[int]]:
-    """The text blocks of a page in order, and the hashes of its container elements.
+    """The text blocks of a page in order, and the hashes of its container elements outside articles.
 
     An open element is [name, dropped, first block, hash so far]. Elements that
     are never closed end with the page.
@@ -66,11 +67,12 @@ def read_page(html: str, templates: frozenset[int] = frozenset()) -> tuple[list[
         name, dropped, first, content = open_.pop()
         own = hash((xxhash.xxh3_64_intdigest(name), content)) & 0x7FFFFFFFFFFFFFFF
         open_[-1][3] = hash((open_[-1][3], own))
-        if name in _CONTAINERS:
-            hashes.add(own)
-            dropped = dropped or own in templates
         if dropped:
             del blocks[first:]
+        if name in _CONTAINERS and not in_article:
+            hashes.add(own)
+            if own in templates:
+                blocks[first:] = [block for block in blocks[first:] if block[1]]
         in_article -= name in _ARTICLES
 
     at = 0

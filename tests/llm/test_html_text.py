@@ -26,3 +26,17 @@ def test_templates_go_and_articles_stay(spark):
     assert texts[40] == texts[41] == "" and texts[42] == "Our shop opens daily"
     assert all(r.n_chars == len(r.text) for r in got)
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_copied_articles_keep_their_containers(spark):
+    # Invented articles, each on all pages of its host.
+    parts = {"div": "<div><p>In a div</p></div>", "list": "<ul><li>First<li>Second</ul>",
+             "table": "<table><tr><td>Cell</td></tr></table>", "figure": "<section><figure>Drawn</figure></section>"}
+    shapes = {"article": "{}<article><h1>Title</h1>{}</article>", "main": "{}<main><h1>Title</h1>{}</main>",
+              "wrapped": "<div>{}<article><h1>Title</h1>{}</article></div>"}
+    rows = [(f"{shape}-{part}", f"http://{shape}-{part}.com/{i}", shapes[shape].format(MENU, parts[part]))
+            for shape in shapes for part in parts for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id string, url string, html string")
+    want = {"div": "In a div", "list": "First\n\nSecond", "table": "Cell", "figure": "Drawn"}
+    assert {(r.page_id, r.text) for r in extract_main_text(pages).collect()} == {
+        (f"{shape}-{part}", f"Title\n\n{want[part]}") for shape in shapes for part in parts}
