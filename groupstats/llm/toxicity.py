@@ -35,8 +35,8 @@ def allowed_edits(term: str) -> int:
 class TermAutomaton:
     """A Levenshtein automaton intersected with the trie of all terms.
 
-    A state is a set of (trie node, edits so far). The first letter has to
-    match. ``find`` returns the term with the fewest edits, or None.
+    A state is a set of (trie node, edits so far). ``find`` returns the term
+    with the fewest edits, or None.
     """
 
     def __init__(self, terms: list[str]):
@@ -54,6 +54,7 @@ class TermAutomaton:
                     self.limit.append(0)
             self.limit[node] = max(self.limit[node], allowed_edits(term))
             self.term[node] = term
+        self.start = self._reach({(0, 0)})
         self.steps: dict[frozenset, dict[str, frozenset]] = {}
 
     def _reach(self, places: set[tuple[int, int]]) -> frozenset:
@@ -78,11 +79,8 @@ class TermAutomaton:
         return self._reach(after)
 
     def find(self, word: str) -> tuple[str, int] | None:
-        start = self.children[0].get(word[:1])
-        if start is None:
-            return None
-        state = self._reach({(start, 0)})
-        for letter in word[1:]:
+        state = self.start
+        for letter in word:
             steps = self.steps.setdefault(state, {})
             if letter not in steps:
                 steps[letter] = self._step(state, letter)

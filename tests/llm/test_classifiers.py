@@ -27,7 +27,7 @@ def test_automaton_equals_edit_distances():
     automaton = TermAutomaton(terms)
     for _ in range(4000):
         word = "".join(rng.choices("abcd", k=rng.randint(0, 12)))
-        near = [(distance(word[1:], t[1:]), t) for t in terms if word[:1] == t[:1]]
+        near = [(distance(word, t), t) for t in terms]
         near = [x for x in near if x[0] <= allowed_edits(x[1])]
         assert automaton.find(word) == (min(near)[::-1] if near else None), word
 
@@ -40,6 +40,12 @@ def test_quoted_and_reported_terms_count_less():
     assert direct[0] == 1 and quoted[0] == told[0] == 0.25 and spelled[:2] == (0, 1) and clean == (0, 0, 0)
 
 
+def test_terms_disguised_at_the_first_letter_are_found():
+    # Invented misspellings of a mild stand-in for a toxic term.
+    model = ToxicityModel(["blockhead"])
+    assert [e[:2] for e in model.evidence(["you plockhead", "you lockhead", "you xblockhead"])] == [(0, 1)] * 3
+
+
 @pytest.mark.parametrize("query, label", [("toxicity_scores", "toxic"), ("quality_scores", "quality")])
 def test_held_out_accuracy(spark, data_root, query, label):
     folder = f"{data_root}/sf0.1"
