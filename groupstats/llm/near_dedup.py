@@ -9,8 +9,9 @@ each of the samples (Li et al., 2019); empty bins borrow from others by a fixed
 order. Bands of samples bucket the texts, every text of a bucket is compared
 with the bucket's centre, and the links that reach the threshold are closed to
 groups by connected components. Buckets that still hold several groups draw new
-centres until these link no more groups. Work grows with the texts in a bucket,
-never with its pairs.
+centres until these link no more groups. Texts that still share a bucket with
+another group are then paired by their rarest shingles: two similar texts have one
+of these in common for certain, so no similar pair of a bucket is left out.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ SIMILARITY = 0.8
 COMMON_SHARE = 0.01     # shingles in a smaller share of the documents all weigh the same
 BINS, BAND_ROWS = 64, 4
 NEW_CENTRES = 8         # drawn in each round from a bucket that holds several groups
+PART_TEXTS = 500        # texts with one shingle that are paired with all others of it at once
 _ID_BITS = np.uint64(44)
 _ID_MASK = np.uint64((1 << 44) - 1)
 
@@ -158,6 +160,34 @@ def _buckets(k: int, weights: Weights):
     return run
 
 
+def _rarest(k: int, weights: Weights, similarity: float):
+    """The rarest shingles of each text, as many as a text similar to it can't all miss.
+
+    Beside each stand the weight of the text and that of its shingles from this one on.
+
+    All texts order their shingles alike. If two texts share none of those taken
+    here, what they share lies in the rest of one of them, and that rest weighs
+    less than ``similarity`` of the text.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = batch.column("text_key").to_numpy()
+            for block in blocks(batch.column("text")):
+                row, ids, n = shingle_counts(block, k)
+                idf = weights.of(ids)
+                order = np.lexsort((ids, -idf, row))
+                ids, weight = ids[order], (n * idf)[order]
+                total = np.bincount(row, weight, block.rows)
+                before = np.cumsum(weight) - weight - (np.cumsum(total) - total)[row]
+                # A little less than the threshold, so that rounding excludes no pair.
+                rest = total[row] - before
+                taken = rest >= (similarity - 1e-6) * total[row]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[taken].astype(np.int64)), pa.array(key[block.first_row + row[taken]]),
+                     pa.array(total[row[taken]]), pa.array(rest[taken])], ["shingle", "text_key", "weight", "rest"])
+    return run
+
+
 def _similarity(k: int, weights: Weights):
     """Weighted Jaccard similarity of the two texts of each row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,11 +212,43 @@ def _similarity(k: int, weights: Weights):
     return run
 
 
+def _placed(texts: DataFrame, group: DataFrame) -> DataFrame:
+    """Texts with their present group."""
+    return tables.written(
+        texts.join(group.withColumnRenamed("node", "text_key"), "text_key", "left")
+        .select(*texts.columns, F.coalesce("component", "text_key").alias("component")), "near")
+
+
+def _remaining_pairs(rare: DataFrame, group: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of texts that share a rare shingle, but no group, and can be similar enough by their weights.
+
+    Two texts have nothing in common before the first shingle they share, so
+    they share at most what each weighs from there on.
+
+    One text of such a pair is outside the largest group with that shingle. These
+    texts are dealt into parts, and each part meets all texts with the shingle.
+    """
+    placed = _placed(rare, group)
+    mixed = tables.written(
+        placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
+        .select("shingle", "largest", F.ceil(F.col("others") / PART_TEXTS).alias("parts")), "near")
+    placed = placed.join(mixed, "shingle")
+    one = (placed.where("component != largest")
+           .select("shingle", F.expr("pmod(xxhash64(text_key), parts)").alias("part"), F.col("text_key").alias("one"),
+                   F.col("weight").alias("one_weight"), F.col("rest").alias("one_rest"), F.col("component").alias("one_group")))
+    every = placed.withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)"))).drop("largest", "parts")
+    near = (F.least("rest", "one_rest") * (1 + similarity)
+            >= (similarity - 1e-6) * (F.col("weight") + F.col("one_weight")))
+    return tables.written(
+        one.join(every, ["shingle", "part"]).where((F.col("component") != F.col("one_group")) & near)
+        .select(F.least("text_key", "one").alias("a"), F.greatest("text_key", "one").alias("b")).distinct(), "near")
+
+
 def _new_pairs(open_: DataFrame, group: DataFrame, turn: int) -> DataFrame:
     """Texts of each bucket beside centres newly drawn from its other groups."""
-    placed = tables.written(
-        open_.join(group.withColumnRenamed("node", "text_key"), "text_key", "left")
-        .select("bucket", "text_key", F.coalesce("component", "text_key").alias("component")), "near")
+    placed = _placed(open_, group)
     lot = F.xxhash64("text_key", "bucket", F.lit(turn))
     centres = (placed.groupBy("bucket", F.pmod(lot, F.lit(NEW_CENTRES)).alias("draw"))
                .agg(F.max_by(F.struct("text_key", "component"), lot).alias("centre")))
@@ -257,6 +319,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         links = links.union(more)
         group = tables.written(connected_components(group.toDF("a", "b").union(more), "near"), "near")
         turn += 1
+    placed = _placed(open_, group)
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    apart = placed.join(mixed, "bucket").select("text_key").distinct()
+    rare = chosen.join(apart, "text_key").mapInArrow(
+        _rarest(shingle_words, weights, similarity),
+        "shingle long, text_key long, weight double, rest double").dropDuplicates(["shingle", "text_key"])
+    if not (more := linked(_remaining_pairs(rare, group, similarity))).isEmpty():
+        links = links.union(more)
+        group = tables.written(connected_components(group.toDF("a", "b").union(more), "near"), "near")
     group = group.withColumnRenamed("node", "text_key")
     degree = (links.select(F.explode(F.array("a", "b")).alias("text_key"))
               .groupBy("text_key").agg(F.count(F.lit(1)).alias("n_links")))
