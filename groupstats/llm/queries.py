@@ -7,11 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from groupstats.llm.collocations import mine_collocations
 from groupstats.llm.decision_list import base_failed, learn_decision_list, with_statistics
 from groupstats.llm.decontamination import find_contained_items
 from groupstats.llm.embedding_classifier import train_text_classifier
 from groupstats.llm.html_text import extract_main_text
 from groupstats.llm.labels import in_fold, labelled_sample
+from groupstats.llm.license_scan import scan_licenses
 from groupstats.llm.near_dedup import near_duplicate_groups
 from groupstats.llm.piece_encoding import PieceVocabulary
 from groupstats.llm.substring_dedup import remove_repeats
@@ -85,3 +87,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used, by rules on its URL and on its aliases."""
     return judge_urls(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return scan_licenses(read(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firmest phrases of two to four words in each language."""
+    return mine_collocations(read(spark, data_dir, "documents"))
