@@ -7,30 +7,40 @@ squares ss of the response:
     B = pinv(sum n x x')        coef = B sum n m x        h = x' B x
     V = B [sum x x' (ss + n (m - x' coef)^2) / (1 - h)^2] B
 
-which is exactly the row-level HC3 estimator. Spark reduces the rows to
-cells, and the p x p sums are formed in Spark by exploding each cell's few
-active term indexes into pairs; only p x p matrices reach the driver, where
-NumPy inverts them. Cells with leverage 1 (within 1e-10) contribute nothing
-to the middle sum and are reported.
+which is exactly the row-level HC3 estimator. One factor, such as the country,
+may have very many levels. No row has two of them, so their block of X'X is
+diagonal and is eliminated: each level's cells are centred on the level's mean,
+only the few other terms are solved for on the driver, and the levels'
+coefficients and variances follow in one row each. Where the data leave a
+combination of terms undetermined, the solution is projected on the directions
+they do determine, which gives the pseudo-inverse. Cells with leverage 1 (within
+1e-10) contribute nothing to the middle sum and are reported.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
 from groupstats.functions import distributions as dist
+from groupstats.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
 LEVERAGE_TOL = 1e-10
+RANK_TOL = 1e-11            # of terms scaled to length 1
+_SPREAD = 16                # rows that the cells of a base level are dealt to
 BROADCAST_ROWS = 100_000    # lookup rows hold a few labels and numbers: some 20 MB
 Z_975 = 1.959963984540054
 
@@ -43,13 +53,15 @@ class Design:
     ``factors`` lists (column, levels) for the two interacting factors first,
     then the additive ones; the first level of each is the base. Terms are
     the intercept, each factor's non-base levels in order, then the
-    interaction with the first factor varying fastest.
+    interaction with the first factor varying fastest. ``own`` names an
+    additive factor of many levels, which the fit then keeps in Spark.
     """
     factors: list[tuple[str, list[str]]]
     names: list[str] = field(default_factory=list)
     offsets: list[int] = field(default_factory=list)
     inter_offset: int = 0
     interact: bool = True
+    own: str | None = None
 
     def __post_init__(self):
         names, offsets = ["Intercept"], []
@@ -72,14 +84,18 @@ class Design:
     def interaction_positions(self) -> list[int]:
         return list(range(self.inter_offset, self.p))
 
-    def groups(self) -> list[list[int]]:
-        """Index sets of terms no single row activates together."""
-        out = []
-        for k, (_, levels) in enumerate(self.factors):
-            start = self.offsets[k]
-            out.append(list(range(start, start + len(levels) - 1)))
-        out.append(self.interaction_positions())
-        return out
+    def own_levels(self) -> list[str]:
+        return next((levels for name, levels in self.factors if name == self.own), [])
+
+    def rest(self) -> Design:
+        """The same model without the factor ``own``."""
+        return Design([f for f in self.factors if f[0] != self.own], interact=self.interact)
+
+    def rest_positions(self) -> np.ndarray:
+        """Where the terms of :meth:`rest` stand among all terms."""
+        start = next((o for o, f in zip(self.offsets, self.factors) if f[0] == self.own), 0)
+        at = np.arange(self.p)
+        return at[(at < start) | (at >= start + max(0, len(self.own_levels()) - 1))]
 
     def keys(self) -> list[str]:
         return [c for c, _ in self.factors]
@@ -87,24 +103,61 @@ class Design:
 
 @dataclass
 class FittedModel:
+    """Coefficients and their covariance, split in two.
+
+    ``few`` and ``few_cov`` cover the terms of ``design.rest()``. The terms of
+    the factor ``design.own`` are rows of ``levels``, one per level but the
+    base: coefficient, variance, and covariance with the few terms (``link``).
+    No row of data has two levels, so predictions need nothing else.
+    """
     design: Design
-    coef: np.ndarray
-    cov: np.ndarray
-    bread: np.ndarray
+    few: np.ndarray
+    few_cov: np.ndarray
     rank: int
     n_obs: int
     n_cells: int
     leverage_one_rows: int
+    levels: DataFrame | None = None
+
+    def _level_rows(self) -> list:
+        return self.levels.orderBy("position").collect() if self.levels is not None else []
+
+    @cached_property
+    def coef(self) -> np.ndarray:
+        """All coefficients in the order of ``design.names``."""
+        out = np.zeros(self.design.p)
+        out[self.design.rest_positions()] = self.few
+        for r in self._level_rows():
+            out[r.position] = r.coef
+        return out
+
+    @cached_property
+    def cov(self) -> np.ndarray:
+        """The whole covariance matrix, for designs of few terms."""
+        rest, rows = self.design.rest_positions(), self._level_rows()
+        out = np.zeros((self.design.p, self.design.p))
+        out[np.ix_(rest, rest)] = self.few_cov
+        if rows:
+            at = [r.position for r in rows]
+            link, mean = np.array([r.link for r in rows]), np.array([r.mean for r in rows])
+            block = -(link @ mean.T + mean @ link.T + mean @ self.few_cov @ mean.T)
+            np.fill_diagonal(block, [r.var for r in rows])
+            out[np.ix_(at, at)] = block
+            out[np.ix_(at, rest)] = link
+            out[np.ix_(rest, at)] = link.T
+        return out
+
+    def few_rows(self) -> list[tuple]:
+        """Position, name, coefficient, error, z and p of the terms outside ``design.own``."""
+        return [(int(i), self.design.names[i], float(b), *_tests(float(b), float(v)))
+                for i, b, v in zip(self.design.rest_positions(), self.few, np.diag(self.few_cov))]
 
-    def coefficient_rows(self) -> list[tuple]:
-        se = np.sqrt(np.clip(np.diag(self.cov), 0.0, None))
-        rows = []
-        for i, name in enumerate(self.design.names):
-            s = float(se[i])
-            z = float(self.coef[i] / s) if s > 0 else None
-            p = float(math.erfc(abs(z) / math.sqrt(2.0))) if z is not None else None
-            rows.append((i, name, float(self.coef[i]), s, z, p))
-        return rows
+
+def _tests(coef: float, var: float) -> tuple[float, float | None, float | None]:
+    """Standard error, z value and two-sided normal p-value; the latter null without an error."""
+    se = math.sqrt(max(var, 0.0))
+    z = coef / se if se > 0 else None
+    return se, z, math.erfc(abs(z) / math.sqrt(2.0)) if z is not None else None
 
 
 COEF_SCHEMA = StructType([
@@ -122,63 +175,11 @@ def cell_moments(rows: DataFrame, keys: list[str], y: str, by: list[str] | None
                      F.coalesce(F.var_samp(y) * (F.count(F.lit(1)) - 1), F.lit(0.0)).alias("ss")))
 
 
-def _pairs(df: DataFrame, weight: Column, by: list[str] | None = None) -> DataFrame:
-    by = list(by or [])
-    return (df.select(*by, weight.alias("_w"), F.explode("_active").alias("i"), "_active")
-              .select(*by, "_w", "i", F.explode("_active").alias("j")))
-
-
-def _collect_matrices(df: DataFrame, by: str, sizes: dict) -> dict:
-    """Per stratum p x p sums of ``_w`` over (i, j); one aggregation for all."""
-    mats = {s: np.zeros((p, p)) for s, p in sizes.items()}
-    for r in df.groupBy(by, "i", "j").agg(F.sum("_w").alias("v")).collect():
-        mats[r[by]][r["i"], r["j"]] = r["v"]
-    return mats
-
-
-def _pair_entries(design: Design, mat: np.ndarray) -> list[tuple[int, int, float]]:
-    """Entries (i, j, v) of a p x p matrix for every pair one row can activate.
-
-    Two levels of the same factor are never active together, so those
-    off-diagonal entries are left out; the table has O(p x small) rows.
-    """
-    p = design.p
-    same = np.zeros((p, p), dtype=bool)
-    for g in design.groups():
-        if len(g) > 1:
-            idx = np.array(g)
-            same[np.ix_(idx, idx)] = True
-    np.fill_diagonal(same, False)
-    ii, jj = np.nonzero(~same)
-    return [(int(i), int(j), float(mat[i, j])) for i, j in zip(ii, jj)]
-
-
 def small(df: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a lookup table of few rows; a longer one is joined as Spark sees fit."""
     return F.broadcast(df) if n_rows <= BROADCAST_ROWS else df
 
 
-def _pair_lookup_by(spark: SparkSession, by: str, by_type: str, designs: dict,
-                    mats: dict) -> DataFrame:
-    rows = [(s, i, j, v) for s, design in designs.items()
-            for i, j, v in _pair_entries(design, mats[s])]
-    df = spark.createDataFrame(rows, f"{by} {by_type}, i int, j int, v double")
-    return small(df, len(rows))
-
-
-def quadratic_form(df: DataFrame, keys: list[str], lookup: DataFrame) -> DataFrame:
-    """Per row of ``df`` (unique on ``keys``): sum of v over its active pairs.
-
-    The lookup joins on (i, j) and on any other column it shares with the
-    keys, such as a stratum.
-    """
-    on = [c for c in lookup.columns if c != "v"]
-    pairs = (df.select(*keys, F.explode("_active").alias("i"), "_active")
-               .select(*keys, "i", F.explode("_active").alias("j")))
-    return (pairs.join(lookup, on=on, how="inner")
-                 .groupBy(*keys).agg(F.sum("v").alias("_quad")))
-
-
 def _with_active_by(cells: DataFrame, by: str, by_type: str, designs: dict) -> DataFrame:
     """Add each cell's active term indexes under its stratum's design.
 
@@ -213,83 +214,239 @@ def _with_active_by(cells: DataFrame, by: str, by_type: str, designs: dict) -> D
     return out.withColumn("_active", active).drop(*helper)
 
 
-def _without_noise(cov: np.ndarray, bread: np.ndarray, meat: np.ndarray) -> np.ndarray:
-    """Set variances that are zero but for rounding to zero, with their covariances.
+def _by_level(cells: DataFrame, designs: dict, by: str, by_type: str) -> DataFrame:
+    """One row per stratum and level of the own factor, with its cells.
 
-    A term that only rows of leverage 1 inform has no variance left; the sum
-    then keeps a remainder far below the size of its summands.
+    A level has as many cells as the other factors have combinations. Cells of
+    the base level have no term of their own and are dealt out instead.
     """
-    summands = np.einsum("ij,ij->i", np.abs(bread) @ np.abs(meat), np.abs(bread))
-    none = np.abs(np.diag(cov)) <= 1e-13 * summands
-    out = cov.copy()
-    out[none, :] = 0.0
-    out[:, none] = 0.0
+    first = next(iter(designs.values()))
+    cells = _with_active_by(cells, by, by_type, {s: d.rest() for s, d in designs.items()})
+    level = F.lit(None).cast("string")
+    if first.own:
+        base = [(s, d.own_levels()[0]) for s, d in designs.items()]
+        table = small(cells.sparkSession.createDataFrame(base, f"{by} {by_type}, _base string"), len(base))
+        cells, level = cells.join(table, by), F.when(F.col(first.own) != F.col("_base"), F.col(first.own))
+    cells = cells.withColumn("_level", level)
+    spread = F.when(F.col("_level").isNull(), F.pmod(F.hash(*first.keys()), F.lit(_SPREAD)))
+    return (cells.groupBy(F.col(by).alias("_stratum"), "_level", spread.alias("_spread"))
+            .agg(F.collect_list(F.struct("_active", "n", "m", "ss")).alias("cells")).drop("_spread"))
+
+
+@dataclass
+class _Part:
+    """The cells of some levels of one stratum as arrays, a row of 0 and 1 per cell for the few terms."""
+    levels: pa.Array
+    level: np.ndarray       # of each cell
+    x: np.ndarray
+    n: np.ndarray
+    m: np.ndarray
+    ss: np.ndarray
+
+    def __post_init__(self):
+        self.own = self.levels.is_valid().to_numpy(zero_copy_only=False).astype(float)
+        self.rows = self.sums(self.n)
+        self.mean = self.sums(self.n[:, None] * self.x) / self.rows[:, None] * self.own[:, None]
+        self.y = self.sums(self.n * self.m) / self.rows * self.own
+        self.off = self.x - self.mean[self.level]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Sums of cell values for each level."""
+        out = np.zeros((len(self.levels),) + values.shape[1:])
+        np.add.at(out, self.level, values)
+        return out
+
+
+def _parts(batch: pa.RecordBatch, terms: dict) -> Iterator[tuple[object, _Part]]:
+    """The strata of a batch of level rows."""
+    batch = batch.sort_by("_stratum")
+    strata = batch.column("_stratum").to_pylist()
+    begin = [i for i, s in enumerate(strata) if i == 0 or s != strata[i - 1]]
+    for a, b in zip(begin, begin[1:] + [len(strata)]):
+        rows = batch.slice(a, b - a)
+        cells = rows.column("cells")
+        size, inner = np.diff(cells.offsets.to_numpy()), cells.flatten()
+        active = inner.field("_active")
+        each = np.diff(active.offsets.to_numpy())
+        x = np.zeros((len(each), terms[strata[a]]))
+        x[np.repeat(np.arange(len(each)), each), active.flatten().to_numpy()] = 1.0
+        n, m, ss = (inner.field(c).to_numpy(zero_copy_only=False).astype(float) for c in ("n", "m", "ss"))
+        yield strata[a], _Part(rows.column("_level"), np.repeat(np.arange(b - a), size), x, n, m, ss)
+
+
+@dataclass
+class _Solved:
+    """The few terms of a stratum, once the levels are eliminated."""
+    inverse: np.ndarray     # of their products within levels
+    few: np.ndarray
+    free: np.ndarray        # directions that the rows leave undetermined
+    rank: int
+
+
+def _solve(within: np.ndarray, total: np.ndarray, xy: np.ndarray) -> _Solved:
+    """Solve the reduced equations; terms are scaled, so that rare ones count as much as common ones."""
+    scale = 1.0 / np.sqrt(np.where(total > 0, total, 1.0))
+    values, vectors = np.linalg.eigh(within * np.outer(scale, scale))
+    kept = values > RANK_TOL
+    inverse = (vectors[:, kept] / values[kept]) @ vectors[:, kept].T * np.outer(scale, scale)
+    return _Solved(inverse, inverse @ xy, scale[:, None] * vectors[:, ~kept], int(kept.sum()))
+
+
+def _added(table: DataFrame) -> dict:
+    """The arrays ``sums`` of all rows added up for each stratum."""
+    out: dict = {}
+    for stratum, values in table.select("_stratum", "sums").collect():
+        out[stratum] = out.get(stratum, 0.0) + np.array(values)
     return out
 
 
+def _cut(values: np.ndarray, *shapes: tuple) -> list[np.ndarray]:
+    """Take arrays of these shapes off a flat one."""
+    ends = np.cumsum([int(np.prod(s)) for s in shapes])
+    return [part.reshape(s) for part, s in zip(np.split(values, ends), shapes)]
+
+
+def _products(terms: dict):
+    """Per stratum: products of the centred few terms with each other and with the response."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, sums = [], []
+            for stratum, c in _parts(batch, terms):
+                weighted = c.off * c.n[:, None]
+                names.append(stratum)
+                sums.append(np.concatenate([(weighted.T @ c.off).ravel(), c.n @ c.x, weighted.T @ (c.m - c.y[c.level])]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, batch.schema.field("_stratum").type), pa.array(sums, pa.list_(pa.float64()))],
+                ["_stratum", "sums"])
+    return run
+
+
+def _level_effects(terms: dict, solved: dict, tol: float):
+    """A row per level with its coefficient and variance parts, and a row of sums per stratum."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kind = batch.schema.field("_stratum").type
+            for stratum, c in _parts(batch, terms):
+                s = solved[stratum]
+                lever = (c.own / c.rows)[c.level] + np.einsum("ij,jk,ik->i", c.off, s.inverse, c.off)
+                # A mean that the fit meets up to rounding has no residual.
+                left = c.m - c.y[c.level] - c.off @ s.few
+                left[np.abs(left) <= 1e-12 * np.maximum(np.abs(c.m), 1.0)] = 0.0
+                one = np.abs(1.0 - lever) < tol
+                weight = np.where(one, 0.0, (c.ss + c.n * left ** 2) / np.where(one, 1.0, 1.0 - lever) ** 2)
+                own = c.own > 0
+                mean, rows = c.mean[own], c.rows[own]
+                coef = c.y[own] - mean @ s.few
+                var = c.sums(weight)[own] / rows ** 2
+                link = c.sums(weight[:, None] * c.off)[own] @ s.inverse / rows[:, None]
+                sums = np.concatenate([
+                    ((c.off * weight[:, None]).T @ c.off).ravel(), (mean.T @ mean).ravel(),
+                    ((mean * var[:, None]).T @ mean).ravel(), -(mean.T @ link).ravel(), -(mean.T @ coef),
+                    [c.n.sum(), len(c.n), c.n[one].sum(), own.sum()]])
+                lists = pa.list_(pa.float64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([stratum] * (len(coef) + 1), kind),
+                     pa.array(c.levels.filter(pa.array(own)).to_pylist() + [None], pa.string()),
+                     pa.array([*coef, None], pa.float64()), pa.array([*var, None], pa.float64()),
+                     pa.array([*link, None], lists), pa.array([*mean, None], lists),
+                     pa.array([None] * len(coef) + [sums], lists)],
+                    ["_stratum", "level", "coef", "var", "link", "mean", "sums"])
+    return run
+
+
+@dataclass
+class _Projection:
+    """Takes a solution to the directions that the rows determine, which makes it the one of least length."""
+    shift: np.ndarray
+    keep: np.ndarray
+    free: np.ndarray
+    cov: np.ndarray
+
+    def levels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            flat = lambda name: batch.column(name).flatten().to_numpy().reshape(batch.num_rows, -1)
+            mean, link = flat("mean"), flat("link")
+            own = batch.column("var").to_numpy()
+            coef = batch.column("coef").to_numpy() + mean @ self.shift
+            link = link @ self.keep.T + own[:, None] * (mean @ self.free)
+            inner = np.einsum("ij,jk,ik->i", mean, self.cov, mean)
+            var = own - 2 * (link * mean).sum(axis=1) + inner
+            size = own + 2 * (np.abs(link) * mean).sum(axis=1) + np.einsum("ij,jk,ik->i", mean, np.abs(self.cov), mean)
+            var[np.abs(var) <= 1e-13 * size] = 0.0
+            tests = [_tests(float(b), float(v)) for b, v in zip(coef, var)]
+            lists = pa.list_(pa.float64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("level"), pa.array(coef), *(pa.array([t[i] for t in tests], pa.float64()) for i in range(3)),
+                 pa.array(var), pa.array(list(link - mean @ self.cov), lists), pa.array(list(mean), lists)],
+                ["level", "coef", "se", "z_value", "p_value", "var", "link", "mean"])
+
+
+def _project(s: _Solved, middle, squares, spread, cross, back) -> tuple[np.ndarray, _Projection]:
+    """Coefficients and covariance of the few terms in the full model.
+
+    A variance that is zero but for rounding becomes zero, with its covariances: a
+    term that only rows of leverage 1 inform has no variance left, and the sum then
+    keeps a remainder far below the size of its summands.
+    """
+    q = len(s.few)
+    free = np.zeros((q, q))
+    if s.free.shape[1]:
+        free = s.free @ np.linalg.inv(s.free.T @ (np.eye(q) + squares) @ s.free) @ s.free.T
+    keep = np.eye(q) - free @ (np.eye(q) + squares)
+    shift = free @ (s.few + back)
+    first = keep @ s.inverse @ middle @ s.inverse @ keep.T
+    mixed = free @ cross @ keep.T
+    cov = first + free @ spread @ free - mixed - mixed.T
+    size = np.einsum("ij,jk,ik->i", np.abs(keep @ s.inverse), np.abs(middle), np.abs(keep @ s.inverse))
+    none = np.abs(np.diag(cov)) <= 1e-13 * size
+    cov[none, :] = 0.0
+    cov[:, none] = 0.0
+    return s.few - shift, _Projection(shift, keep, free, cov)
+
+
+LEVEL_SCHEMA = ("level string, coef double, se double, z_value double, p_value double, var double, "
+                "link array<double>, mean array<double>")
+
+
 def fit_cells_by(cells: DataFrame, designs: dict, by: str,
                  tol: float = LEVERAGE_TOL) -> dict:
     """Fit one model per stratum of ``by`` (a column of ``cells``), each with
-    its own design, in a single pass of aggregations over all strata.
+    its own design, in two passes over the cells of all strata.
 
     ``designs`` maps each stratum value to its :class:`Design` (all with the
-    same factor columns). Term indexes and coefficients come from small
-    lookup tables keyed by stratum, the p x p sums are gathered per
-    (stratum, i, j), and leverages join a lookup keyed by stratum. Returns
-    stratum value -> :class:`FittedModel`.
+    same factor columns). Only sums over the terms outside ``Design.own`` reach
+    the driver. Returns stratum value -> :class:`FittedModel`.
     """
-    spark = cells.sparkSession
-    keys = next(iter(designs.values())).keys()
     by_type = cells.schema[by].dataType.simpleString()
-    sizes = {s: d.p for s, d in designs.items()}
-    cells = _with_active_by(cells.where(F.col(by).isin(list(designs))), by, by_type,
-                            designs).persist()
-    xtx = _collect_matrices(_pairs(cells, F.col("n").cast("double"), [by]), by, sizes)
-    xty = {s: np.zeros(p) for s, p in sizes.items()}
-    for r in (cells.select(by, (F.col("n") * F.col("m")).alias("_w"),
-                           F.explode("_active").alias("i"))
-                   .groupBy(by, "i").agg(F.sum("_w").alias("v")).collect()):
-        xty[r[by]][r["i"]] = r["v"]
-    bread = {s: np.linalg.pinv(xtx[s], rcond=1e-12, hermitian=True) for s in designs}
-    rank = {s: int(np.linalg.matrix_rank(xtx[s], hermitian=True)) for s in designs}
-    coef = {s: bread[s] @ xty[s] for s in designs}
-    lev = quadratic_form(cells, [by] + keys, _pair_lookup_by(spark, by, by_type, designs, bread))
-    coef_rows = [(s, i, float(b)) for s, beta in coef.items() for i, b in enumerate(beta)]
-    coef_table = small(spark.createDataFrame(coef_rows, f"{by} {by_type}, i int, _c double"),
-                        len(coef_rows))
-    fit = (cells.select(by, *keys, F.explode("_active").alias("i"))
-                .join(coef_table, on=[by, "i"], how="inner")
-                .groupBy(by, *keys).agg(F.sum("_c").alias("_fit")))
-    scored = (cells.join(lev, on=[by] + keys, how="left")
-                   .join(fit, on=[by] + keys, how="left")
-                   .withColumn("_h", F.coalesce(F.col("_quad"), F.lit(0.0))))
-    one = F.abs(F.lit(1.0) - F.col("_h")) < tol
-    # A mean that the fit meets up to rounding has no residual.
-    off = F.col("m") - F.col("_fit")
-    off = F.when(F.abs(off) > 1e-12 * F.greatest(F.abs("m"), F.lit(1.0)), off).otherwise(0.0)
-    resid2 = F.col("ss") + F.col("n") * off ** 2
-    weight = F.when(one, F.lit(0.0)).otherwise(resid2 / (F.lit(1.0) - F.col("_h")) ** 2)
-    scored = scored.withColumn("_hc3", weight).withColumn("_one", one).persist()
-    meat = _collect_matrices(_pairs(scored, F.col("_hc3"), [by]), by, sizes)
-    stats = {r[by]: r for r in scored.groupBy(by).agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("cells"),
-        F.sum(F.when(F.col("_one"), F.col("n")).otherwise(0)).alias("lev1")).collect()}
-    scored.unpersist()
-    cells.unpersist()
+    terms = {s: d.rest().p for s, d in designs.items()}
+    own = next(iter(designs.values())).own
+    levels = cut_lineage(_by_level(cells.where(F.col(by).isin(list(designs))), designs, by, by_type))
+    solved = {s: _solve(*_cut(v, (terms[s], terms[s]), (terms[s],), (terms[s],))) for s, v in
+              _added(levels.mapInArrow(_products(terms), f"_stratum {by_type}, sums array<double>")).items()}
+    effects = cut_lineage(levels.mapInArrow(
+        _level_effects(terms, solved, tol), f"_stratum {by_type}, level string, coef double, var double, "
+                                            "link array<double>, mean array<double>, sums array<double>"))
     models = {}
-    for s, design in designs.items():
-        st = stats.get(s)
-        cov = _without_noise(bread[s] @ meat[s] @ bread[s], bread[s], meat[s])
-        n_obs = int(st["n"] or 0) if st else 0
-        lev1 = int(st["lev1"] or 0) if st else 0
-        n_cells = int(st["cells"] or 0) if st else 0
-        if rank[s] < design.p:
-            log.warning("design for %s=%s is rank deficient: rank %d of %d terms",
-                        by, s, rank[s], design.p)
+    for s, sums in _added(effects.where("sums is not null")).items():
+        design, q = designs[s], terms[s]
+        *parts, counts = _cut(sums, (q, q), (q, q), (q, q), (q, q), (q,), (4,))
+        few, projection = _project(solved[s], *parts)
+        n_obs, n_cells, lev1, found = (int(v) for v in counts)
+        table = None
+        if own:
+            known = list(enumerate(design.own_levels()[1:], design.offsets[design.keys().index(own)]))
+            position = cells.sparkSession.createDataFrame(known, "position int, level string")
+            table = (effects.where(F.col("level").isNotNull() & F.col("_stratum").eqNullSafe(F.lit(s)))
+                     .drop("_stratum", "sums").mapInArrow(projection.levels, LEVEL_SCHEMA)
+                     .join(small(position, len(known)), "level"))
+        models[s] = FittedModel(design, few, projection.cov, found + solved[s].rank, n_obs, n_cells, lev1, table)
+        if models[s].rank < design.p:
+            log.warning("design for %s=%s is rank deficient: rank %d of %d terms", by, s, models[s].rank, design.p)
         if lev1:
             log.warning("%d rows with leverage 1 (%s=%s) were left out of the HC3 sum; "
                         "errors that depend on them are understated", lev1, by, s)
-        models[s] = FittedModel(design, coef[s], cov, bread[s], rank[s], n_obs, n_cells, lev1)
     return models
 
 
@@ -299,7 +456,12 @@ def fit_cells(cells: DataFrame, design: Design, tol: float = LEVERAGE_TOL) -> Fi
 
 
 def coefficients(spark: SparkSession, model: FittedModel) -> DataFrame:
-    return spark.createDataFrame(model.coefficient_rows(), COEF_SCHEMA)
+    """One row per term: coefficient, HC3 error, z value and normal p-value."""
+    few = spark.createDataFrame(model.few_rows(), COEF_SCHEMA)
+    if model.levels is None:
+        return few
+    term = F.concat(F.lit(f"C({model.design.own})[T."), "level", F.lit("]"))
+    return few.unionByName(model.levels.select("position", term.alias("term"), "coef", "se", "z_value", "p_value"))
 
 
 def wald_interactions(spark: SparkSession, model: FittedModel) -> DataFrame:
@@ -308,10 +470,11 @@ def wald_interactions(spark: SparkSession, model: FittedModel) -> DataFrame:
     schema = "stat double, df double, p_value double"
     if not idx:
         return spark.createDataFrame([(None, None, None)], schema)
-    b = model.coef[idx]
-    vb = model.cov[np.ix_(idx, idx)]
-    stat = float(b @ np.linalg.pinv(vb, rcond=1e-12, hermitian=True) @ b)
-    dof = int(np.linalg.matrix_rank(vb, hermitian=True))
+    among = np.isin(model.design.rest_positions(), idx)
+    values, vectors = np.linalg.eigh(model.few_cov[np.ix_(among, among)])
+    kept = values > 1e-12 * max(values.max(), 0.0)      # the same directions count in both
+    stat = float((((model.few[among] @ vectors[:, kept]) ** 2) / values[kept]).sum())
+    dof = int(kept.sum())
     p = float(dist.chi2_sf(np.array([stat]), np.array([float(dof)]))[0]) if dof > 0 else None
     return spark.createDataFrame([(stat, float(dof), p)], schema)
 
@@ -321,24 +484,38 @@ def _with_active(df: DataFrame, design: Design) -> DataFrame:
     return _with_active_by(df.withColumn("_one_fit", F.lit(0)), "_one_fit", "int", {0: design}).drop("_one_fit")
 
 
+def _fitted(few: np.ndarray, cov: np.ndarray):
+    """Fitted value and variance of rows, from their active few terms and the links of their level."""
+    @F.pandas_udf("pred double, var double")
+    def fitted(active: pd.Series, link: pd.Series) -> pd.DataFrame:
+        x = np.zeros((len(active), len(few)))
+        x[np.repeat(np.arange(len(active)), active.map(len)), np.concatenate([*active, []]).astype(int)] = 1.0
+        shared = np.array([0.0 if k is None else 2 * (k @ row) for k, row in zip(link, x)])
+        return pd.DataFrame({"pred": x @ few, "var": np.einsum("ij,jk,ik->i", x, cov, x) + shared})
+    return fitted
+
+
 def predict(df: DataFrame, model: FittedModel, keys: list[str], z: float = Z_975) -> DataFrame:
     """Fitted mean and its interval for rows of factor combinations.
 
-    ``df`` must be unique on ``keys`` (it is a table of combinations, such
-    as cells or scenarios). Adds pred, pred_se, pred_lo and pred_hi. Terms,
-    coefficients and covariances are joined from lookup tables, so the plan
-    doesn't grow with the number of terms.
+    ``keys`` are the factor columns of ``df``. Adds pred, pred_se, pred_lo and
+    pred_hi. The coefficients of the own factor's levels are joined; a level that
+    the fit hasn't seen counts as the base.
     """
-    entries = [(i, j, v, float(model.coef[i]) if i == j else 0.0)
-               for i, j, v in _pair_entries(model.design, model.cov)]
-    lookup = small(df.sparkSession.createDataFrame(entries, "i int, j int, _v double, _c double"), len(entries))
-    pairs = (_with_active(df, model.design).select(*keys, F.explode("_active").alias("i"), "_active")
-             .select(*keys, "i", F.explode("_active").alias("j")))
-    fitted = (pairs.join(lookup, ["i", "j"]).groupBy(*keys)
-              .agg(F.sum("_c").alias("pred"), F.sqrt(F.greatest(F.sum("_v"), F.lit(0.0))).alias("pred_se")))
-    return (df.join(fitted, on=keys, how="left")
-              .withColumn("pred_lo", F.col("pred") - z * F.col("pred_se"))
-              .withColumn("pred_hi", F.col("pred") + z * F.col("pred_se")))
+    rows = _with_active(df, model.design.rest())
+    if model.levels is None:
+        own = [F.lit(0.0), F.lit(0.0), F.lit(None).cast("array<double>")]
+    else:
+        own = [F.coalesce("_coef", F.lit(0.0)), F.coalesce("_var", F.lit(0.0)), F.col("_link")]
+        levels = model.levels.select(F.col("level").alias(model.design.own), F.col("coef").alias("_coef"),
+                                     F.col("var").alias("_var"), F.col("link").alias("_link"))
+        rows = rows.join(small(levels, model.design.p), model.design.own, "left")
+    fit = _fitted(model.few, model.few_cov)(F.col("_active"), own[2])
+    return (rows.withColumn("_fit", fit)
+            .select(*df.columns, (F.col("_fit.pred") + own[0]).alias("pred"),
+                    F.sqrt(F.greatest(F.col("_fit.var") + own[1], F.lit(0.0))).alias("pred_se"))
+            .withColumn("pred_lo", F.col("pred") - z * F.col("pred_se"))
+            .withColumn("pred_hi", F.col("pred") + z * F.col("pred_se")))
 
 
 def term_activity(cells: DataFrame, design: Design, spark: SparkSession) -> DataFrame:

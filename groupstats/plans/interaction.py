@@ -114,7 +114,7 @@ def build_design(cells: DataFrame, size_levels: list[str] | None) -> Design:
         found = size_levels or [r[0] for r in cells.select("company_size").distinct()
                                 .orderBy("company_size").collect()]
         factors.append(("company_size", list(found)))
-    return Design(factors)
+    return Design(factors, own="country")
 
 
 def study_cells(study: Study, by: list[str] | None = None) -> DataFrame:
@@ -303,18 +303,21 @@ def remote_experience_ols_by_year(spark: SparkSession, data_dir: str) -> DataFra
     by_year = study_cells(study, by=["work_year"])
     levels = (by_year.groupBy("work_year")
                      .agg(F.array_sort(F.collect_set("country")).alias("countries"),
-                          F.array_sort(F.collect_set("company_size")).alias("sizes"))
+                          F.array_sort(F.collect_set(
+                              "company_size" if "company_size" in by_year.columns else F.lit(""))).alias("sizes"))
                      .collect())
+    sized = "company_size" in by_year.columns
     designs = {r["work_year"]: Design([("remote_status", REMOTE_LEVELS),
                                        ("experience_level", EXPERIENCE_LEVELS),
                                        ("country", list(r["countries"])),
-                                       ("company_size", list(study.size_levels or r["sizes"]))])
+                                       *([("company_size", list(study.size_levels or r["sizes"]))] if sized else [])],
+                                      own="country")
                for r in levels}
     models = fit_cells_by(by_year, designs, "work_year") if designs else {}
     out = []
     for year in sorted(models):
         design = models[year].design
-        for pos, term, coef, se, z, p in models[year].coefficient_rows():
+        for pos, term, coef, se, z, p in models[year].few_rows():
             if pos in design.interaction_positions():
                 out.append((int(year), term, coef, se, z, p))
     return spark.createDataFrame(out, "work_year int, term string, coef double, se double, "
@@ -371,7 +374,7 @@ def country_remote_penalty(study: Study) -> DataFrame:
     for country in sorted(models):
         r, model = info[country], models[country]
         pos = model.design.names.index(REMOTE_TERM)
-        _, _, coef, se, z, p = model.coefficient_rows()[pos]
+        _, _, coef, se, z, p = model.few_rows()[pos]
         raw = r["s_remote"] / r["n_remote"] - r["s_onsite"] / r["n_onsite"]
         out.append((country, int(r["n"]), int(r["n_remote"]), int(r["n_onsite"]), float(raw),
                     coef, se, z, p, float(math.expm1(coef))))
@@ -427,7 +430,11 @@ def salary_scores(study: Study, records: DataFrame, key: str) -> DataFrame:
     model, cells = fit_study(study)
     keys = model.design.keys()
     fitted = predict(cells, model, keys)
-    left = fitted.agg(F.sum(F.col("ss") + F.col("n") * (F.col("m") - F.col("pred")) ** 2)).first()[0] or 0.0
+    off = F.col("m") - F.col("pred")
+    # A mean that the fit meets up to rounding has no residual, nor have salaries that are equal up to rounding.
+    real = lambda value, size: F.when(value > size * F.greatest(F.abs("m"), F.lit(1.0)), value).otherwise(0.0)
+    left = fitted.agg(F.sum(F.col("n") * (real(F.sqrt(F.col("ss") / F.col("n")), 1e-12) ** 2
+                                          + real(F.abs(off), 1e-12) ** 2))).first()[0] or 0.0
     spare = model.n_obs - model.rank
     deviation = math.sqrt(left / spare) if spare > 0 else 0.0
     rows = records.dropDuplicates([key]).select(key, *keys, "log_salary")

@@ -45,8 +45,9 @@ def numpy_fit(rows, design):
     return beta, V
 
 
+@pytest.mark.parametrize("own", [None, "country"])
 @pytest.mark.parametrize("drop_cell", [None, ("Executive", "Hybrid")])
-def test_cell_fit_matches_row_fit(spark, drop_cell):
+def test_cell_fit_matches_row_fit(spark, drop_cell, own):
     rng = np.random.default_rng(11)
     countries, sizes = ["AA", "BB", "CC", "DD"], ["S", "M", "L"]
     rows = make_rows(rng, 1500, countries, sizes, drop_cell)
@@ -55,7 +56,7 @@ def test_cell_fit_matches_row_fit(spark, drop_cell):
     df = spark.createDataFrame(rows, "remote_status string, experience_level string, "
                                      "country string, company_size string, log_salary double")
     design = Design([("remote_status", STATUS), ("experience_level", LEVELS),
-                     ("country", sorted(countries)), ("company_size", sizes)])
+                     ("country", sorted(countries)), ("company_size", sizes)], own=own)
     model = fit_cells(cell_moments(df, design.keys(), "log_salary"), design)
     beta, V = numpy_fit(rows, design)
     assert model.coef == pytest.approx(beta, abs=1e-9)
@@ -77,7 +78,7 @@ def test_strata_fit_together_match_separate_fits(spark):
         part = make_rows(rng, 600, countries, sizes, drop)
         rows += [(year,) + r for r in part]
         designs[year] = Design([("remote_status", STATUS), ("experience_level", LEVELS),
-                                ("country", countries), ("company_size", sizes)])
+                                ("country", countries), ("company_size", sizes)], own="country")
     df = spark.createDataFrame(rows, "work_year int, remote_status string, experience_level string, "
                                      "country string, company_size string, log_salary double")
     keys = ["remote_status", "experience_level", "country", "company_size"]
@@ -194,3 +195,43 @@ def test_records_are_scored_by_the_model_of_the_survey(spark):
     assert got[1].pred_log == pytest.approx(fitted("Remote", "Mid", "AA"), abs=1e-9)
     assert got[1].std_residual == pytest.approx(
         (11.0 - got[1].pred_log) / np.sqrt(left / (len(rows) - model.rank)), rel=1e-9)
+
+
+def test_many_countries_keep_the_driver_matrix_small(spark):
+    """Half of the countries hold one size only, so the sizes are partly absorbed by them."""
+    rng = np.random.default_rng(4)
+    countries = [f"c{i:05d}" for i in range(3000)]
+    rows = [(str(rng.choice(STATUS)), str(rng.choice(LEVELS)), c, "S" if i % 2 else str(rng.choice(["S", "M"])),
+             float(i % 7 + rng.normal())) for i, c in enumerate(countries) for _ in range(3)]
+    df = spark.createDataFrame(rows, "remote_status string, experience_level string, country string, "
+                                     "company_size string, log_salary double")
+    design = Design([("remote_status", STATUS), ("experience_level", LEVELS), ("country", countries),
+                     ("company_size", ["S", "M"])], own="country")
+    model = fit_cells(cell_moments(df, design.keys(), "log_salary"), design)
+    assert model.few_cov.shape == (13, 13) and model.rank == design.p == 3012
+    x = np.zeros((len(rows), 3012))
+    at = {name: i for i, name in enumerate(design.names)}
+    for r, (s, e, c, z, _) in enumerate(rows):
+        for name in ("Intercept", f"C(remote_status)[T.{s}]", f"C(experience_level)[T.{e}]", f"C(country)[T.{c}]",
+                     f"C(company_size)[T.{z}]", f"C(remote_status)[T.{s}]:C(experience_level)[T.{e}]"):
+            if name in at:
+                x[r, at[name]] = 1
+    assert model.coef == pytest.approx(np.linalg.lstsq(x, np.array([r[4] for r in rows]), rcond=None)[0], abs=1e-8)
+
+
+def test_wald_counts_the_directions_it_inverts(spark):
+    from groupstats.operators.regression import FittedModel, wald_interactions
+
+    design = Design([("a", ["0", "1", "2"]), ("b", ["0", "1"])])
+    cov = np.diag([1.0, 1.0, 1.0, 1.0, 2.0, 1e-14])
+    got = wald_interactions(spark, FittedModel(design, np.array([0, 0, 0, 0, 2.0, 1e-8]), cov, 6, 9, 6, 0)).first()
+    assert (got.stat, got.df) == (2.0, 1.0) and got.p_value == pytest.approx(0.15729920705, rel=1e-9)
+
+
+def test_no_scores_when_all_salaries_are_equal(spark):
+    from groupstats.plans import interaction
+
+    equal = survey_like(spark, 60).withColumn("salary_in_usd", F.lit("70001"))
+    records = spark.createDataFrame([(1, "AA", "Remote", "Mid", 12.0)], "record_ref long, country string, "
+                                    "remote_status string, experience_level string, log_salary double")
+    assert interaction.salary_scores(interaction.study_of(equal), records, "record_ref").first().std_residual is None
