@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from groupstats.operators.moments import Merged, moment_aggs
 from groupstats.operators.ranks import QUARTILES, exact_quantiles, value_positions
 from groupstats.session import cut_lineage
 
@@ -63,20 +64,20 @@ def stacked_shares(shares: DataFrame, key: list[str], category: str, pct: str,
                   .withColumn("stop", F.col("start") + F.col(pct)))
 
 
-def mean_interval_normal(df: DataFrame, key: str, value: str, z: float = 1.96) -> DataFrame:
+def mean_interval_normal(df: DataFrame, key: str, value: str | Merged, z: float = 1.96) -> DataFrame:
     """Per group: rows, mean, sample sd and the half-width z sd / sqrt(n).
 
     ``n`` counts every row of the group, missing values included, as the
     interval's denominator; mean and sd use the non-missing values.
     """
-    v = F.col(value)
+    rows = F.sum("rows") if isinstance(value, Merged) else F.count(F.lit(1))
     return (df.where(F.col(key).isNotNull())
               .groupBy(key)
-              .agg(F.count(F.lit(1)).alias("n"), F.count(v).alias("_nv"),
-                   F.avg(v).alias("mean_salary"), F.stddev_samp(v).alias("_sd"))
-              .withColumn("sd_salary", F.when(F.col("_nv") >= 2, F.col("_sd")))
+              .agg(rows.alias("n"), *moment_aggs(value, "_"))
+              .withColumnRenamed("_mean", "mean_salary")
+              .withColumn("sd_salary", F.when(F.col("_n") >= 2, F.sqrt("_var")))
               .withColumn("half_width", z * F.col("sd_salary") / F.sqrt(F.col("n")))
-              .drop("_nv", "_sd"))
+              .drop("_n", "_var"))
 
 
 def box_summary(df: DataFrame, group: str, value: str) -> DataFrame:

@@ -7,13 +7,14 @@ number of Spark jobs does not grow with the number of groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from groupstats.functions.distributions import f_upper, srange_critical, srange_upper
 from groupstats.operators.fdr import bh_adjust
-from groupstats.operators.moments import centred_ss, moment_aggs, rest_moments
+from groupstats.operators.moments import Merged, centred_ss, moment_aggs, rest_moments, with_value
 from groupstats.operators.welch import welch_columns
+from groupstats.session import cut_lineage
 
 WELCH_OUTPUT = ["t_stat", "p_value_raw", "ci95_low", "ci95_high", "cohens_d"]
 
@@ -26,7 +27,7 @@ def _welch_select(w: dict, names: dict[str, str]) -> list:
     return out
 
 
-def stratified_welch(df: DataFrame, value: str, arm, strata: list[str],
+def stratified_welch(df: DataFrame, value: str | Merged, arm, strata: list[str],
                      a_label: str = "a", b_label: str = "b", min_n: int = 2,
                      alpha: float = 0.05) -> DataFrame:
     """Welch test of arm a against arm b inside each stratum, then BH.
@@ -37,7 +38,7 @@ def stratified_welch(df: DataFrame, value: str, arm, strata: list[str],
     aggregates of the same grouping.
     """
     in_a, in_b = arm
-    keyed = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
+    keyed = with_value(df, value)
     for s in strata:
         keyed = keyed.where(F.col(s).isNotNull())
     m = keyed.groupBy(*strata).agg(*moment_aggs(value, "a_", in_a), *moment_aggs(value, "b_", in_b))
@@ -50,29 +51,33 @@ def stratified_welch(df: DataFrame, value: str, arm, strata: list[str],
     return bh_adjust(out, "p_value_raw", alpha=alpha, adjusted="p_value_fdr_bh", reject="reject")
 
 
-def one_vs_rest(df: DataFrame, value: str, group: str, min_n: int = 2,
+def one_vs_rest(df: DataFrame, value: str | Merged, group: str, min_n: int = 2,
                 alpha: float = 0.05) -> DataFrame:
     """Welch test of each group against all other rows, then BH.
 
     Rows with a missing group label belong to every group's rest. Per-group
-    moments come from one aggregation; the totals are merged from them over
-    the small group table, and each rest is the totals minus the group. A rest
+    moments come from one aggregation; their totals are two aggregated rows,
+    and each rest is the totals minus the group. A rest
     that holds a single value has exactly that mean and no variance, which a
     difference of totals would miss by rounding.
     """
-    v = F.col(value)
-    m = (df.where(v.isNotNull() & ~F.isnan(v))
-           .groupBy(group).agg(*moment_aggs(value), F.min(v).alias("_low"), F.max(v).alias("_high")))
-    everything = Window.partitionBy()
-    n_all = F.sum("n").over(everything)
-    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.orderBy(group).rowsBetween(1, Window.unboundedFollowing)
-    m = (m.withColumn("_rest_low", F.least(F.min("_low").over(before), F.min("_low").over(after)))
-          .withColumn("_rest_high", F.greatest(F.max("_high").over(before), F.max("_high").over(after))))
-    m = (m.withColumn("_N", n_all)
-          .withColumn("_M", F.sum(F.col("n") * F.col("mean")).over(everything) / F.col("_N")))
-    m = m.withColumn("_SS", F.sum(centred_ss(F.col("n"), F.col("var"))
-                                  + F.col("n") * (F.col("mean") - F.col("_M")) ** 2).over(everything))
+    merged = isinstance(value, Merged)
+    low, high = ("low", "high") if merged else (value, value)
+    m = cut_lineage(with_value(df, value).groupBy(group).agg(
+        *moment_aggs(value), F.min(low).alias("_low"), F.max(high).alias("_high")))
+    first = m.agg(F.sum("n").alias("n"), F.try_divide(F.sum(F.col("n") * F.col("mean")), F.sum("n")).alias("mean"),
+                  F.min("_low").alias("low"), F.max("_high").alias("high")).first()
+    if not first.n:
+        first = Row(n=0, mean=0.0, low=0.0, high=0.0)
+    # The bound of a rest is the outermost one, or the next if only the group itself reaches that.
+    at_low, at_high = F.col("_low") == first.low, F.col("_high") == first.high
+    second = m.agg(F.sum(centred_ss(F.col("n"), F.col("var")) + F.col("n") * (F.col("mean") - first.mean) ** 2).alias("ss"),
+                   F.count_if(at_low).alias("n_low"), F.min(F.when(~at_low, F.col("_low"))).alias("low"),
+                   F.count_if(at_high).alias("n_high"), F.max(F.when(~at_high, F.col("_high"))).alias("high")).first()
+    number = lambda x: F.lit(x).cast("double")
+    m = (m.withColumn("_rest_low", F.when(at_low & F.lit(second.n_low == 1), number(second.low)).otherwise(number(first.low)))
+          .withColumn("_rest_high", F.when(at_high & F.lit(second.n_high == 1), number(second.high)).otherwise(number(first.high)))
+          .withColumns({"_N": F.lit(first.n).cast("long"), "_M": number(first.mean), "_SS": number(second.ss)}))
     r = rest_moments("_N", "_M", "_SS", "n", "mean", "var")
     one_value = F.col("_rest_low") == F.col("_rest_high")
     m = (m.where(F.col(group).isNotNull())
@@ -87,14 +92,13 @@ def one_vs_rest(df: DataFrame, value: str, group: str, min_n: int = 2,
     return bh_adjust(out, "p_value_raw", alpha=alpha, adjusted="p_value_fdr_bh", reject="reject")
 
 
-def one_way_anova(df: DataFrame, value: str, group: str, term: str | None = None) -> DataFrame:
+def one_way_anova(df: DataFrame, value: str | Merged, group: str, term: str | None = None) -> DataFrame:
     """Classical one-way ANOVA table (two rows: the factor and Residual).
 
     SSB = sum n (m - M)^2, SSW = sum (n - 1) v; single-row groups count in
     k and add nothing to SSW. Rows missing the label or value are dropped.
     """
-    v = F.col(value)
-    m = (df.where(v.isNotNull() & ~F.isnan(v) & F.col(group).isNotNull())
+    m = (with_value(df, value).where(F.col(group).isNotNull())
            .groupBy(group).agg(*moment_aggs(value)))
     everything = Window.partitionBy()
     m = m.withColumn("_M", F.sum(F.col("n") * F.col("mean")).over(everything)
@@ -115,7 +119,7 @@ def one_way_anova(df: DataFrame, value: str, group: str, term: str | None = None
     return t.select(F.inline(rows))
 
 
-def tukey_hsd(df: DataFrame, value: str, group: str, min_per_group: int = 20,
+def tukey_hsd(df: DataFrame, value: str | Merged, group: str, min_per_group: int = 20,
               alpha: float = 0.05, parallelism: int = 8) -> DataFrame:
     """All-pairs Tukey-Kramer comparison of group means.
 
@@ -125,8 +129,7 @@ def tukey_hsd(df: DataFrame, value: str, group: str, min_per_group: int = 20,
     studentized range tail at |meandiff|/se, and the interval uses its
     1 - alpha quantile, computed once on the group table.
     """
-    v = F.col(value)
-    g = (df.where(v.isNotNull() & ~F.isnan(v) & F.col(group).isNotNull())
+    g = (with_value(df, value).where(F.col(group).isNotNull())
            .groupBy(group).agg(*moment_aggs(value))
            .where(F.col("n") >= min_per_group))
     everything = Window.partitionBy()

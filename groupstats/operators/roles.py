@@ -32,8 +32,8 @@ def bind_roles(columns: list[str], aliases: dict[str, list[str]] = ROLE_ALIASES,
     """
     bindings = []
     for role, names in aliases.items():
-        found = sorted(set(names).intersection(columns), key=names.index)
-        bindings.append(RoleBinding(role, found[0] if found else None, role in required))
+        source = next((name for name in names if name in columns), None)
+        bindings.append(RoleBinding(role, source, role in required))
     missing = [b.role for b in bindings if b.required and b.source_column is None]
     if missing:
         detail = "; ".join(f"{r} (any of {', '.join(aliases[r])})" for r in missing)

@@ -16,7 +16,7 @@ from groupstats.operators.describe import (box_summary, group_counts, mean_inter
                                            order_number, top_k)
 from groupstats.operators.group_tests import (one_vs_rest, one_way_anova, stratified_welch,
                                               tukey_hsd)
-from groupstats.operators.moments import moment_aggs
+from groupstats.operators.moments import Merged, moment_aggs, moment_table, with_value
 from groupstats.operators.ranks import (average_rank_fraction, bracket_column, bracket_rule,
                                         value_positions)
 from groupstats.operators.welch import welch_columns
@@ -61,10 +61,9 @@ def same_country_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "response_id", "revision", "employee_residence", "salary", "ratio")
 
 
-def two_arm_welch(df: DataFrame, value: str, in_a, in_b, a: str, b: str) -> DataFrame:
+def two_arm_welch(df: DataFrame, value: str | Merged, in_a, in_b, a: str, b: str) -> DataFrame:
     """One-row Welch test of two masked arms of one table (one aggregation)."""
-    v = F.col(value)
-    m = (df.where(v.isNotNull() & ~F.isnan(v))
+    m = (with_value(df, value)
            .agg(*moment_aggs(value, "a_", in_a), *moment_aggs(value, "b_", in_b)))
     w = welch_columns("a_n", "a_mean", "a_var", "b_n", "b_mean", "b_var")
     return m.select(F.col("a_n").alias(f"n_{a}"), F.col("b_n").alias(f"n_{b}"),
@@ -155,6 +154,17 @@ def bracket_chisq_by_country(raw: DataFrame, min_cell: int = 5) -> DataFrame:
                .select(F.col("employee_residence").alias("country"), "chi2", "dof", "p_value"))
 
 
+def salary_moments(raw: DataFrame) -> DataFrame:
+    """Salary moments by residence, whether the employer is there too, and fully remote or on-site ratio.
+
+    All tests of mean salaries can be read off it, so the rows are scanned once.
+    """
+    ratio = F.when(F.col("ratio").isin(0, 100), F.col("ratio"))
+    same = F.coalesce(F.col("employee_residence") == F.col("company_location"), F.lit(False))
+    return moment_table(raw.select("employee_residence", same.alias("same_country"), ratio.alias("ratio"), "salary"),
+                        ["employee_residence", "same_country", "ratio"], "salary")
+
+
 def residence_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-way ANOVA of salary across residences."""
     return one_way_anova(_raw(spark, data_dir), "salary", "employee_residence")
@@ -182,8 +192,8 @@ def country_mean_ci_top10(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return mean_ci_top(_raw(spark, data_dir), k)
 
 
-def mean_ci_top(raw: DataFrame, k: int = 10) -> DataFrame:
-    stats = mean_interval_normal(raw, "employee_residence", "salary")
+def mean_ci_top(raw: DataFrame, k: int = 10, value: str | Merged = "salary") -> DataFrame:
+    stats = mean_interval_normal(raw, "employee_residence", value)
     top = top_k(stats, "employee_residence", "n", k, rank="_rank")
     return top.select("employee_residence", "n", "mean_salary", "sd_salary", "half_width",
                       order_number([F.col("mean_salary").desc_nulls_last(),
@@ -195,8 +205,8 @@ def country_vs_rest_welch(spark: SparkSession, data_dir: str) -> DataFrame:
     return vs_rest(_raw(spark, data_dir))
 
 
-def vs_rest(raw: DataFrame) -> DataFrame:
-    out = one_vs_rest(raw, "salary", "employee_residence")
+def vs_rest(raw: DataFrame, value: str | Merged = "salary") -> DataFrame:
+    out = one_vs_rest(raw, value, "employee_residence")
     return out.select(F.col("employee_residence").alias("country"), "n_country", "n_rest",
                       "mean_country", "mean_rest", "diff", *WELCH_COLUMNS)
 
@@ -206,14 +216,14 @@ def tukey_country_pairs(spark: SparkSession, data_dir: str, min_per_group: int =
     return country_pairs(_raw(spark, data_dir), min_per_group)
 
 
-def country_pairs(raw: DataFrame, min_per_group: int = 20) -> DataFrame:
+def country_pairs(raw: DataFrame, min_per_group: int = 20, value: str | Merged = "salary") -> DataFrame:
     parallelism = raw.sparkSession.sparkContext.defaultParallelism
-    return tukey_hsd(raw, "salary", "employee_residence",
+    return tukey_hsd(raw, value, "employee_residence",
                      min_per_group=min_per_group, parallelism=max(parallelism, 1))
 
 
-def remote_penalty(raw: DataFrame, strata: list[str]) -> DataFrame:
-    out = stratified_welch(raw, "salary", (F.col("ratio") == 100, F.col("ratio") == 0),
+def remote_penalty(raw: DataFrame, strata: list[str], value: str | Merged = "salary") -> DataFrame:
+    out = stratified_welch(raw, value, (F.col("ratio") == 100, F.col("ratio") == 0),
                            strata, "remote", "onsite")
     return out.select(*strata, "n_remote", "n_onsite", "mean_remote", "mean_onsite", "diff",
                       *WELCH_COLUMNS)
@@ -224,8 +234,8 @@ def remote_penalty_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return penalty_by_country(_raw(spark, data_dir))
 
 
-def penalty_by_country(raw: DataFrame) -> DataFrame:
-    out = remote_penalty(raw, ["employee_residence"])
+def penalty_by_country(raw: DataFrame, value: str | Merged = "salary") -> DataFrame:
+    out = remote_penalty(raw, ["employee_residence"], value)
     return out.withColumnRenamed("employee_residence", "country")
 
 

@@ -33,7 +33,8 @@ def typed_roles(raw: DataFrame, passthrough: list[str] | None = None,
 
     Adds ``salary_in_usd`` (number or null), ``remote_status``,
     ``experience_level``, ``country`` and the raw ``company_size`` (missing
-    tokens nulled), keeping ``passthrough`` columns first.
+    tokens nulled), keeping ``passthrough`` columns first. A source column that
+    is called like one of the prepared ones keeps its values as ``source_<name>``.
     """
     roles = bind_frame(raw)
     passthrough = list(passthrough if passthrough is not None
@@ -42,7 +43,7 @@ def typed_roles(raw: DataFrame, passthrough: list[str] | None = None,
     size = (null_if_missing(F.col(size_col), tokens) if size_col
             else F.lit(None).cast("string"))
     return raw.select(
-        *[F.col(c) for c in passthrough],
+        *[F.col(c).alias(name) for c, name in zip(passthrough, _own_names(passthrough))],
         null_if_missing(F.col(roles["country"]), tokens).alias("country"),
         parse_number(F.col(roles["salary_in_usd"]), tokens=tokens).alias("salary_in_usd"),
         remote_status(F.col(roles["remote_ratio"])).alias("remote_status"),
@@ -51,6 +52,20 @@ def typed_roles(raw: DataFrame, passthrough: list[str] | None = None,
     )
 
 
+def _own_names(columns: list[str]) -> list[str]:
+    """Names for source columns that differ from those of the prepared ones, in any case."""
+    taken = {c.lower() for c in (*columns, *OBSERVATION_COLUMNS)}
+    names = []
+    for name in columns:
+        if name.lower() in OBSERVATION_COLUMNS:
+            name = f"source_{name}"
+            while name.lower() in taken:
+                name = f"source_{name}"
+            taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def size_domain(typed: DataFrame, threshold: float = SIZE_SHARE_THRESHOLD) -> dict:
     """Share of non-missing sizes that are S, M or L among kept rows.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groupstats.functions.text import EXPERIENCE_LEVELS, REMOTE_LEVELS, level_order
+from groupstats.operators.moments import Merged
 from groupstats.operators.regression import coefficients, wald_interactions
 from groupstats.plans import hypothesis as hyp
 from groupstats.plans import interaction as inter
@@ -45,15 +46,19 @@ def write_hypothesis_tables(spark: SparkSession, data_dir: str, out_dir: str) ->
     """Run the hypothesis study on the uncleaned table and write its tables.
 
     The uncleaned rows are parsed once and written as ``raw_study_rows``
-    (Parquet) in the output folder; every test then reads that table, so
-    the raw text is not parsed again for each test, each test reads only
-    its own columns, and a lost executor re-reads the file instead of
-    recomputing the parse.
+    (Parquet) in the output folder. One scan of them gives the moments of
+    salaries in ``salary_moments``, from which all tests of means are read; only
+    brackets and quartiles need the rows again. A lost executor re-reads the
+    files instead of recomputing the parse.
     """
     raw_path = f"{out_dir}/raw_study_rows"
     hyp._raw(spark, data_dir).write.mode("overwrite").parquet(raw_path)
     raw = spark.read.parquet(raw_path)
-    written = [("raw_study_rows", raw_path, raw)]
+    moments_path = f"{out_dir}/salary_moments"
+    hyp.salary_moments(raw).write.mode("overwrite").parquet(moments_path)
+    moments = spark.read.parquet(moments_path)
+    salary = Merged.of(moments)
+    written = [("raw_study_rows", raw_path, raw), ("salary_moments", moments_path, moments)]
 
     def put(name, df, **kw):
         path = f"{out_dir}/{name}.csv"
@@ -61,27 +66,28 @@ def write_hypothesis_tables(spark: SparkSession, data_dir: str, out_dir: str) ->
         written.append((name, path, df))
 
     put("dataset_shape", hyp.dataset_shape(spark, data_dir))
-    put("top_residences", hyp.top_k(hyp.group_counts(raw, ["employee_residence"]),
-                                    "employee_residence", "n", 5), order_by=["rank"])
+    put("top_residences", hyp.top_k(
+        moments.where("employee_residence is not null").groupBy("employee_residence").agg(F.sum("rows").alias("n")),
+        "employee_residence", "n", 5), order_by=["rank"])
     put("same_country_remote_welch",
-        hyp.two_arm_welch(hyp.same_country(raw), "salary", F.col("ratio") == 100,
+        hyp.two_arm_welch(moments.where("same_country"), salary, F.col("ratio") == 100,
                           F.col("ratio") == 0, "remote", "onsite"))
     bracketed = hyp.with_salary_bracket(raw)
     cells = hyp.crosstab_cells(bracketed, "salary_bracket", "company_size")
     put("bracket_size_crosstab", cells, order_by=["salary_bracket", "company_size"])
     put("bracket_size_chisq", hyp.chi_square(cells, "salary_bracket", "company_size")
         .select("n", "chi2", "dof", "p_value"))
-    put("anova_table", hyp.one_way_anova(raw, "salary", "employee_residence")
+    put("anova_table", hyp.one_way_anova(moments, salary, "employee_residence", "C(employee_residence)")
         .withColumnsRenamed({"f_value": "F", "p_value": "PR(>F)"}))
     put("remote_onsite_box", hyp.onsite_box(raw))
-    put("country_mean_ci_top10", hyp.mean_ci_top(raw),
+    put("country_mean_ci_top10", hyp.mean_ci_top(moments, value=salary),
         order_by=["display_order"])
-    vs_rest = hyp.vs_rest(raw).withColumnsRenamed(
+    vs_rest = hyp.vs_rest(moments, salary).withColumnsRenamed(
         {"n_rest": "n_row", "mean_rest": "mean_ROW", "diff": "diff_country_minus_ROW", **TEST_HEADERS})
     put("country_vs_row_welch", vs_rest, order_by=["p_value_raw", "country"])
-    put("tukey_country_pairs", hyp.country_pairs(raw)
+    put("tukey_country_pairs", hyp.country_pairs(moments, value=salary)
         .withColumnRenamed("p_adj", "p-adj"), order_by=["group1", "group2"])
-    penalty = hyp.penalty_by_country(raw).withColumnsRenamed(
+    penalty = hyp.penalty_by_country(moments, salary).withColumnsRenamed(
         {"diff": "diff_remote_minus_onsite", **TEST_HEADERS})
     put("remote_penalty_by_country", penalty, order_by=["p_value_raw", "country"])
     put("country_company_size_chisq", hyp.bracket_chisq_by_country(raw)

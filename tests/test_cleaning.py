@@ -80,3 +80,12 @@ def test_rejected_and_kept_partition_the_rows(spark):
     assert kept == {0, 9}
     assert rejected == {1: "not_positive", 2: "not_positive", 3: "not_a_number", 4: "not_a_number",
                         5: "not_a_number", 6: "missing", 7: "missing", 8: "missing"}
+
+
+def test_source_columns_called_like_prepared_ones_are_kept(spark):
+    raw = spark.createDataFrame([("US", "here", "mine", "100", "0", "EN", "1")],
+                                "employee_residence string, country string, source_country string, "
+                                "salary_in_usd string, remote_ratio string, experience_level string, Log_Salary string")
+    row = prepare(raw).first()
+    assert (row.country, row.source_source_country, row.source_country) == ("US", "here", "mine")
+    assert row.source_Log_Salary == "1" and row.log_salary > 4

@@ -4,6 +4,7 @@ import math
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from groupstats.plans import distribution, hypothesis, prepare, reports
 
@@ -84,3 +85,25 @@ def test_report_headers_hold_no_sort_columns(spark, data_root, tmp_path):
         table = read_csv(spark, path)
         assert table.columns == ["country", "On-site", "Hybrid", "Remote"]
         assert [r.country for r in table.collect()] == [r.country for r in report.orderBy("row_order").collect()]
+
+
+def test_tests_read_off_moments_equal_those_of_the_rows(spark, data_root):
+    from groupstats.operators.moments import Merged
+    from groupstats.plans import hypothesis as hyp
+    from conftest import assert_same_rows, spark_rows
+
+    raw = hyp._raw(spark, f"{data_root}/sf0.01").cache()
+    moments = hyp.salary_moments(raw).cache()
+    salary = Merged.of(moments)
+    for job in (hyp.vs_rest, hyp.mean_ci_top, hyp.country_pairs, hyp.penalty_by_country):
+        assert_same_rows(spark_rows(job(moments, value=salary)), spark_rows(job(raw)), rel=1e-6, abs_tol=1e-6)
+    welch = lambda rows, value: hyp.two_arm_welch(rows, value, F.col("ratio") == 100, F.col("ratio") == 0, "a", "b")
+    assert_same_rows(spark_rows(welch(moments.where("same_country"), salary)), spark_rows(welch(hyp.same_country(raw), "salary")))
+
+
+def test_equal_salaries_have_no_variance_in_merged_moments(spark):
+    from groupstats.operators.moments import Merged, moment_aggs, moment_table
+
+    rows = spark.createDataFrame([("a", 0.1)] * 3 + [("b", 0.1)] * 4 + [("c", None), ("d", float("nan"))], "g string, v double")
+    row = moment_table(rows, ["g"], "v").agg(*moment_aggs(Merged(7e4))).first()
+    assert tuple(row) == (7, 0.1, 0.0)
