@@ -1,7 +1,8 @@
 """Groups of near-duplicate texts by consistent weighted sampling.
 
 A text is a weighted set of five-word shingles, weighted by frequency in the
-text times inverse document frequency. Improved consistent weighted sampling
+text times inverse document frequency. Document frequencies are counted over all
+texts in a table of fixed size, in which shingles may share a place. Improved consistent weighted sampling
 (Ioffe, 2010) picks the same shingle from two such sets with a probability that
 follows their weighted Jaccard similarity. Shingles are first dealt into bins
 and one sample is drawn in each, so a shingle is hashed once and not once for
@@ -10,7 +11,8 @@ order. Bands of samples bucket the texts, every text of a bucket is compared
 with the bucket's centre, and the links that reach the threshold are closed to
 groups by connected components. Buckets that still hold several groups draw new
 centres until these link no more groups. Texts that still share a bucket with
-another group are then paired by their rarest shingles: two similar texts have one
+another group are then paired by their rarest shingles, so that a passage in many
+texts hardly ever pairs them: two similar texts have one
 of these in common for certain, so no similar pair of a bucket is left out.
 """
 
@@ -29,8 +31,9 @@ from groupstats.llm.wordhash import Block, SpanHash, blocks, mix
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 COMMON_SHARE = 0.01     # shingles in a smaller share of the documents all weigh the same
+COUNTERS = 1 << 20      # places for document frequencies, 8 MB on every executor
 BINS, BAND_ROWS = 64, 4
-NEW_CENTRES = 8         # drawn in each round from a bucket that holds several groups
+NEW_CENTRES = 2         # drawn in each round from a bucket that holds several groups
 PART_TEXTS = 500        # texts with one shingle that are paired with all others of it at once
 _ID_BITS = np.uint64(44)
 _ID_MASK = np.uint64((1 << 44) - 1)
@@ -51,52 +54,50 @@ def shingle_counts(block: Block, k: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 class Weights:
-    """Inverse document frequencies: looked up for common shingles, the largest value for all others."""
+    """Inverse document frequencies of shingles.
 
-    def __init__(self, ids: np.ndarray, idf: np.ndarray, most: float):
-        order = np.argsort(ids)
-        self.ids, self.idf, self.most = ids[order].astype(np.uint64), idf[order], most
-        self.maybe = np.zeros(1 << 16, dtype=bool)
-        self.maybe[(self.ids >> np.uint64(28)).astype(np.int64)] = True
+    A shingle's count also holds those of others in its place: on average the
+    shingles of all texts divided by ``COUNTERS``, which matters little beside a
+    count that lowers a weight.
+    """
+
+    def __init__(self, counts: np.ndarray, texts: int, share: float):
+        self.counts = counts
+        self.idf = np.log1p(np.minimum(max(texts, 1) / np.maximum(counts, 1), 1 / share))
+
+    @staticmethod
+    def place(ids: np.ndarray) -> np.ndarray:
+        return (ids & np.uint64(COUNTERS - 1)).astype(np.int64)
 
     def of(self, ids: np.ndarray) -> np.ndarray:
-        out = np.full(len(ids), self.most)
-        maybe = np.flatnonzero(self.maybe[(ids >> np.uint64(28)).astype(np.int64)])
-        if len(maybe):
-            found = np.searchsorted(self.ids, ids[maybe])
-            found[found == len(self.ids)] = 0
-            same = self.ids[found] == ids[maybe]
-            out[maybe[same]] = self.idf[found[same]]
-        return out
-
-
-def _common(k: int, share: float):
-    """Document counts of the shingles that are common in some block of texts."""
+        return self.idf[self.place(ids)]
+
+    def rarest_first(self, ids: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """Order the shingles of each row; all texts order theirs alike."""
+        return np.lexsort((ids, self.counts[self.place(ids)], row))
+
+
+def _document_counts(k: int):
+    """How many texts of a task hold a shingle of each place."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
             for block in blocks(batch.column("text")):
-                ids = np.sort(shingle_counts(block, k)[1])
-                new = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else np.zeros(0, np.int64)
-                n = np.diff(np.r_[new, len(ids)])
-                often = n >= max(2, share / 2 * block.rows)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[new][often].astype(np.int64)), pa.array(n[often].astype(np.int64))], ["id", "n"])
+                counts += np.bincount(Weights.place(shingle_counts(block, k)[1]), minlength=COUNTERS)
+        place = np.flatnonzero(counts)
+        for a in range(0, len(place), 1 << 16):
+            some = place[a:a + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(counts[some])], ["place", "n"])
     return run
 
 
 def shingle_weights(texts: DataFrame, k: int = SHINGLE_WORDS, share: float = COMMON_SHARE) -> Weights:
-    """Weights from document frequencies over all texts.
-
-    Blocks of texts drop shingles below half of ``share``, so a count is low by
-    at most that share. What stays is bounded whatever the number of texts: at
-    most ``2 / share`` times the mean number of shingles of a text.
-    """
-    total = texts.count()
-    common = (texts.select("text").mapInArrow(_common(k, share), "id long, n long")
-              .groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= share * max(total, 1)).collect())
-    ids = np.array([r.id for r in common], dtype=np.int64)
-    seen = np.array([r.n for r in common], dtype=float)
-    return Weights(ids, np.log1p(total / np.maximum(seen, 1)), float(np.log1p(1 / share)))
+    """Weights from document frequencies over all texts, whatever blocks they are read in."""
+    found = (texts.select("text").mapInArrow(_document_counts(k), "place int, n long")
+             .groupBy("place").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    counts[found["place"].to_numpy()] = found["n"].to_numpy()
+    return Weights(counts, texts.count(), share)
 
 
 def _uniform(bits: np.ndarray) -> np.ndarray:
@@ -175,7 +176,7 @@ def _rarest(k: int, weights: Weights, similarity: float):
             for block in blocks(batch.column("text")):
                 row, ids, n = shingle_counts(block, k)
                 idf = weights.of(ids)
-                order = np.lexsort((ids, -idf, row))
+                order = weights.rarest_first(ids, row)
                 ids, weight = ids[order], (n * idf)[order]
                 total = np.bincount(row, weight, block.rows)
                 before = np.cumsum(weight) - weight - (np.cumsum(total) - total)[row]
@@ -285,8 +286,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = tables.written(
         texts.mapInArrow(_buckets(shingle_words, weights), "bucket long, text_key long")
         .groupBy("bucket", "text_key").agg(F.count(F.lit(1)).alias("n")), "near")
-    # The centre is the text with the most exact copies; among equals each bucket draws its own.
-    rank = F.least("n", F.lit(1 << 20)) * (1 << 42) + F.pmod(F.xxhash64("text_key", "bucket"), F.lit(1 << 42))
+    # The centre is the text with the most exact copies. Equals are ranked alike in all buckets, so that most
+    # buckets of a large group have one centre and its texts are compared once.
+    rank = F.least("n", F.lit(1 << 20)) * (1 << 42) + F.pmod(F.xxhash64("text_key"), F.lit(1 << 42))
     centres = tables.written(
         members.groupBy("bucket").agg(F.max_by("text_key", rank).alias("centre"), F.count(F.lit(1)).alias("texts"))
         .where("texts > 1"), "near")

@@ -1,3 +1,4 @@
+import math
 import random
 
 import pyarrow as pa
@@ -108,3 +109,33 @@ def test_odd_rows(spark):
         (0, "one"), (1, ""), (2, ""), (2, ""), (3, " \n"), (4, "one two"), (9, "same row")]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_common_shingles_weigh_less(spark):
+    """Weighted similarity by hand, with document frequencies of one to half of all texts."""
+    rng = random.Random(14)
+    footers = [" ".join(f"f{i}x{j}" for j in range(60)) for i in range(3)]
+    texts = []
+    for i in range(60):
+        own = [f"own{i // 2}x{j}" for j in range(80)]
+        for j in rng.sample(range(80), rng.choice([0, 1, 2, 3])):
+            own[j] = f"new{i}x{j}"
+        texts.append(" ".join(own) + " " + " ".join(f for n, f in enumerate(footers) if rng.random() < 0.5 / (n + 1)))
+    sets = [shingles(t) for t in texts]
+    held = {}
+    for x in sets:
+        for s in x:
+            held[s] = held.get(s, 0) + 1
+    weight = lambda part: sum(math.log1p(min(len(texts) / held[s], 100)) for s in part)
+    group, near = list(range(len(texts))), 0
+    for i, a in enumerate(sets):
+        for j in range(i):
+            similar = weight(a & sets[j]) / weight(a | sets[j])
+            near += 0.79 < similar < 0.81
+            if similar >= 0.8:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    plain = {i for i, a in enumerate(sets) for j in range(i) if len(a & sets[j]) / len(a | sets[j]) >= 0.8}
+    assert plain != {i for i, g in enumerate(group) if i != g} and not near     # the weights decide
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.group_id for r in near_duplicate_groups(docs).collect()} == dict(enumerate(group))
