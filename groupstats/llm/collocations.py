@@ -1,11 +1,12 @@
 """Multi-word terms of a corpus, ranked by how firmly their words belong together.
 
-Counting every phrase of up to four words would mean to shuffle nearly as many
-rows as the corpus has words, most of them for phrases that occur once. So the
-corpus is read twice:
+Counting every phrase of up to four words would mean to shuffle more rows than
+the corpus has words, most of them for phrases that occur once. So the corpus is
+read several times:
 
-1. Hashes of single words and word pairs are counted. Those that can reach the
-   least count set bits in a filter of fixed size.
+1. Hashes of single words and word pairs are counted, then those of longer phrases
+   whose parts are frequent, up to one word less than the longest. Those that reach
+   the least count set bits in a filter of fixed size.
 2. Each block of text is turned into a weighted acyclic automaton, grown word by
    word along the sequences that the filter lets pass: a state stands for the
    phrase that leads to it, its weight is the number of places where that phrase
@@ -35,6 +36,7 @@ FILTER_BITS = 26           # a filter of 2**26 bits, 8 MB, goes to every executo
 NO_LANGUAGE = "und"
 _CHUNK = 1 << 22
 _HELD = 1 << 22            # hashes a task gathers before it counts them
+_ROWS = 1 << 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -80,9 +82,22 @@ class _Words:
         self.spans = SpanHash(self.hashes)
         self.salt = np.frombuffer(hashlib.blake2b(lang.encode(), digest_size=8).digest(), dtype=np.uint64)[0]
 
-    def together(self) -> np.ndarray:
-        """The words that are followed by another one of their piece."""
-        return np.flatnonzero(self.piece[:-1] == self.piece[1:])
+    def open(self, known, longest: int) -> list[np.ndarray]:
+        """Where phrases of 1, 2, ... ``longest`` words start that may be frequent.
+
+        ``known`` tells frequent hashes from others; the longest phrases are
+        judged by their parts alone.
+        """
+        at, out = np.arange(len(self.starts)), []
+        for n in range(1, longest + 1):
+            if n > 1:
+                at = at[:-1][np.diff(at) == 1]     # the phrase without its first word is open too
+            if n == 2:
+                at = at[self.piece[at] == self.piece[at + 1]]
+            if n < longest and known is not None:
+                at = at[known(self.keys(at, n))]
+            out.append(at)
+        return out
 
     def keys(self, at: np.ndarray, n: int) -> np.ndarray:
         """A hash of the language and the ``n`` words from each position."""
@@ -104,25 +119,40 @@ class _Words:
         return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(out[keep]))
 
 
-def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the hashes of words and word pairs, added up over some megabytes of text."""
-    held, size = [], 0
+def _known(passing):
+    """Whether the filter, a broadcast array of bits, holds each of some hashes."""
+    def known(keys: np.ndarray) -> np.ndarray:
+        place = keys & np.uint64(64 * len(passing.value) - 1)
+        return (passing.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return known
 
-    def counted():
+
+def _count_hashes(passing, longest: int):
+    """Counts of the hashes of phrases, added up over some megabytes of text.
+
+    Without a filter all words and word pairs are counted, else the phrases of
+    ``longest`` words whose parts pass it.
+    """
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
         keys, n = np.unique(np.concatenate(held), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    for batch in batches:
-        for lang, part in _texts(batch):
-            words = _Words(part, lang)
-            for n, at in ((1, np.arange(len(words.starts))), (2, words.together())):
-                held.append(words.keys(at, n))
-                size += len(at)
-            if size >= _HELD:
-                yield counted()
-                held, size = [], 0
-    if size:
-        yield counted()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for lang, part in _texts(batch):
+                words = _Words(part, lang)
+                places = words.open(passing and _known(passing), longest)
+                for n, at in enumerate(places, 1):
+                    if passing is None or n == longest:
+                        held.append(words.keys(at, n))
+                        size += len(at)
+                if size >= _HELD:
+                    yield counted(held)
+                    held, size = [], 0
+        if size:
+            yield counted(held)
+    return run
 
 
 def _filter(frequent: DataFrame, bits: int) -> np.ndarray:
@@ -136,39 +166,24 @@ def _filter(frequent: DataFrame, bits: int) -> np.ndarray:
     return out.view(np.uint64)
 
 
-def _automata(passing, bits: int, max_words: int):
+def _automata(passing, longest: int):
     """Weighted states of each part's automaton, as phrases with their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        allowed = passing.value
-
-        def passes(keys: np.ndarray) -> np.ndarray:
-            place = keys & np.uint64((1 << bits) - 1)
-            return (allowed[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-
         for batch in batches:
             for lang, part in _texts(batch):
                 words = _Words(part, lang)
-                at = np.arange(len(words.starts))
-                yield _row(lang, 0, pa.array([""]), np.array([len(at)]))
-                good = np.zeros(len(at) + max_words, dtype=bool)
-                good[:len(at)] = passes(words.keys(at, 1))
-                pair = np.zeros(len(at) + max_words, dtype=bool)
-                first = words.together()
-                first = first[good[first] & good[first + 1]]
-                pair[first[passes(words.keys(first, 2))]] = True
-                at = at[good[:len(at)]]
-                symbols = np.unique(words.hashes[at], return_inverse=True)[1]
-                symbol = np.zeros(len(good), dtype=np.int64)
-                symbol[at] = symbols
-                state = symbols
-                for n in range(1, max_words + 1):
-                    _, first, state, weight = np.unique(
-                        state, return_index=True, return_inverse=True, return_counts=True)
-                    if len(first):
-                        yield _row(lang, n, words.phrases(at[first], n), weight)
-                    on = pair[at + n - 1]
-                    at = at[on]
-                    state = state[on] * len(good) + symbol[at + n]   # the arc from a state by the next word
+                yield _row(lang, 0, pa.array([""]), np.array([len(words.starts)]))
+                places = words.open(_known(passing), longest)
+                symbol = np.zeros(len(words.starts), dtype=np.int64)
+                symbol[places[0]] = np.unique(words.hashes[places[0]], return_inverse=True)[1]
+                state = np.zeros(len(words.starts), dtype=np.int64)
+                for n, at in enumerate(places, 1):
+                    arc = state[at] * len(symbol) + symbol[at + n - 1]    # from the state before, by the next word
+                    _, first, state[at], weight = np.unique(
+                        arc, return_index=True, return_inverse=True, return_counts=True)
+                    for i in range(0, len(first), _ROWS):
+                        some = slice(i, i + _ROWS)
+                        yield _row(lang, n, words.phrases(at[first[some]], n), weight[some])
     return run
 
 
@@ -191,10 +206,14 @@ def phrase_counts(docs: DataFrame, min_count: int, text_col: str = "text", lang_
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
     texts = texts.where("text is not null")
-    hashes = texts.mapInArrow(_count_hashes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    passing = docs.sparkSession.sparkContext.broadcast(_filter(hashes.where(F.col("n") >= min_count), filter_bits))
-    states = texts.mapInArrow(_automata(passing, filter_bits, max_words),
-                              "lang string, size int, phrase string, count long")
+    context, bits, passing = docs.sparkSession.sparkContext, None, None
+    for longest in range(2, max(3, max_words)):
+        hashes = (texts.mapInArrow(_count_hashes(passing, longest), "key long, n long")
+                  .groupBy("key").agg(F.sum("n").alias("n")))
+        found = _filter(hashes.where(F.col("n") >= min_count), filter_bits)
+        bits = found if bits is None else bits | found
+        passing = context.broadcast(bits)
+    states = texts.mapInArrow(_automata(passing, max_words), "lang string, size int, phrase string, count long")
     return (states.groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count"))
             .where((F.col("count") >= min_count) | (F.col("size") == 0)))
 
