@@ -34,8 +34,8 @@ from groupstats.llm.wordhash import Block, SpanHash, mix, string_parts
 MAX_WORDS = 4
 FILTER_BITS = 26           # a filter of 2**26 bits, 8 MB, goes to every executor
 NO_LANGUAGE = "und"
-_CHUNK = 1 << 22
-_HELD = 1 << 22            # hashes a task gathers before it counts them
+_CHUNK = 1 << 20
+_HELD = 1 << 21            # hashes a task gathers before it counts them
 _ROWS = 1 << 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
