@@ -3,10 +3,9 @@ current answer per response maintained as an upsert."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from groupstats.plans.prepare import latest_rows
 from groupstats.session import run_folder
@@ -14,7 +13,8 @@ from groupstats.streaming.common import (epoch_writer, read_epochs, read_files,
                                          table_glob)
 from groupstats.sources.tables import PARTNER_SCHEMA, PARTNER_TABLE, SURVEY_SCHEMA
 
-LATE_AFTER = "30 days"
+LATE_AFTER_DAYS = 30
+SETTLED = "submit_day date, n_on_time long, open_from date, epoch int"
 
 
 def _day(ts) -> F.Column:
@@ -23,7 +23,7 @@ def _day(ts) -> F.Column:
 
 
 def is_late(event: str = "submitted_at", arrival: str = "ingested_at") -> F.Column:
-    return F.col(arrival) > F.col(event) + F.expr(f"INTERVAL {LATE_AFTER}")
+    return F.col(arrival) > F.col(event) + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
 
 
 def daily_late_split(spark: SparkSession, source: str, out_dir: str,
@@ -32,20 +32,25 @@ def daily_late_split(spark: SparkSession, source: str, out_dir: str,
     """Daily counts by event time; late rows are stored apart, not dropped.
 
     Each batch writes the keys of its on-time rows with their day, and its late
-    rows to a table of late arrivals; reading them back collapses copies. No row
-    is lost whatever order the files arrive in, since nothing waits for a
-    watermark, and the stream keeps no state in memory: what is kept for a day
-    are the keys of that day's rows. Both queries keep checkpoints and write
-    batches idempotently, so a restart neither loses nor doubles rows.
+    rows to a table of late arrivals; reading them back collapses copies. Once
+    the arrivals are 30 days past a day, its keys are counted for good and not
+    read again. A file that comes after that has its days counted anew, so no
+    row is lost whatever order the files arrive in. Both queries keep checkpoints
+    and write batches idempotently, so a restart neither loses nor doubles rows.
     """
     raw = read_files(spark, source, max_files_per_trigger=max_files_per_trigger,
                      base_path=base_path)
     on_time = raw.where(F.col("submitted_at").isNotNull() & ~F.coalesce(is_late(), F.lit(False))).select(
-        _day(F.col("submitted_at")).alias("submit_day"), "response_id", "revision")
-    distinct_keys = epoch_writer(f"{out_dir}/on_time_keys")
+        _day(F.col("submitted_at")).alias("submit_day"), "response_id", "revision",
+        _day(F.col("ingested_at")).alias("arrival_day"))
+    write_keys, write_days = epoch_writer(f"{out_dir}/on_time_keys"), epoch_writer(f"{out_dir}/settled_days")
+
+    def count_batch(batch: DataFrame, epoch: int) -> None:
+        # Sorted files let later reads skip the days that they don't ask for.
+        write_keys(batch.distinct().sort("submit_day", "response_id"), epoch)
+        write_days(_settled_days(spark, out_dir, epoch), epoch)
     q1 = (on_time.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint_on_time")
-                 .foreachBatch(lambda batch, epoch: distinct_keys(batch.distinct(), epoch))
-                 .trigger(availableNow=True).start())
+                 .foreachBatch(count_batch).trigger(availableNow=True).start())
     late = raw.where(is_late()).select("response_id", "revision", "submitted_at", "ingested_at")
     q2 = (late.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint_late")
               .foreachBatch(epoch_writer(f"{out_dir}/late_arrivals"))
@@ -55,12 +60,47 @@ def daily_late_split(spark: SparkSession, source: str, out_dir: str,
     return daily_view(spark, out_dir)
 
 
+def _on_time_keys(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_epochs(spark, f"{out_dir}/on_time_keys",
+                       "submit_day date, response_id long, revision int, arrival_day date, epoch int")
+
+
+def _count_days(keys: DataFrame) -> DataFrame:
+    return (keys.select("submit_day", "response_id", "revision").distinct()
+                .groupBy("submit_day").agg(F.count(F.lit(1)).alias("n_on_time")))
+
+
+def _settled_days(spark: SparkSession, out_dir: str, epoch: int) -> DataFrame:
+    """Counts of the days that a batch closes or adds rows to after their close.
+
+    ``open_from`` is the first day that on-time rows can still arrive for. It
+    stands in every row, and in one row without a day.
+    """
+    keys = _on_time_keys(spark, out_dir).where(F.col("epoch") <= epoch)
+    oldest, newest = keys.where(F.col("epoch") == epoch).agg(
+        F.min("submit_day"), F.date_sub(F.max("arrival_day"), LATE_AFTER_DAYS)).first()
+    before = None
+    if epoch > 0:
+        before = (read_epochs(spark, f"{out_dir}/settled_days", SETTLED).where(F.col("epoch") < epoch)
+                  .agg(F.max("open_from")).first()[0])
+    since = min((day for day in (oldest, before) if day), default=None)
+    open_from = F.lit(max((day for day in (newest, before) if day), default=None)).cast("date")
+    closed = _count_days(keys.where((F.col("submit_day") >= F.lit(since).cast("date"))
+                                    & (F.col("submit_day") < open_from)))
+    marker = spark.range(1).select(F.lit(None).cast("date").alias("submit_day"),
+                                   F.lit(None).cast("long").alias("n_on_time"))
+    return closed.union(marker).withColumn("open_from", open_from)
+
+
 def daily_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """Distinct on-time rows for each day joined with the distinct late ones."""
-    keys = read_epochs(spark, f"{out_dir}/on_time_keys",
-                       "submit_day date, response_id long, revision int, epoch int")
-    on_time = (keys.select("submit_day", "response_id", "revision").distinct()
-                   .groupBy("submit_day").agg(F.count(F.lit(1)).alias("n_on_time")))
+    settled = read_epochs(spark, f"{out_dir}/settled_days", SETTLED)
+    open_from = settled.agg(F.max("open_from")).first()[0]
+    keys = _on_time_keys(spark, out_dir)
+    if open_from is not None:
+        keys = keys.where(F.col("submit_day") >= F.lit(open_from))
+    on_time = (settled.where("submit_day is not null").groupBy("submit_day")
+                      .agg(F.max_by("n_on_time", "epoch").alias("n_on_time")).union(_count_days(keys)))
     late_rows = read_epochs(spark, f"{out_dir}/late_arrivals",
                             "response_id long, revision int, submitted_at timestamp, "
                             "ingested_at timestamp, epoch int")
@@ -79,95 +119,28 @@ def daily_submissions_late_split(spark: SparkSession, data_dir: str) -> DataFram
                             run_folder(spark, "daily_submissions_late_split"), base_path=data_dir)
 
 
-# Batches between compactions of the upsert table.
-COMPACT_EVERY = 8
-
-
-def merge_latest(base: DataFrame | None, changes: DataFrame, key: str = "response_id",
-                 version: str = "revision") -> DataFrame:
-    """Apply changed rows to a table holding one row per key.
-
-    Keys absent from ``changes`` keep their base row untouched; for the
-    others the highest version among the base row and the changes wins. The
-    changed keys are usually few next to the base, so both joins against
-    them are broadcast by adaptive execution and the base is only scanned,
-    not shuffled.
-    """
-    changed = latest_rows(changes, key, version)
-    if base is None:
-        return changed
-    keys = changed.select(key)
-    kept = base.join(keys, on=key, how="left_anti")
-    touched = base.join(keys, on=key, how="left_semi")
-    return kept.unionByName(latest_rows(changed.unionByName(touched), key, version))
-
-
-def _last_epoch(spark: SparkSession, path: str, below: int | None = None) -> int | None:
-    try:
-        versions = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if below is not None:
-        versions = versions.where(F.col("epoch") < below)
-    return versions.agg(F.max("epoch")).first()[0]
-
-
-def upsert_view(spark: SparkSession, out_dir: str, columns: list[str],
-                key: str = "response_id", version: str = "revision",
-                upto: int | None = None) -> DataFrame:
-    """The table as of batch ``upto`` (default: the last one written).
-
-    It is the newest compacted base at or before that batch with the later
-    per-batch changes merged in.
-    """
-    base_dir, delta_dir = f"{out_dir}/base", f"{out_dir}/deltas"
-    b = _last_epoch(spark, base_dir, below=None if upto is None else upto)
-    base = spark.read.parquet(f"{base_dir}/epoch={b}").select(*columns) if b is not None else None
-    deltas = spark.read.parquet(delta_dir).where(F.col("epoch") > (b if b is not None else -1))
-    if upto is not None:
-        deltas = deltas.where(F.col("epoch") <= upto)
-    return merge_latest(base, deltas.select(*columns), key, version)
-
-
-def _upsert_writer(spark: SparkSession, out_dir: str, key: str, version: str,
-                   compact_every: int):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        latest_rows(batch, key, version).write.mode("overwrite").parquet(
-            f"{out_dir}/deltas/epoch={epoch_id}")
-        if (epoch_id + 1) % compact_every == 0:
-            merged = upsert_view(spark, out_dir, batch.columns, key, version, upto=epoch_id)
-            merged.write.mode("overwrite").parquet(f"{out_dir}/base/epoch={epoch_id}")
-    return write
-
-
 def latest_responses_stream(spark: SparkSession, source: str, out_dir: str,
                             key: str = "response_id", version: str = "revision",
                             max_files_per_trigger: int | None = None,
                             base_path: str | None = None,
-                            compact_every: int = COMPACT_EVERY,
                             schema: StructType = SURVEY_SCHEMA) -> DataFrame:
     """Upsert each arriving batch into a table keyed by ``key``.
 
-    A batch writes only its own rows, reduced to the highest version per
-    key, to ``deltas/epoch=<batch>``, so its cost grows with the batch, not
-    with the table. Every ``compact_every`` batches the changes are merged
-    into a new ``base/epoch=<batch>``. Reading merges the newest base with
-    the later changes (higher version wins, so arrival order does not
-    matter). A replayed batch rewrites the same folders from the same
-    inputs, so restarts neither lose nor double rows.
+    A batch writes the highest version that it holds of each key; reading takes
+    the highest version over all batches, so arrival order does not matter. A
+    replayed batch rewrites its own rows from the same input, so restarts
+    neither lose nor double rows.
     """
     raw = read_files(spark, source, schema, max_files_per_trigger=max_files_per_trigger,
                      base_path=base_path)
+    write = epoch_writer(f"{out_dir}/latest")
     query = (raw.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
-                .foreachBatch(_upsert_writer(spark, out_dir, key, version, compact_every))
+                .foreachBatch(lambda batch, epoch: write(latest_rows(batch, key, version), epoch))
                 .trigger(availableNow=True).start())
     run_to_end(query)
-    return current_table(spark, out_dir, raw.columns, key, version)
-
-
-def current_table(spark: SparkSession, out_dir: str, columns: list[str],
-                  key: str = "response_id", version: str = "revision") -> DataFrame:
-    return upsert_view(spark, out_dir, columns, key, version)
+    stored = read_epochs(spark, f"{out_dir}/latest",
+                         StructType(schema.fields + [StructField("epoch", IntegerType())]))
+    return latest_rows(stored.select(*raw.columns), key, version)
 
 
 def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
-def read_epochs(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_epochs(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
     """All batches written by :func:`epoch_writer`, with their ``epoch``."""
     reader = spark.read
     if schema:

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, spark_rows
 from groupstats.plans import distribution, prepare
@@ -72,26 +73,14 @@ def test_stream_prepare_and_quarantine(spark, arrival_files):
     assert quarantine.count() + result.count() == raw.count()
 
 
-@pytest.mark.parametrize("compact_every", [8, 2, 1])
-def test_latest_responses_upsert(spark, arrival_files, compact_every):
-    folder, paths, raw = arrival_files
-    out = tempfile.mkdtemp(prefix="latest-")
-    arrivals.latest_responses_stream(spark, feed(folder, paths, 2), out, max_files_per_trigger=1,
-                                     compact_every=compact_every)
-    result = arrivals.latest_responses_stream(spark, feed(folder, paths, 4), out,
-                                              max_files_per_trigger=1, compact_every=compact_every)
-    expected = prepare.latest_rows(raw)
-    assert_same_rows(spark_rows(result), spark_rows(expected))
-    assert os.path.isdir(f"{out}/base") == (compact_every <= 4)
-
-
-def test_merge_latest_keeps_higher_version(spark):
-    schema = "response_id long, revision int, salary string"
-    base = spark.createDataFrame([(1, 2, "b1"), (2, 1, "b2"), (3, 1, "b3")], schema)
-    changes = spark.createDataFrame([(1, 1, "old"), (2, 3, "new"), (2, 2, "mid"),
-                                     (4, 1, "added"), (4, 1, "added")], schema)
-    got = sorted(tuple(r) for r in arrivals.merge_latest(base, changes).collect())
-    assert got == [(1, 2, "b1"), (2, 3, "new"), (3, 1, "b3"), (4, 1, "added")]
+def test_latest_responses_upsert(spark, arrival_files):
+    _, paths, raw = arrival_files
+    folder, out = tempfile.mkdtemp(prefix="latest-feed-"), tempfile.mkdtemp(prefix="latest-")
+    # Newest files first, so that old revisions arrive after newer ones.
+    for upto in (2, 4, 4):
+        result = arrivals.latest_responses_stream(spark, feed(folder, paths[::-1], upto), out,
+                                                  max_files_per_trigger=1)
+    assert_same_rows(spark_rows(result), spark_rows(prepare.latest_rows(raw)))
 
 
 def test_daily_late_split_resume(spark, arrival_files, data_root):
@@ -113,5 +102,10 @@ def test_daily_counts_keep_rows_of_files_that_arrive_late(spark, arrival_files):
     out = tempfile.mkdtemp(prefix="newest-first-out-")
     for upto in (1, 2, 3, 4):
         result = arrivals.daily_late_split(spark, feed(folder, paths[::-1], upto), out)
-    total = result.agg({"n_total": "sum"}).first()[0]
-    assert total == raw.where("submitted_at is not null").select("response_id", "revision").distinct().count()
+    distinct = raw.where("submitted_at is not null").dropDuplicates(["response_id", "revision"])
+    late = F.col("ingested_at") > F.col("submitted_at") + F.expr("INTERVAL 30 DAYS")
+    want = distinct.groupBy(F.to_date("submitted_at").alias("submit_day")).agg(
+        F.count_if(~late).alias("n_on_time"), F.count_if(late).alias("n_late"), F.count("*").alias("n_total"))
+    assert_same_rows(spark_rows(result), spark_rows(want))
+    settled = spark.read.parquet(f"{out}/settled_days")
+    assert settled.where("submit_day >= open_from").count() == 0 < settled.where("submit_day is not null").count()
