@@ -42,17 +42,48 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> tuple[Column
     return (none, none) if name is None else (name, verdict)
 
 
+def _address(url: Column) -> Column:
+    """Host, path and query string of a URL, the parts that name a page; null without a host."""
+    host = host_of(url)
+    path = F.when(path_of(url) == "", "/").otherwise(path_of(url))
+    return F.when(host != "", F.concat(host, path, F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)))
+
+
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    taken = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == ".", done)
+        .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .otherwise(F.array_append(done, step))))
+    return F.concat(F.lit("/"), F.array_join(taken, "/"))
+
+
+def _resolved(link: Column, url: Column) -> Column:
+    """The address that a link on the page ``url`` leads to; null for mail, script and similar links."""
+    host, path = host_of(url), path_of(url)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"(?s)^(.*/)", 1))
+    link_path, rest = F.regexp_extract(link, r"(?s)^([^?#]*)", 1), F.regexp_extract(link, r"(?s)^[^?#]*(.*)$", 1)
+    own_query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)
+    return _address(
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+        .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+        .when(link_path.startswith("/"), F.concat(F.lit("http://"), host, _without_dots(link_path), rest))
+        .when(link_path != "", F.concat(F.lit("http://"), host, _without_dots(F.concat(folder, link_path)), rest))
+        .when(rest.startswith("?"), F.concat(F.lit("http://"), host, path, rest))
+        .otherwise(F.concat(F.lit("http://"), host, path, own_query)))
+
+
 def _alias_edges(pages: DataFrame) -> DataFrame:
     """Address pairs of pages and the addresses that they redirect or link to as canonical."""
     target = F.explode(F.array_compact(F.array(*(
         F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in (_CANONICAL, _REFRESH)))))
-    linked = (pages.where(F.lower("html").contains("canonical") | F.lower("html").contains("refresh"))
-              .select("host", "address", target.alias("to")))
-    absolute = (F.when(F.col("to").contains("://"), F.col("to"))
-                .when(F.col("to").startswith("//"), F.concat(F.lit("http:"), "to"))
-                .when(F.col("to").startswith("/"), F.concat(F.lit("http://"), "host", "to")))
-    return linked.select(F.col("address").alias("a"), F.concat(host_of(absolute), path_of(absolute)).alias("b")).where(
-        "b != '' and a != ''")
+    linked = (pages.where("address is not null")
+              .where(F.lower("html").contains("canonical") | F.lower("html").contains("refresh"))
+              .select("url", "address", target.alias("link")))
+    link = F.regexp_replace("link", "&amp;", "&")
+    return linked.select(F.col("address").alias("a"), _resolved(link, F.col("url")).alias("b")).where("b is not null")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url",
@@ -62,16 +93,17 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     Returns one row for each input row: the id, the URL, ``host``, ``path``,
     ``rule`` (the longest one that fits, or null) and ``verdict``. Where no rule
     fits, a page is blocked if a rule blocks one of its aliases and allows none;
-    otherwise it is allowed. Null URLs and URLs without ``://`` have an empty
+    otherwise it is allowed. Addresses that differ in their query strings are
+    different pages; links are resolved against the page's URL. Null URLs and URLs without ``://`` have an empty
     host and path, fit no rule and have no alias. Null HTML names no alias.
     """
     known = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     known = known.withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url")))
-    known = known.withColumn("address", F.concat("host", "path"))
+    known = known.withColumn("address", _address(F.col("url")))
     name, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     group = connected_components(_alias_edges(known), "aliases")
-    own_host = F.substring_index("node", "/", 1)
-    decision = matching_rule(own_host, F.expr("substring(node, length(substring_index(node, '/', 1)) + 1)"), rules)[1]
+    node = F.concat(F.lit("http://"), "node")
+    decision = matching_rule(host_of(node), path_of(node), rules)[1]
     settled = (group.withColumn("decision", decision).groupBy("component")
                .agg(F.min("decision").alias("alias_verdict")))     # "allow" sorts before "block"
     aliases = group.join(settled.where("alias_verdict is not null"), "component").select(

@@ -40,3 +40,32 @@ def test_copied_articles_keep_their_containers(spark):
     want = {"div": "In a div", "list": "First\n\nSecond", "table": "Cell", "figure": "Drawn"}
     assert {(r.page_id, r.text) for r in extract_main_text(pages).collect()} == {
         (f"{shape}-{part}", f"Title\n\n{want[part]}") for shape in shapes for part in parts}
+
+
+def test_names_of_article_parts_do_not_remove_them():
+    # Invented pages.
+    kept = ('<h2 id="search">Search</h2><section id="login"><p>Log in</p></section><p class="notice-period">A month</p>'
+            '<table class="search-results"><tr><td>Cell</table><p data-id="ad">Data</p>')
+    gone = ('<article class="comment"><p>no</p></article><div class="ad-slot x1">no</div><div class="cookie-notice">no</div>'
+            '<ul id="comment-list"><li>no</ul><p class="wide notice">no</p>')
+    assert read_page(f"<article>{kept}{gone}</article>")[0] == ["Search", "Log in", "A month", "Cell", "Data"]
+    assert read_page('<article><p>Text</article><article class="comment"><p>no</article>')[0] == ["Text"]
+
+
+def test_buttons_leave_no_text():
+    assert read_page("<article><p>One <button type=submit>Send <b>now</b></button>two</p><p>Three</p></article>")[0] == [
+        "One two", "Three"]
+    assert read_page("<p>One <button>never closed<p>Two")[0] == ["One", "Two"]
+    assert read_page("<div>One<button><div>no</div>no</button> two</div>")[0] == ["One", "two"]
+
+
+def test_small_articles_beside_the_main_text_are_teasers():
+    main = "<p>The main text of the page</p>" * 4
+    assert read_page(f"<div>{main}</div><article><a>Read on</a></article>")[0] == ["The main text of the page"] * 4
+    assert read_page(f"<div><p>Short</p></div><article>{main}</article>")[0] == ["The main text of the page"] * 4
+
+
+def test_copies_of_a_page_without_an_article_keep_their_text(spark):
+    rows = [(i, f"http://h.com/{i}?print", "<nav>no</nav><div><p>One page</p><p>seen six times</p></div>") for i in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.text for r in extract_main_text(pages).collect()} == {"One page\n\nseen six times"}
