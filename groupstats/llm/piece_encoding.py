@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ from pyspark.sql import Column, functions as F
 MARK = "▁"     # stands for a blank in the vocabulary
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _CUT = re.compile(f" *[^\\W_²]+| *(?:[^\\w \n{MARK}]|[_²])+|\n|{MARK}| +")
-_KNOWN_WORDS = 250_000  # words a task remembers before it starts anew; results don't depend on it
+# Words and pairs of pieces that a task remembers before it starts anew; results don't depend on them.
+_KNOWN_WORDS, _KNOWN_PAIRS = 250_000, 250_000
 
 
 class PieceVocabulary:
@@ -40,11 +43,10 @@ class PieceVocabulary:
         self.rank = {p: scores[i] for p, i in self.ids.items()}
         if any(len(_CUT.findall(p.replace(MARK, " "))) > 1 for p in self.ids):
             raise ValueError("pieces that reach across words are not supported")
-        sizes: dict[str, set[int]] = {}
-        for piece in self.ids:
-            sizes.setdefault(piece[-2:], set()).add(len(piece))
-        self.sizes = {tail: sorted(found | {1}, reverse=True) for tail, found in sizes.items()}
+        self.beginnings = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
+        self.steps: dict[tuple[str, str], tuple[str, list[tuple[str, int, tuple[int, ...]]]]] = {}
         self.follows: dict[tuple[str, str], bool] = {}
+        self.growth: dict[str, tuple[bool, list[tuple[float, str, str]]]] = {}
 
     @classmethod
     def load(cls, path: str | None = None) -> PieceVocabulary:
@@ -59,55 +61,103 @@ class PieceVocabulary:
         return cls([model.id_to_piece(i) for i in size], [model.get_score(i) for i in size], byte_ids,
                    [i for i in size if model.is_control(i) or model.is_unknown(i)])
 
-    def merged(self, text: str) -> list[str]:
-        """Merge single characters by the best piece, leftmost first, until no piece fits."""
-        parts = list(text)
-        while True:
-            best = max(((self.rank.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))),
-                       default=(-np.inf, 0))
-            if best[0] == -np.inf:
-                return parts
-            i = -best[1]
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+    def _growth(self, piece: str) -> tuple[bool, list[tuple[float, str, str]]]:
+        """How a piece grows from single characters, always merging the best pair, leftmost first.
 
-    def _fits(self, before: str, piece: str) -> bool:
-        known = self.follows.get((before, piece))
+        Returns whether one piece comes out, and for each state the score of the
+        merge that ends it, and its first and last part.
+        """
+        known = self.growth.get(piece)
         if known is None:
-            if len(self.follows) > 500_000:
-                self.follows.clear()
-            known = self.merged(before + piece) == ([before, piece] if before else [piece])
-            self.follows[before, piece] = known
+            parts, states = list(piece), []
+            while True:
+                scores = [self.rank.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+                best = max(scores, default=-np.inf)
+                states.append((best, parts[0], parts[-1]))
+                if best == -np.inf:
+                    break
+                i = scores.index(best)
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            known = self.growth[piece] = len(parts) == 1, states
         return known
 
+    def _fits(self, before: str, piece: str) -> bool:
+        """Whether merging both from single characters gives the same two pieces.
+
+        Both grow side by side, the better merge first, unless a merge across
+        their border is better still.
+        """
+        whole, right = self._growth(piece)
+        if before + piece in self.ids and before:
+            whole = False
+        elif whole and before:
+            whole, left = self._growth(before)
+            i = j = 0
+            while whole:
+                mine, next_ = left[i][0], right[j][0]
+                across = self.rank.get(left[i][2] + right[j][1], -np.inf)
+                if across > mine and across >= next_:
+                    whole = False
+                elif mine == next_ == -np.inf:
+                    break
+                elif mine >= next_:
+                    i += 1
+                else:
+                    j += 1
+        if len(self.follows) >= _KNOWN_PAIRS:
+            self.follows.clear()
+        self.follows[before, piece] = whole
+        return whole
+
+    def _step(self, tail: str, letter: str) -> tuple[str, list[tuple[str, int, tuple[int, ...]]]]:
+        """What may end at the next letter of a word.
+
+        ``tail`` is the longest end of the word so far that begins some piece.
+        Returns the new tail and the pieces that end with it, longest first, each
+        with its length and ids. A single letter always counts as a piece.
+        """
+        new = tail + letter
+        while new and new not in self.beginnings:
+            new = new[1:]
+        ends = [new[i:] for i in range(len(new) - 1) if new[i:] in self.ids] + [letter]
+        found = new, [(p, len(p), (self.ids[p],) if p in self.ids else tuple(self.byte_ids[b] for b in p.encode()))
+                      for p in ends]
+        if len(self.steps) >= _KNOWN_PAIRS:
+            self.steps.clear()
+        self.steps[tail, letter] = found
+        return found
+
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Ids of each distinct word, in sorted order; words have their blanks replaced by marks."""
-        ids, fits, sizes = self.ids, self._fits, self.sizes
-        last = [""]     # last piece of each prefix of the word before
+        step, fits = self.steps.get, self.follows.get
+        # For each prefix of the word before: its tail, its last piece and that piece's ids.
+        tails, last, ids = [""], [""], [()]
         previous = ""
         for word in sorted(words):
             shared, most = 0, min(len(previous), len(word))
             while shared < most and previous[shared] == word[shared]:
                 shared += 1
-            del last[shared + 1:]
+            del tails[shared + 1:], last[shared + 1:], ids[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                # Mostly the piece before grows by one letter; exactly one piece fits in any case.
-                start = end - 1 - len(last[-1])
-                piece = word[start:end]
-                if piece not in ids or not fits(last[start], piece):
-                    for size in sizes.get(word[max(0, end - 2):end], (1,)):
-                        piece = word[end - size:end] if size <= end else ""
-                        if (piece in ids or size == 1) and fits(last[end - size], piece):
-                            break
-                    else:
-                        raise ValueError(f"no encoding of {word!r}")
+                letter = word[end - 1]
+                tail, pieces = step((tails[-1], letter)) or self._step(tails[-1], letter)
+                for piece, size, own in pieces:     # exactly one of them fits
+                    before = last[end - size]
+                    fit = fits((before, piece))
+                    if fit or fit is None and self._fits(before, piece):
+                        break
+                else:
+                    raise ValueError(f"no encoding of {word!r}")
+                tails.append(tail)
                 last.append(piece)
+                ids.append(own)
             previous = word
-            pieces, end = [], len(word)
+            parts, end = [], len(word)
             while end:
-                pieces.append(last[end])
+                parts.append(ids[end])
                 end -= len(last[end])
-            yield word, [i for p in reversed(pieces) for i in
-                         ((ids[p],) if p in ids else [self.byte_ids[b] for b in p.encode()])]
+            parts.reverse()
+            yield word, list(chain.from_iterable(parts))
 
     def encode(self, text: Column) -> Column:
         """Ids of a text column. Null gives null and an empty text no ids.
@@ -149,18 +199,20 @@ class _Words:
 
     def forget(self) -> None:
         self.index: dict[str, int] = {}
-        self.ids: list[np.ndarray] = []
-        self.sizes: list[int] = []
+        self.ids = array("i")       # of all words, one after the other
+        self.sizes = array("q")
 
     def learn(self, words: set[str]) -> None:
         marked = {w.replace(" ", MARK): w for w in words if w != MARK}
-        found = [(marked[m], ids) for m, ids in self.vocabulary.encode_words(marked)]
+        for word, ids in self.vocabulary.encode_words(marked):
+            self._add(marked[word], ids)
         if MARK in words:
-            found.append((MARK, [self.vocabulary.byte_ids[b] for b in MARK.encode()]))
-        for word, ids in found:
-            self.index[word] = len(self.sizes)
-            self.sizes.append(len(ids))
-        self.ids.append(np.array([i for _, ids in found for i in ids], dtype=np.int32))
+            self._add(MARK, [self.vocabulary.byte_ids[b] for b in MARK.encode()])
+
+    def _add(self, word: str, ids: list[int]) -> None:
+        self.index[word] = len(self.sizes)
+        self.sizes.append(len(ids))
+        self.ids.extend(ids)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         values, lengths = [], []
@@ -171,8 +223,7 @@ class _Words:
             new = set().union(*part).difference(self.index)
             if new:
                 self.learn(new)
-            pool, size = np.concatenate(self.ids) if self.ids else np.zeros(0, np.int32), np.array(self.sizes, np.int64)
-            self.ids = [pool]
+            pool, size = np.array(self.ids, np.int32), np.array(self.sizes, np.int64)
             start = np.cumsum(size) - size
             for words in part:
                 at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
