@@ -25,7 +25,9 @@ def shingles(text: Column, lengths: list[int]) -> Column:
 
     In scripts that put no blanks between words every character counts as one.
     """
-    spaced = F.regexp_replace(F.lower(text), r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}])", " $1 ")
+    # All these scripts start at U+0E00; the plain range spares other letters the lookup of their script.
+    spaced = F.regexp_replace(F.lower(text), r"([\x{0E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+                              r"\p{IsLao}\p{IsKhmer}]])", " $1 ")
     plain = F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " "))
     parts = [F.regexp_extract_all(plain, F.lit(rf"(?<![^ ])(?=([^ ]++(?: [^ ]++){{{n - 1}}}))"), F.lit(1))
              for n in lengths]
