@@ -9,11 +9,12 @@ and one sample is drawn in each, so a shingle is hashed once and not once for
 each of the samples (Li et al., 2019); empty bins borrow from others by a fixed
 order. Bands of samples bucket the texts, every text of a bucket is compared
 with the bucket's centre, and the links that reach the threshold are closed to
-groups by connected components. Buckets that still hold several groups draw new
-centres until these link no more groups. Texts that still share a bucket with
-another group are then paired by their rarest shingles, so that a passage in many
-texts hardly ever pairs them: two similar texts have one
-of these in common for certain, so no similar pair of a bucket is left out.
+groups by connected components. Texts that still share a bucket with another
+group are then paired by their rarest shingles, so that a passage in many texts
+hardly ever pairs them: two similar texts have one of these in common for
+certain, so no similar pair of a bucket is left out. Before all pairs are
+compared, each text meets two others for each such shingle, one of them from the
+largest group. That joins most of what belongs together and leaves few pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from groupstats.llm import tables
 from groupstats.llm.components import connected_components
@@ -33,7 +34,6 @@ SIMILARITY = 0.8
 COMMON_SHARE = 0.01     # shingles in a smaller share of the documents all weigh the same
 COUNTERS = 1 << 20      # places for document frequencies, 8 MB on every executor
 BINS, BAND_ROWS = 64, 4
-NEW_CENTRES = 2         # drawn in each round from a bucket that holds several groups
 PART_TEXTS = 500        # texts with one shingle that are paired with all others of it at once
 _ID_BITS = np.uint64(44)
 _ID_MASK = np.uint64((1 << 44) - 1)
@@ -220,43 +220,62 @@ def _placed(texts: DataFrame, group: DataFrame) -> DataFrame:
         .select(*texts.columns, F.coalesce("component", "text_key").alias("component")), "near")
 
 
-def _remaining_pairs(rare: DataFrame, group: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of texts that share a rare shingle, but no group, and can be similar enough by their weights.
+def _can_be_similar(similarity: float) -> Column:
+    """Whether two texts can be similar enough by their weights from a shared shingle on.
 
     Two texts have nothing in common before the first shingle they share, so
     they share at most what each weighs from there on.
+    """
+    return (F.least("rest", "one.rest") * (1 + similarity)
+            >= (similarity - 1e-6) * (F.col("weight") + F.col("one.weight")))
+
+
+def _pairs(met: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a text and the text ``one`` beside it that are in different groups and can be similar enough."""
+    return tables.written(
+        met.where((F.col("component") != F.col("one.component")) & _can_be_similar(similarity))
+        .select(F.least("text_key", "one.text_key").alias("a"), F.greatest("text_key", "one.text_key").alias("b"))
+        .distinct(), "near")
+
+
+def _mixed(placed: DataFrame) -> DataFrame:
+    """Shingles of several groups, with a text of the largest, one of any group and the number outside the largest.
+
+    Of a group's texts the one with the least weight before the shingle is taken. It
+    has few shingles of its own, so that it is similar to more texts than others are.
+    """
+    text = F.struct("text_key", "weight", "rest", "component")
+    first = F.struct(F.col("rest") / F.col("weight"), F.xxhash64("text_key", "shingle"))
+    return tables.written(
+        placed.groupBy("shingle", "component")
+        .agg(F.count(F.lit(1)).alias("n"), F.max_by(text, first).alias("one"))
+        .groupBy("shingle").agg(F.max_by("one", F.struct("n", "component")).alias("largest"),
+                                F.max_by("one", F.struct(F.expr("one.rest / one.weight"), "component")).alias("any"),
+                                (F.sum("n") - F.max("n")).alias("others")).where("others > 0"), "near")
+
+
+def _new_pairs(rare: DataFrame, group: DataFrame, similarity: float) -> DataFrame:
+    """Texts beside two others with the same rare shingle, drawn anew for each shingle."""
+    placed = _placed(rare, group)
+    return _pairs(placed.join(_mixed(placed), "shingle").withColumn("one", F.explode(F.array("largest", "any"))),
+                  similarity)
+
+
+def _remaining_pairs(rare: DataFrame, group: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of texts that share a rare shingle, but no group, and can be similar enough.
 
     One text of such a pair is outside the largest group with that shingle. These
     texts are dealt into parts, and each part meets all texts with the shingle.
     """
     placed = _placed(rare, group)
-    mixed = tables.written(
-        placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
-        .select("shingle", "largest", F.ceil(F.col("others") / PART_TEXTS).alias("parts")), "near")
+    mixed = _mixed(placed).select("shingle", F.col("largest.component").alias("largest"),
+                                  F.ceil(F.col("others") / PART_TEXTS).alias("parts"))
     placed = placed.join(mixed, "shingle")
     one = (placed.where("component != largest")
-           .select("shingle", F.expr("pmod(xxhash64(text_key), parts)").alias("part"), F.col("text_key").alias("one"),
-                   F.col("weight").alias("one_weight"), F.col("rest").alias("one_rest"), F.col("component").alias("one_group")))
+           .select("shingle", F.expr("pmod(xxhash64(text_key), parts)").alias("part"),
+                   F.struct("text_key", "weight", "rest", "component").alias("one")))
     every = placed.withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)"))).drop("largest", "parts")
-    near = (F.least("rest", "one_rest") * (1 + similarity)
-            >= (similarity - 1e-6) * (F.col("weight") + F.col("one_weight")))
-    return tables.written(
-        one.join(every, ["shingle", "part"]).where((F.col("component") != F.col("one_group")) & near)
-        .select(F.least("text_key", "one").alias("a"), F.greatest("text_key", "one").alias("b")).distinct(), "near")
-
-
-def _new_pairs(open_: DataFrame, group: DataFrame, turn: int) -> DataFrame:
-    """Texts of each bucket beside centres newly drawn from its other groups."""
-    placed = _placed(open_, group)
-    lot = F.xxhash64("text_key", "bucket", F.lit(turn))
-    centres = (placed.groupBy("bucket", F.pmod(lot, F.lit(NEW_CENTRES)).alias("draw"))
-               .agg(F.max_by(F.struct("text_key", "component"), lot).alias("centre")))
-    return tables.written(
-        placed.join(centres, "bucket").where("component != centre.component")
-        .select(F.least("text_key", "centre.text_key").alias("a"), F.greatest("text_key", "centre.text_key").alias("b"))
-        .distinct(), "near")
+    return _pairs(every.join(one, ["shingle", "part"]), similarity)
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -316,20 +335,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Two texts in a bucket were compared already; more can be similar to each other and not to the centre.
     open_ = tables.written(
         members.join(centres.where("texts > 2").select("bucket"), "bucket").select("bucket", "text_key"), "near")
-    turn = 0
-    while not (more := linked(_new_pairs(open_, group, turn))).isEmpty():
-        links = links.union(more)
-        group = tables.written(connected_components(group.toDF("a", "b").union(more), "near"), "near")
-        turn += 1
     placed = _placed(open_, group)
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
     apart = placed.join(mixed, "bucket").select("text_key").distinct()
-    rare = chosen.join(apart, "text_key").mapInArrow(
-        _rarest(shingle_words, weights, similarity),
-        "shingle long, text_key long, weight double, rest double").dropDuplicates(["shingle", "text_key"])
-    if not (more := linked(_remaining_pairs(rare, group, similarity))).isEmpty():
-        links = links.union(more)
-        group = tables.written(connected_components(group.toDF("a", "b").union(more), "near"), "near")
+    rare = tables.written(
+        chosen.join(apart, "text_key").mapInArrow(
+            _rarest(shingle_words, weights, similarity),
+            "shingle long, text_key long, weight double, rest double").dropDuplicates(["shingle", "text_key"]), "near")
+    for candidates in (_new_pairs, _remaining_pairs):
+        if not (more := linked(candidates(rare, group, similarity))).isEmpty():
+            links = links.union(more)
+            group = tables.written(connected_components(group.toDF("a", "b").union(more), "near"), "near")
     group = group.withColumnRenamed("node", "text_key")
     degree = (links.select(F.explode(F.array("a", "b")).alias("text_key"))
               .groupBy("text_key").agg(F.count(F.lit(1)).alias("n_links")))

@@ -79,13 +79,15 @@ def test_chains_inside_one_bucket_are_followed(spark):
     assert {r.group_id for r in groups} == {0}
 
 
+def one_bucket(k, weights):
+    def run(batches):
+        for batch in batches:
+            key = batch.column("text_key")
+            yield pa.RecordBatch.from_arrays([pa.array([0] * len(key), pa.int64()), key], ["bucket", "text_key"])
+    return run
+
+
 def test_every_pair_of_a_mixed_bucket_is_found(spark, monkeypatch):
-    def one_bucket(k, weights):
-        def run(batches):
-            for batch in batches:
-                key = batch.column("text_key")
-                yield pa.RecordBatch.from_arrays([pa.array([0] * len(key), pa.int64()), key], ["bucket", "text_key"])
-        return run
     monkeypatch.setattr(near_dedup, "_buckets", one_bucket)
     # No centres are drawn anew, so that chance finds nothing.
     monkeypatch.setattr(near_dedup, "_new_pairs", lambda open_, group, turn: group.toDF("a", "b").limit(0))
@@ -94,6 +96,20 @@ def test_every_pair_of_a_mixed_bucket_is_found(spark, monkeypatch):
     assert {r.doc_id: r.group_id for r in groups} == {i: i // 2 * 2 for i in range(400)}
 
 
+def test_many_groups_in_a_bucket_take_no_more_passes(spark, monkeypatch):
+    passes = []
+
+    def counted(edges, job):
+        passes.append(job)
+        return connected_components(edges, job)
+    monkeypatch.setattr(near_dedup, "_buckets", one_bucket)
+    monkeypatch.setattr(near_dedup, "connected_components", counted)
+    rows = [(i, " ".join(f"own{i // 2}x{j}" for j in range(100)) + f" end{i}", "x", "y") for i in range(40)]
+    groups = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.group_id for r in groups} == {i: i // 2 * 2 for i in range(40)}
+    assert len(passes) <= 3
+
+
 def test_odd_rows(spark):
     long_text = " ".join(f"x{i}" for i in range(30000))
     rows = [(1, None), (2, ""), (3, " \n"), (4, "one two"), (5, "one two"), (6, "one"), (None, "one"), (7, long_text),
