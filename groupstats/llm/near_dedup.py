@@ -32,9 +32,10 @@ from groupstats.llm.wordhash import Block, SpanHash, blocks, mix
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 COMMON_SHARE = 0.01     # shingles in a smaller share of the documents all weigh the same
-COUNTERS = 1 << 20      # places for document frequencies, 8 MB on every executor
+COUNTERS = 1 << 20      # places for document frequencies, 4 MB in every task
 BINS, BAND_ROWS = 64, 4
 PART_TEXTS = 500        # texts with one shingle that are paired with all others of it at once
+BLOCK_BYTES = 1 << 18   # text whose shingles a task holds at once
 _ID_BITS = np.uint64(44)
 _ID_MASK = np.uint64((1 << 44) - 1)
 
@@ -62,15 +63,16 @@ class Weights:
     """
 
     def __init__(self, counts: np.ndarray, texts: int, share: float):
-        self.counts = counts
-        self.idf = np.log1p(np.minimum(max(texts, 1) / np.maximum(counts, 1), 1 / share))
+        self.counts = counts.astype(np.int32) if counts.max() < 1 << 31 else counts
+        self.texts, self.share = max(texts, 1), share
 
     @staticmethod
     def place(ids: np.ndarray) -> np.ndarray:
         return (ids & np.uint64(COUNTERS - 1)).astype(np.int64)
 
     def of(self, ids: np.ndarray) -> np.ndarray:
-        return self.idf[self.place(ids)]
+        counts = self.counts[self.place(ids)].astype(np.int64)
+        return np.log1p(np.minimum(self.texts / np.maximum(counts, 1), 1 / self.share))
 
     def rarest_first(self, ids: np.ndarray, row: np.ndarray) -> np.ndarray:
         """Order the shingles of each row; all texts order theirs alike."""
@@ -82,8 +84,8 @@ def _document_counts(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            for block in blocks(batch.column("text")):
-                counts += np.bincount(Weights.place(shingle_counts(block, k)[1]), minlength=COUNTERS)
+            for block in blocks(batch.column("text"), BLOCK_BYTES):
+                np.add.at(counts, Weights.place(shingle_counts(block, k)[1]), 1)
         place = np.flatnonzero(counts)
         for a in range(0, len(place), 1 << 16):
             some = place[a:a + (1 << 16)]
@@ -147,7 +149,7 @@ def _buckets(k: int, weights: Weights):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key = batch.column("text_key").to_numpy()
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), BLOCK_BYTES):
                 sample, has_words = signatures(block, k, weights)
                 band = np.zeros((block.rows, BINS // BAND_ROWS), dtype=np.uint64)
                 for i in range(BAND_ROWS):
@@ -173,7 +175,7 @@ def _rarest(k: int, weights: Weights, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key = batch.column("text_key").to_numpy()
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), BLOCK_BYTES):
                 row, ids, n = shingle_counts(block, k)
                 idf = weights.of(ids)
                 order = weights.rarest_first(ids, row)
@@ -193,11 +195,11 @@ def _similarity(k: int, weights: Weights):
     """Weighted Jaccard similarity of the two texts of each row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for first in range(0, whole.num_rows, 500):
-                batch = whole.slice(first, 500)
+            for first in range(0, whole.num_rows, 100):
+                batch = whole.slice(first, 100)
                 sides = []
                 for name in ("text", "other"):
-                    parts = [(row + block.first_row, ids, n) for block in blocks(batch.column(name))
+                    parts = [(row + block.first_row, ids, n) for block in blocks(batch.column(name), BLOCK_BYTES)
                              for row, ids, n in [shingle_counts(block, k)]]
                     sides.append([np.concatenate(x) for x in zip(*parts)])
                 (row_a, id_a, n_a), (row_b, id_b, n_b) = sides

@@ -1,6 +1,8 @@
 import math
+import pickle
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from groupstats.llm import near_dedup
@@ -110,6 +112,16 @@ def test_many_groups_in_a_bucket_take_no_more_passes(spark, monkeypatch):
     assert len(passes) <= 3
 
 
+def test_tasks_get_weights_of_a_few_megabytes():
+    counts = np.arange(near_dedup.COUNTERS)
+    weights = near_dedup.Weights(counts, 10**6, 0.01)
+    assert len(pickle.dumps(weights)) < 5_000_000
+    ids = np.array([0, 5, 20_000, 1_000_000], dtype=np.uint64)
+    assert weights.of(ids).tolist() == np.log1p([100, 100, 50, 1]).tolist()
+    many = near_dedup.Weights(counts * 10**6, 10**12, 0.01)
+    assert many.of(ids).tolist() == np.log1p([100, 100, 50, 1]).tolist()
+
+
 def test_odd_rows(spark):
     long_text = " ".join(f"x{i}" for i in range(30000))
     rows = [(1, None), (2, ""), (3, " \n"), (4, "one two"), (5, "one two"), (6, "one"), (None, "one"), (7, long_text),
