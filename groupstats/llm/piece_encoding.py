@@ -19,8 +19,9 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,24 +30,40 @@ from pyspark.sql import Column, functions as F
 MARK = "▁"     # stands for a blank in the vocabulary
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _CUT = re.compile(f" *[^\\W_²]+| *(?:[^\\w \n{MARK}]|[_²])+|\n|{MARK}| +")
-# Words and pairs of pieces that a task remembers before it starts anew; results don't depend on them.
+# Words, and pairs of pieces or letters, that a task remembers before it starts anew; results don't depend on them.
 _KNOWN_WORDS, _KNOWN_PAIRS = 250_000, 250_000
 
 
+class _State(dict):
+    """The longest end of a word so far that begins some piece.
+
+    Maps each next letter to the state behind it and to the pieces that may end
+    there, longest first. A piece comes as its text, length and ids, and with the
+    pieces before it that are known to fit or not.
+    """
+
+    __slots__ = ("tail",)
+
+    def __init__(self, tail: str):
+        self.tail = tail
+
+
 class PieceVocabulary:
     """Pieces of a byte-pair SentencePiece model with byte fallback and no text normalisation."""
 
     def __init__(self, pieces: list[str], scores: list[float], byte_ids: list[int], special: list[int]):
-        self.pieces, self.byte_ids = pieces, byte_ids
+        # With blanks for marks, as in the texts; most pieces then take one byte a letter.
+        self.pieces, self.byte_ids = [p.replace(MARK, " ") for p in pieces], byte_ids
         skip = set(byte_ids) | set(special)
-        self.ids = {p: i for i, p in enumerate(pieces) if i not in skip}
+        self.ids = {p: i for i, p in enumerate(self.pieces) if i not in skip}
         self.rank = {p: scores[i] for p, i in self.ids.items()}
-        if any(len(_CUT.findall(p.replace(MARK, " "))) > 1 for p in self.ids):
+        if any(len(_CUT.findall(p)) > 1 for p in self.ids):
             raise ValueError("pieces that reach across words are not supported")
         self.beginnings = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
-        self.steps: dict[tuple[str, str], tuple[str, list[tuple[str, int, tuple[int, ...]]]]] = {}
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.states: dict[str, _State] = {}
+        self.ends: dict[str, tuple[str, int, tuple[int, ...], dict[str, bool]]] = {}
         self.growth: dict[str, tuple[bool, list[tuple[float, str, str]]]] = {}
+        self.pairs = 0
 
     @classmethod
     def load(cls, path: str | None = None) -> PieceVocabulary:
@@ -104,51 +121,63 @@ class PieceVocabulary:
                     i += 1
                 else:
                     j += 1
-        if len(self.follows) >= _KNOWN_PAIRS:
-            self.follows.clear()
-        self.follows[before, piece] = whole
         return whole
 
-    def _step(self, tail: str, letter: str) -> tuple[str, list[tuple[str, int, tuple[int, ...]]]]:
-        """What may end at the next letter of a word.
+    def _remember(self, known: dict, key: str, value) -> None:
+        """Keep what follows a piece or state, and forget all such pairs when there are too many."""
+        if self.pairs >= _KNOWN_PAIRS:
+            for one in (*self.states.values(), *(end[3] for end in self.ends.values())):
+                one.clear()
+            self.states.clear()
+            self.ends.clear()
+            self.pairs = 0
+        known[key] = value
+        self.pairs += 1
 
-        ``tail`` is the longest end of the word so far that begins some piece.
-        Returns the new tail and the pieces that end with it, longest first, each
-        with its length and ids. A single letter always counts as a piece.
+    def _end(self, piece: str) -> tuple[str, int, tuple[int, ...], dict[str, bool]]:
+        found = self.ends.get(piece)
+        if found is None:
+            own = (self.ids[piece],) if piece in self.ids else tuple(self.byte_ids[b] for b in piece.encode())
+            found = self.ends[piece] = piece, len(piece), own, {}
+        return found
+
+    def _step(self, state: _State, letter: str) -> tuple[_State, list[tuple[str, int, tuple[int, ...], dict[str, bool]]]]:
+        """The state behind the next letter of a word and the pieces that may end there.
+
+        A single letter always counts as a piece.
         """
-        new = tail + letter
+        new = state.tail + letter
         while new and new not in self.beginnings:
             new = new[1:]
         ends = [new[i:] for i in range(len(new) - 1) if new[i:] in self.ids] + [letter]
-        found = new, [(p, len(p), (self.ids[p],) if p in self.ids else tuple(self.byte_ids[b] for b in p.encode()))
-                      for p in ends]
-        if len(self.steps) >= _KNOWN_PAIRS:
-            self.steps.clear()
-        self.steps[tail, letter] = found
+        found = self.states.setdefault(new, _State(new)), [self._end(p) for p in ends]
+        self._remember(state, letter, found)
         return found
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
-        """Ids of each distinct word, in sorted order; words have their blanks replaced by marks."""
-        step, fits = self.steps.get, self.follows.get
-        # For each prefix of the word before: its tail, its last piece and that piece's ids.
-        tails, last, ids = [""], [""], [()]
+        """Ids of each distinct word, in sorted order."""
+        # For each prefix of the word before: its state, its last piece and that piece's ids.
+        states, last, ids = [_State("")], [""], [()]
         previous = ""
         for word in sorted(words):
             shared, most = 0, min(len(previous), len(word))
             while shared < most and previous[shared] == word[shared]:
                 shared += 1
-            del tails[shared + 1:], last[shared + 1:], ids[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                letter = word[end - 1]
-                tail, pieces = step((tails[-1], letter)) or self._step(tails[-1], letter)
-                for piece, size, own in pieces:     # exactly one of them fits
+            del states[shared + 1:], last[shared + 1:], ids[shared + 1:]
+            state = states[-1]
+            for end, letter in enumerate(word[shared:], shared + 1):
+                state, pieces = state.get(letter) or self._step(state, letter)
+                for piece, size, own, known in pieces:     # exactly one of them fits
                     before = last[end - size]
-                    fit = fits((before, piece))
-                    if fit or fit is None and self._fits(before, piece):
+                    fit = known.get(before)
+                    if fit is None:
+                        fit = self._fits(before, piece)
+                        self._remember(known, before, fit)
+                    if fit:
                         break
                 else:
                     raise ValueError(f"no encoding of {word!r}")
-                tails.append(tail)
+                states.append(state)
                 last.append(piece)
                 ids.append(own)
             previous = word
@@ -174,20 +203,15 @@ class PieceVocabulary:
         return ids(text)
 
     def decode(self, ids: Column) -> Column:
-        """The text that a column of ids stands for; null gives null."""
-        vocabulary = self
+        """The text that a column of ids stands for; null gives null.
 
-        @F.arrow_udf("string")
-        def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            own = {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
-            written = [own.get(i, p.replace(MARK, " ").encode()) for i, p in enumerate(vocabulary.pieces)]
-            for batch in batches:
-                offsets, values = batch.offsets.to_numpy(), batch.values
-                texts = [None if missing else
-                         b"".join(map(written.__getitem__, values[a:b].to_numpy().tolist()))[1:].decode("utf-8", "replace")
-                         for a, b, missing in zip(offsets, offsets[1:], batch.is_null().to_pylist())]
-                yield pa.array(texts, pa.string())
-        return text(ids)
+        Looked up by Spark itself, so that no second set of Python workers runs
+        beside the one that encodes. Bytes are joined as hexadecimal digits.
+        """
+        own = {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        written = F.split(F.lit(",".join(own.get(i, p.encode()).hex() for i, p in enumerate(self.pieces))), ",")
+        joined = F.unhex(F.array_join(F.transform(ids, lambda i: written[i]), ""))
+        return F.make_valid_utf8(F.substring(joined, 2, 2**31 - 1).cast("string"))
 
 
 class _Words:
@@ -198,38 +222,43 @@ class _Words:
         self.forget()
 
     def forget(self) -> None:
-        self.index: dict[str, int] = {}
+        self.index: dict[str, int] = defaultdict(count().__next__)      # numbers new words as they are looked up
         self.ids = array("i")       # of all words, one after the other
-        self.sizes = array("q")
+        self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
-    def learn(self, words: set[str]) -> None:
-        marked = {w.replace(" ", MARK): w for w in words if w != MARK}
-        for word, ids in self.vocabulary.encode_words(marked):
-            self._add(marked[word], ids)
+    def learn(self) -> None:
+        """Encode the words that were numbered since the last call."""
+        first = len(self.starts)
+        new = len(self.index) - first
+        self.starts, self.sizes = (np.r_[known, np.zeros(new, np.int32)] for known in (self.starts, self.sizes))
+        words = list(islice(self.index, first, None))
         if MARK in words:
+            words.remove(MARK)
             self._add(MARK, [self.vocabulary.byte_ids[b] for b in MARK.encode()])
+        for word, ids in self.vocabulary.encode_words(words):
+            self._add(word, ids)
 
     def _add(self, word: str, ids: list[int]) -> None:
-        self.index[word] = len(self.sizes)
-        self.sizes.append(len(ids))
+        number = self.index[word]
+        self.starts[number], self.sizes[number] = len(self.ids), len(ids)
         self.ids.extend(ids)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         values, lengths = [], []
         for first in range(0, len(texts), 1000):
-            part = [_CUT.findall(" " + t) if t else [] for t in texts[first:first + 1000].to_pylist()]
             if len(self.index) > _KNOWN_WORDS:
                 self.forget()
-            new = set().union(*part).difference(self.index)
-            if new:
-                self.learn(new)
-            pool, size = np.array(self.ids, np.int32), np.array(self.sizes, np.int64)
-            start = np.cumsum(size) - size
-            for words in part:
-                at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-                n = size[at]
+            # Numbers take the place of the words at once, so that only distinct words stay in memory.
+            part = []
+            for text in texts[first:first + 1000]:
+                words = _CUT.findall(" " + text.as_py()) if text.is_valid and len(text.as_buffer()) else []
+                part.append(np.fromiter(map(self.index.__getitem__, words), np.int32, len(words)))
+            self.learn()
+            pool = np.array(self.ids, np.int32)
+            for at in part:
+                n = self.sizes[at]
                 inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                values.append(pool[np.repeat(start[at], n) + inside])
+                values.append(pool[np.repeat(self.starts[at], n) + inside])
                 lengths.append(len(values[-1]))
         offsets = np.r_[0, np.cumsum(lengths)].astype(np.int32)
         flat = np.concatenate(values) if values else np.zeros(0, np.int32)

@@ -1,10 +1,13 @@
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
-from groupstats.llm.piece_encoding import DEFAULT_MODEL, PieceVocabulary
+from groupstats.llm import piece_encoding
+from groupstats.llm.piece_encoding import DEFAULT_MODEL, PieceVocabulary, _Words
 
 
 def test_ids_equal_the_original_library_and_decode_back(spark, data_root):
@@ -27,3 +30,33 @@ def test_literal_marks_come_back(spark):
     encoded = texts.withColumn("ids", vocabulary.encode(F.col("text")))
     assert encoded.select(vocabulary.decode(F.col("ids"))).first()[0] == "▁a ▁▁ b▁"
     assert encoded.limit(0).count() == 0
+
+
+def test_repeated_words_take_little_memory():
+    words = [f"word{i}" for i in range(500)]
+    texts = pa.array([" ".join(words)] * 1000)
+    encoder = _Words(PieceVocabulary.load())
+    encoder.encode(texts.slice(0, 1))
+    tracemalloc.start()
+    encoded = encoder.encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(encoded) == 1000
+    # A number of four bytes for each word and each of its ids, not a string; the ids are held twice while they are joined.
+    assert peak < 4 * (1000 * len(words) + 2 * len(encoded.flatten())) + 2_000_000
+
+
+def test_decoding_needs_no_python_workers(spark):
+    vocabulary = PieceVocabulary.load()
+    texts = spark.createDataFrame([("a b",)], "text string").withColumn("ids", vocabulary.encode(F.col("text")))
+    plan = texts.select("ids", vocabulary.decode(F.col("ids")))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_forgetting_does_not_change_ids(monkeypatch):
+    rng = random.Random(5)
+    texts = pa.array([" ".join("".join(rng.choices("aeinrst", k=7)) for _ in range(20)) for _ in range(3000)])
+    whole = _Words(PieceVocabulary.load()).encode(texts)
+    monkeypatch.setattr(piece_encoding, "_KNOWN_WORDS", 10)
+    monkeypatch.setattr(piece_encoding, "_KNOWN_PAIRS", 50)
+    assert _Words(PieceVocabulary.load()).encode(texts).equals(whole)
